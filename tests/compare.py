@@ -6,7 +6,6 @@ import datetime as dt
 import decimal
 import json
 from collections import Counter
-from string import Template
 
 from pyspark.sql import DataFrame, Row
 
@@ -44,7 +43,7 @@ def duck_rows(con, sql: str) -> list[dict]:
 
 
 def render(name: str, **params) -> str:
-    return Template(reference_sql(name)).substitute(**params)
+    return reference_sql(name, **params)
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict]):

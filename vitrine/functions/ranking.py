@@ -95,13 +95,15 @@ def number_rows(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id())
               .checkpoint(eager=True))
-    stats = ranged.groupBy("_pid", *groups).agg(F.min("_mid").alias("_first"),
-                                                 F.count(F.lit(1)).alias("_cnt"))
-    before = (Window.partitionBy(*_cols(groups)).orderBy("_pid")
+    renamed = [F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)]
+    stats = (ranged.groupBy(F.col("_pid").alias("_spid"), *renamed)
+             .agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_cnt")))
+    gkeys = [f"_g{i}" for i in range(len(groups))]
+    before = (Window.partitionBy(*gkeys).orderBy("_spid")
               .rowsBetween(Window.unboundedPreceding, -1))
     stats = stats.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    cond = [ranged["_pid"] == stats["_pid"]] + [ranged[g].eqNullSafe(stats[g]) for g in groups]
+    cond = [F.col("_pid") == F.col("_spid")] + [
+        F.col(g).eqNullSafe(F.col(k)) for g, k in zip(groups, gkeys)]
     joined = ranged.join(stats, cond, "inner")
-    position = (ranged["_mid"] - stats["_first"] + stats["_offset"] + F.lit(1)).cast("int")
-    out_cols = [ranged[c] for c in df.columns]
-    return joined.select(*out_cols, position.alias(name))
+    position = (F.col("_mid") - F.col("_first") + F.col("_offset") + F.lit(1)).cast("int")
+    return joined.select(*[F.col(c) for c in df.columns], position.alias(name))

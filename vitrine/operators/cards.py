@@ -96,11 +96,13 @@ def best_offers(cat: Catalog, as_of) -> DataFrame:
             .agg(F.max("discount").alias("d")))
 
 
-def card_products(cat: Catalog) -> DataFrame:
-    return cat.product.select("id", "name", "price", F.col("img").alias("img_url"))
+def card_products(cat: Catalog, *extra: str) -> DataFrame:
+    """Product columns a card copies, plus any ``extra`` product columns."""
+    return cat.product.select("id", "name", "price", F.col("img").alias("img_url"), *extra)
 
 
-def price_cards(listed: DataFrame, offers: DataFrame, *, weighted: bool) -> DataFrame:
+def price_cards(listed: DataFrame, offers: DataFrame, *, weighted: bool,
+                keep: Sequence[str] = ()) -> DataFrame:
     """Cards from listed products (id, name, price, img_url, qty, color) and offers.
 
     With ``weighted`` the offers carry ``links`` and multiply ``qty``; a
@@ -115,26 +117,27 @@ def price_cards(listed: DataFrame, offers: DataFrame, *, weighted: bool) -> Data
         F.col("color").cast("bigint").alias("color"),
         F.col("d").isNotNull().alias("promoted"),
         F.coalesce(F.col("d"), F.lit(0)).cast("int").alias("discount"),
-        sale_price(F.col("d"), F.col("price")).alias("salePrice"))
+        sale_price(F.col("d"), F.col("price")).alias("salePrice"), *keep)
 
 
 def cards(cat: Catalog, as_of, *, corrected: bool = False, products: DataFrame | None = None,
           colors: Sequence[int] | None = None, sizes: Sequence[int] | None = None,
-          size: int | None = None) -> DataFrame:
+          size: int | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Priced cards of ``products`` (default: every product) at ``as_of``.
 
     ``products`` may be any subset of ``card_products(cat)`` rows, already
     narrowed by scope or price so that the narrowing happens before the
     joins. ``colors`` keeps only variants of those colours in the stock;
     ``sizes`` weights stock (the shop's listing) or, when ``corrected``,
-    restricts it; ``size`` restricts stock to one size label.
+    restricts it; ``size`` restricts stock to one size label. Columns named
+    in ``keep`` are carried over from ``products``.
     """
     base = products if products is not None else card_products(cat)
     stock = product_stock(cat, colors=colors, sizes=sizes, size=size,
                           size_rule=SIZES_RESTRICT if corrected else SIZES_WEIGHT)
     listed = base.join(stock, "id", "inner")
     offers = best_offers(cat, as_of) if corrected else link_offers(cat, as_of)
-    return price_cards(listed, offers, weighted=not corrected)
+    return price_cards(listed, offers, weighted=not corrected, keep=keep)
 
 
 def product_cards(cat: Catalog, as_of) -> DataFrame:
