@@ -5,7 +5,7 @@ from string import Template
 
 # Reference queries other reference queries use as derived tables.
 _SHARED = ("product_cards", "product_cards_corrected", "category_scope_members",
-           "promotion_products")
+           "promotion_products", "category_breadcrumbs")
 
 
 def reference_sql(name: str, **params) -> str:
