@@ -42,8 +42,8 @@ def duck_rows(con, sql: str) -> list[dict]:
     return [canon(dict(zip(names, r))) for r in cur.fetchall()]
 
 
-def render(name: str, **params) -> str:
-    return reference_sql(name, **params)
+def render(name: str, package: str | None = None, **params) -> str:
+    return reference_sql(name, package, **params)
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict]):
@@ -54,8 +54,9 @@ def assert_same_rows(actual: list[dict], expected: list[dict]):
         f"missing {list(missing)[:3]}; extra {list(extra)[:3]}")
 
 
-def assert_matches_sql(df: DataFrame, con, name: str, **params):
-    expected = duck_rows(con, render(name, **params))
+def assert_matches_sql(df: DataFrame, con, name: str, package: str | None = None, **params):
+    params.setdefault("as_of", "NULL")
+    expected = duck_rows(con, render(name, package, **params))
     actual = spark_rows(df)
     if actual and expected:
         assert list(actual[0]) == list(expected[0]), (list(actual[0]), list(expected[0]))

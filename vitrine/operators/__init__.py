@@ -8,7 +8,7 @@ _SHARED = ("product_cards", "product_cards_corrected", "category_scope_members",
            "promotion_products", "category_breadcrumbs")
 
 
-def reference_sql(name: str, **params) -> str:
+def reference_sql(name: str, package: str | None = None, **params) -> str:
     """Plain join-then-group SQL stating what the operator ``name`` returns.
 
     The text is written independently of the DataFrame plan, over the
@@ -16,9 +16,10 @@ def reference_sql(name: str, **params) -> str:
     check the plan in a second engine. Without ``params`` the raw
     ``string.Template`` is returned; with them, every ``$parameter`` (a SQL
     expression such as ``TIMESTAMP '2026-07-01 00:00:00'``) and every shared
-    derived table (``$product_cards``...) is filled in.
+    derived table (``$product_cards``...) is filled in. ``package`` names the
+    package holding the text (default: this one).
     """
-    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    text = resources.files(package or __package__).joinpath(f"{name}.sql").read_text()
     if not params:
         return text
     shared = {n: "(\n" + reference_sql(n, **params) + "\n)" for n in _SHARED

@@ -21,9 +21,9 @@ from pyspark.sql import types as T
 from vitrine.functions.pricing import running_promotions, sale_price
 from vitrine.functions.ranking import (newest_first, number_rows, price_order, top_n,
                                        top_n_per_group)
-from vitrine.functions.scope import in_scope, scope_ids, with_scopes
+from vitrine.functions.scope import in_scope, scope_ids, scope_members, with_scopes
 from vitrine.functions.text import contains_pattern, longest_literal_run, name_grams
-from vitrine.operators.cards import card_products, cards, product_stock
+from vitrine.operators.cards import card_products, cards, link_offers, price_cards, product_stock
 from vitrine.sources.catalog import Catalog
 from vitrine.sources.schemas import CARD_COLUMNS, CARD_TYPE
 
@@ -286,8 +286,79 @@ def promotion_page(cat: Catalog, as_of, size: int | None = None, cateId: int | N
                     F.coalesce("products", empty_cards()).alias("products")))
 
 
-__all__ = ["filter_products", "filter_products_corrected", "new_products",
-           "new_products_corrected", "category_listings", "search_products",
-           "search_products_corrected", "search_products_batch", "collection_products",
-           "collection_products_corrected", "collection_page", "promotion_products",
-           "promotion_page", "scope_ids"]
+def _variant_profiles(cat: Catalog) -> DataFrame:
+    """Per variant of an existing product row: product, colour, stock rows,
+    stock and a histogram of its size labels (a handful of entries)."""
+    per_size = (cat.size_stock.where(F.col("variantId").isNotNull())
+                .groupBy("variantId", "size")
+                .agg(F.count(F.lit(1)).alias("_n"), F.sum("quantity").alias("_q")))
+    stock = per_size.groupBy("variantId").agg(
+        F.sum("_n").alias("vrows"), F.sum("_q").alias("vqty"),
+        F.collect_list(F.struct(F.col("size"), F.col("_n").alias("n"))).alias("hist"))
+    return (cat.variation.where(F.col("productId").isNotNull())
+            .select(F.col("id").alias("variantId"), F.col("productId").alias("id"), "colorId")
+            .join(stock, "variantId", "left"))
+
+
+def filter_requests_batch(cat: Catalog, as_of, requests: DataFrame) -> DataFrame:
+    """Answer a table of filter-page requests in one job, as :func:`filter_products`
+    would answer each.
+
+    ``requests`` holds request_id, cateId, colors, sizes, sort, price_min,
+    price_max, start and limit (NULL or empty lists mean no list). Requests
+    with a negative or NULL start or limit are rejected and get no row.
+    Each request's stock weights are column expressions over a per-variant
+    size histogram, so the request lists never explode into joins, and pages
+    come from a top-n bounded by the largest requested page end.
+    """
+    req = requests.where((F.col("start") >= 0) & (F.col("limit") >= 0)).select(
+        "request_id", "cateId", "colors", "sizes", "sort", "price_min", "price_max",
+        F.col("start").cast("int").alias("start"), F.col("limit").cast("int").alias("limit"))
+    page_end = req.agg(F.max(F.col("start") + F.col("limit")).alias("m")).first()["m"] or 0
+
+    members = scope_members_for(cat, req)
+    placed = cat.product.select("id", "categoryId", "price")
+    wanted = (placed.join(members, "categoryId", "inner")
+              .where((F.col("price_min").isNull() | (F.col("price") >= F.col("price_min")))
+                     & (F.col("price_max").isNull() | (F.col("price") <= F.col("price_max")))))
+    listed_sizes = F.coalesce(F.col("sizes"), F.array().cast("array<int>"))
+    listed_colors = F.coalesce(F.col("colors"), F.array().cast("array<bigint>"))
+    matches = F.aggregate(
+        F.filter(F.coalesce("hist", F.array().cast("array<struct<size:int,n:bigint>>")),
+                 lambda h: F.array_contains(listed_sizes, h.getField("size"))),
+        F.lit(0).cast("bigint"), lambda acc, h: acc + h.getField("n"))
+    weight = F.when(F.size(listed_sizes) > 0, F.greatest(F.lit(1).cast("bigint"), matches)) \
+        .otherwise(F.lit(1).cast("bigint"))
+    picked = (F.size(listed_colors) == 0) | F.coalesce(
+        F.array_contains(listed_colors, F.col("colorId")), F.lit(False))
+    counted = picked & F.coalesce(F.col("vrows") > 0, F.lit(False))
+    per_product = (wanted.select("request_id", "id").join(_variant_profiles(cat), "id", "inner")
+                   .join(req.select("request_id", "colors", "sizes"), "request_id", "inner")
+                   .groupBy("request_id", "id")
+                   .agg(F.count(F.lit(1)).alias("color"),
+                        F.sum(F.when(counted, F.lit(1)).otherwise(F.lit(0))).alias("_counted"),
+                        F.sum(F.when(counted, F.col("vqty") * weight)).alias("qty"))
+                   .where(F.col("_counted") > 0))
+    listed = (per_product.join(card_products(cat), "id", "inner")
+              .join(req.select("request_id", "sort", "start", "limit"), "request_id", "inner"))
+    priced = price_cards(listed, link_offers(cat, as_of), weighted=True,
+                         keep=["request_id", "sort", "start", "limit"])
+    total = priced.groupBy("request_id").agg(F.count(F.lit(1)).cast("bigint").alias("total"))
+    price_key = F.when(F.col("sort") == F.lit("desc"), -F.col("price")).otherwise(F.col("price"))
+    order = [price_key.asc_nulls_first(), *newest_first()]
+    ranked = (top_n_per_group(priced, ["request_id"], order, int(page_end))
+              .where((F.col("position") > F.col("start"))
+                     & (F.col("position") <= F.col("start") + F.col("limit"))))
+    pages = ranked.groupBy("request_id").agg(_ordered_cards().alias("products"))
+    return (req.select("request_id").join(total, "request_id", "left")
+            .join(pages, "request_id", "left")
+            .select("request_id", F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
+                    F.coalesce("products", empty_cards()).alias("products")))
+
+
+def scope_members_for(cat: Catalog, requests: DataFrame) -> DataFrame:
+    """``(request_id, categoryId, price bounds)`` for the categories each request lists."""
+    members = scope_members(cat.category)
+    return (requests.select("request_id", "cateId", "price_min", "price_max")
+            .join(members, requests["cateId"] == members["scope_id"], "inner")
+            .select("request_id", "categoryId", "price_min", "price_max"))

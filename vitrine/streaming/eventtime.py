@@ -1,0 +1,23 @@
+"""Event time for streams over wall-clock order times.
+
+Watermarks need TIMESTAMP columns, while order times are TIMESTAMP_NTZ. The
+wall-clock value is mapped to the instant whose UTC reading is that wall
+clock (and back), so windows line up with wall-clock midnights whatever the
+session time zone.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def event_time(wall_clock: Column) -> Column:
+    micros = F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), wall_clock)
+    return F.timestamp_micros(micros)
+
+
+def wall_clock(event: Column) -> Column:
+    return F.timestamp_add("MICROSECOND", F.unix_micros(event), F.expr(_EPOCH))
