@@ -185,3 +185,21 @@ def test_reference_sql_renders(setup):
     rows = duck_rows(con, render("weekly_best_stream", package="vitrine.streaming", n=3))
     assert all(r["position"] <= 3 for r in rows)
     assert dt.date  # module used for typed parameters in other tests
+
+
+def test_day_partitioned_lines_give_same_rollups(setup, spark, scratch):
+    name, cat, _ = setup
+    out = os.path.join(scratch, "by_day")
+    order_lines.write_order_lines_by_day(cat, out)
+    timed = load_catalog(spark, data_dir(name), timed_lines_dir=out)
+    from vitrine.operators import sales
+    for as_of in (AS_OF, "2026-12-31 23:59:59", "2026-03-02 00:00:00"):
+        for fn in (sales.top_sellers, sales.top_sellers_corrected):
+            assert spark_rows(fn(timed, as_of, 20)) == spark_rows(fn(cat, as_of, 20))
+    first, last = dt.date(2026, 2, 20), dt.date(2026, 3, 10)
+    assert_same_rows(spark_rows(history.weekly_best_history(timed, first, last)),
+                     spark_rows(history.weekly_best_history(cat, first, last)))
+    assert_same_rows(spark_rows(history.daily_units_by_product(timed)),
+                     spark_rows(history.daily_units_by_product(cat)))
+    pruned = sales.top_sellers(timed, AS_OF)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(order_day" in pruned

@@ -11,7 +11,17 @@ SALE_PRICE_TYPE = "decimal(16,4)"
 
 
 def is_running(as_of, start: str = "timeStart", end: str = "timeEnd") -> Column:
-    """Promotion window holds ``as_of``, both ends inclusive; NULL bounds never hold."""
+    """Filter: the promotion window holds ``as_of``, both ends inclusive.
+
+    NULL bounds give NULL, which a filter drops; the two plain comparisons
+    reach the Parquet scan as pushed filters.
+    """
+    at = instant(as_of)
+    return (F.col(start) <= at) & (F.col(end) >= at)
+
+
+def is_running_flag(as_of, start: str = "timeStart", end: str = "timeEnd") -> Column:
+    """Like :func:`is_running` but false, not NULL, when a bound is NULL."""
     return within(instant(as_of), F.col(start), F.col(end))
 
 

@@ -23,18 +23,33 @@ from vitrine.operators.sales import week_units
 from vitrine.sources.catalog import Catalog
 
 
-def order_facts(cat: Catalog, receipts: DataFrame | None = None) -> DataFrame:
+def order_facts(cat: Catalog, start=None, end=None) -> DataFrame:
     """Per (receipt, product) with a known order time: ``timeOrder``, ``lines``, ``units``.
 
     Only lines with a non-NULL product whose receipt exists with a non-NULL
-    time count; ``units`` sums non-NULL quantities (0 if none).
+    time count; ``units`` sums non-NULL quantities (0 if none). ``start`` and
+    ``end`` bound the order time, both inclusive; with day-partitioned order
+    lines in the catalogue they also prune whole days.
     """
-    rc = receipts if receipts is not None else cat.receipt
-    rc = rc.where(F.col("timeOrder").isNotNull()).select(F.col("id").alias("receiptId"),
-                                                         "timeOrder")
-    lines = cat.detailreceipt.where(F.col("productId").isNotNull())
-    return (lines.join(rc, "receiptId", "inner")
-            .groupBy("receiptId", "productId", "timeOrder")
+    if cat.timed_lines is not None:
+        lines = cat.timed_lines.where(F.col("timeOrder").isNotNull())
+        if start is not None:
+            lines = lines.where((F.col("order_day") >= F.to_date(start))
+                                & (F.col("timeOrder") >= start))
+        if end is not None:
+            lines = lines.where((F.col("order_day") <= F.to_date(end))
+                                & (F.col("timeOrder") <= end))
+        joined = lines.where(F.col("productId").isNotNull())
+    else:
+        rc = cat.receipt.where(F.col("timeOrder").isNotNull())
+        if start is not None:
+            rc = rc.where(F.col("timeOrder") >= start)
+        if end is not None:
+            rc = rc.where(F.col("timeOrder") <= end)
+        rc = rc.select(F.col("id").alias("receiptId"), "timeOrder")
+        lines = cat.detailreceipt.where(F.col("productId").isNotNull())
+        joined = lines.join(rc, "receiptId", "inner")
+    return (joined.groupBy("receiptId", "productId", "timeOrder")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.coalesce(F.sum("quantity"), F.lit(0)).alias("units")))
 
@@ -57,8 +72,7 @@ def weekly_best_history(cat: Catalog, first_day: dt.date, last_day: dt.date,
     upper end of its window.
     """
     lo, hi = instant(first_day) - F.expr("INTERVAL 7 DAYS"), instant(last_day)
-    receipts = cat.receipt.where((F.col("timeOrder") >= lo) & (F.col("timeOrder") <= hi))
-    facts = order_facts(cat, receipts).withColumn("order_day", F.to_date("timeOrder"))
+    facts = order_facts(cat, lo, hi).withColumn("order_day", F.to_date("timeOrder"))
     midnight = F.col("timeOrder") == F.col("order_day").cast("timestamp_ntz")
     per_day = facts.groupBy("order_day", "productId").agg(
         F.sum("lines").alias("lines"), F.sum("units").alias("units"),

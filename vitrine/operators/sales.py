@@ -4,7 +4,8 @@ The order-line table is the largest table. It is scanned once, narrowed by a
 semi join to the week's receipts (the time bound reaches the receipt scan as
 a pushed filter), and summed per product with partial aggregation, so a
 product on a tenth of all lines is pre-summed in every map task before the
-shuffle. The winners are at most ``n`` rows and are broadcast into the card
+shuffle. When the catalogue carries the day-partitioned order lines, the week
+is read from its eight day partitions instead, with no join at all. The winners are at most ``n`` rows and are broadcast into the card
 plan.
 """
 
@@ -32,18 +33,26 @@ def week_units(cat: Catalog, as_of, *, corrected: bool = False) -> DataFrame:
     ``corrected``: receipts in ``[as_of - 7 days, as_of]``, non-NULL products
     only, ``units`` 0 when no quantity is given.
     """
-    receipts = cat.receipt.where(F.col("timeOrder") >= week_before(as_of))
-    if corrected:
-        receipts = receipts.where(F.col("timeOrder") <= instant(as_of))
-    receipts = receipts.select(F.col("id").alias("receiptId"))
-    lines = cat.detailreceipt.select("receiptId", "productId", "quantity")
-    if corrected:
-        lines = lines.where(F.col("productId").isNotNull())
     units = F.sum("quantity")
     if corrected:
         units = F.coalesce(units, F.lit(0))
-    return (lines.join(receipts, "receiptId", "left_semi")
-            .groupBy("productId").agg(units.cast("bigint").alias("units")))
+    if cat.timed_lines is not None:
+        lines = (cat.timed_lines
+                 .where(F.col("order_day") >= F.to_date(week_before(as_of)))
+                 .where(F.col("timeOrder") >= week_before(as_of)))
+        if corrected:
+            lines = (lines.where(F.col("order_day") <= F.to_date(instant(as_of)))
+                     .where(F.col("timeOrder") <= instant(as_of)))
+    else:
+        receipts = cat.receipt.where(F.col("timeOrder") >= week_before(as_of))
+        if corrected:
+            receipts = receipts.where(F.col("timeOrder") <= instant(as_of))
+        receipts = receipts.select(F.col("id").alias("receiptId"))
+        lines = (cat.detailreceipt.select("receiptId", "productId", "quantity")
+                 .join(receipts, "receiptId", "left_semi"))
+    if corrected:
+        lines = lines.where(F.col("productId").isNotNull())
+    return lines.groupBy("productId").agg(units.cast("bigint").alias("units"))
 
 
 def top_sellers(cat: Catalog, as_of, n: int = 8) -> DataFrame:

@@ -32,6 +32,11 @@ class Catalog:
     productcollection: DataFrame
     receipt: DataFrame
     detailreceipt: DataFrame
+    # Optional: the order lines stamped with their receipt's time and stored by
+    # order day (see ``vitrine.sources.order_lines``). When present, jobs
+    # bounded in time read only the days they need and skip the line-receipt
+    # join.
+    timed_lines: DataFrame | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -63,13 +68,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def load_catalog(spark: SparkSession, root: str) -> Catalog:
+def load_catalog(spark: SparkSession, root: str, timed_lines_dir: str | None = None) -> Catalog:
     """Catalogue whose tables are ``<root>/<table>.parquet``.
 
     Nothing is read until an operator runs; each operator then scans only the
-    columns and row groups it needs.
+    columns and row groups it needs. ``timed_lines_dir`` names a folder written
+    by ``write_order_lines_by_day`` for the same tables.
     """
-    return Catalog(**{name: read_table(spark, root, name) for name in TABLES})
+    timed = None
+    if timed_lines_dir is not None:
+        from vitrine.sources.order_lines import read_order_lines_by_day
+        timed = read_order_lines_by_day(spark, timed_lines_dir)
+    return Catalog(**{name: read_table(spark, root, name) for name in TABLES}, timed_lines=timed)
 
 
 def catalog_from_views(spark: SparkSession, prefix: str = "") -> Catalog:
