@@ -53,15 +53,22 @@ def variant_stock(size_stock: DataFrame, *, sizes: Sequence[int] | None = None,
 
 def product_stock(cat: Catalog, *, colors: Sequence[int] | None = None,
                   sizes: Sequence[int] | None = None, size_rule: str = SIZES_WEIGHT,
-                  size: int | None = None) -> DataFrame:
+                  size: int | None = None, only: DataFrame | None = None) -> DataFrame:
     """Per listable product: ``qty`` (S) and ``color`` (all its variant rows).
 
     A product is listable when one of its selected variants (colour in
-    ``colors``, or any) has at least one counted stock row.
+    ``colors``, or any) has at least one counted stock row. ``only`` is a
+    small frame of product ``id`` values (a top-n, say): variants and stock
+    rows are narrowed to those products before any aggregation.
     """
-    stock = variant_stock(cat.size_stock, sizes=sizes, size_rule=size_rule, size=size)
     variants = (cat.variation.where(F.col("productId").isNotNull())
                 .select(F.col("id").alias("variantId"), "productId", "colorId"))
+    size_rows = cat.size_stock
+    if only is not None:
+        ids = F.broadcast(only.select(F.col("id").alias("productId")).distinct())
+        variants = variants.join(ids, "productId", "left_semi")
+        size_rows = size_rows.join(variants.select("variantId"), "variantId", "left_semi")
+    stock = variant_stock(size_rows, sizes=sizes, size_rule=size_rule, size=size)
     picked: Column = (F.coalesce(F.col("colorId").isin(list(colors)), F.lit(False))
                       if colors else F.lit(True))
     counted = picked & F.coalesce(F.col("vrows") > 0, F.lit(False))
@@ -122,7 +129,8 @@ def price_cards(listed: DataFrame, offers: DataFrame, *, weighted: bool,
 
 def cards(cat: Catalog, as_of, *, corrected: bool = False, products: DataFrame | None = None,
           colors: Sequence[int] | None = None, sizes: Sequence[int] | None = None,
-          size: int | None = None, keep: Sequence[str] = ()) -> DataFrame:
+          size: int | None = None, keep: Sequence[str] = (),
+          only: DataFrame | None = None) -> DataFrame:
     """Priced cards of ``products`` (default: every product) at ``as_of``.
 
     ``products`` may be any subset of ``card_products(cat)`` rows, already
@@ -130,10 +138,11 @@ def cards(cat: Catalog, as_of, *, corrected: bool = False, products: DataFrame |
     joins. ``colors`` keeps only variants of those colours in the stock;
     ``sizes`` weights stock (the shop's listing) or, when ``corrected``,
     restricts it; ``size`` restricts stock to one size label. Columns named
-    in ``keep`` are carried over from ``products``.
+    in ``keep`` are carried over from ``products``. ``only``, a small frame
+    of product ids, narrows the stock aggregation to those products.
     """
     base = products if products is not None else card_products(cat)
-    stock = product_stock(cat, colors=colors, sizes=sizes, size=size,
+    stock = product_stock(cat, colors=colors, sizes=sizes, size=size, only=only,
                           size_rule=SIZES_RESTRICT if corrected else SIZES_WEIGHT)
     listed = base.join(stock, "id", "inner")
     offers = best_offers(cat, as_of) if corrected else link_offers(cat, as_of)

@@ -81,9 +81,10 @@ def weekly_best(cat: Catalog, as_of, n: int = 8, scope_id: int | None = None) ->
     of the category condition does) and in the scope of its category's parent.
     """
     winners = _bounded(top_sellers(cat, as_of, n).select("productId", "units"), n)
-    products = card_products(cat).join(
-        winners.select(F.col("productId").alias("id")), "id", "left_semi")
-    priced = cards(cat, as_of, products=products)
+    winner_ids = winners.select(F.col("productId").alias("id"))
+    products = card_products(cat).join(winner_ids, "id", "left_semi")
+    priced = cards(cat, as_of, products=products,
+                   only=winner_ids if n <= MAX_BROADCAST_WINNERS else None)
 
     category = cat.category.where(F.col("id").isNotNull())
     scopes = scope_ids(cat.category)

@@ -13,11 +13,13 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.ranking import price_order, top_n_per_group
 from vitrine.operators import documents, facets, listings, navigation, sales
+from vitrine.operators.cards import link_offers, product_stock
 from vitrine.sources.catalog import Catalog
 from vitrine.sources.schemas import CARD_COLUMNS
 
@@ -60,13 +62,24 @@ def storefront_feeds(cat: Catalog, as_of, n_new: int = 10, n_best: int = 8) -> d
 
 
 def publish_storefront(cat: Catalog, as_of, out_dir: str) -> DataFrame:
-    """Write every feed to ``out_dir/<feed>`` and list ``(feed, documents, path)``."""
+    """Write every feed to ``out_dir/<feed>`` and list ``(feed, documents, path)``.
+
+    Per-product stock and promotion offers are persisted for the run: Spark's
+    cache manager substitutes them wherever a feed's plan contains the same
+    relation, so the stock tables are aggregated once for all feeds.
+    """
     spark = cat.spark
+    shared = [product_stock(cat).persist(StorageLevel.MEMORY_AND_DISK),
+              link_offers(cat, as_of).persist(StorageLevel.MEMORY_AND_DISK)]
     listed = []
-    for feed, frame in storefront_feeds(cat, as_of).items():
-        path = os.path.join(out_dir, feed)
-        documents.write_documents(frame, path)
-        listed.append((feed, path))
+    try:
+        for feed, frame in storefront_feeds(cat, as_of).items():
+            path = os.path.join(out_dir, feed)
+            documents.write_documents(frame, path)
+            listed.append((feed, path))
+    finally:
+        for frame in shared:
+            frame.unpersist()
     counts = [spark.read.text(path).select(F.lit(feed).alias("feed"), F.lit(path).alias("path"))
               .groupBy("feed", "path").agg(F.count(F.lit(1)).alias("documents"))
               for feed, path in listed]

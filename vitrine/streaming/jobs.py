@@ -105,17 +105,25 @@ def weekly_best_stream(spark: SparkSession, source_dir: str, receipts: DataFrame
                        files_per_batch: int | None = None) -> DataFrame:
     """Seven-day best sellers, windows sliding by one day, kept up to date as lines arrive.
 
-    Every counted line updates its seven windows however late it arrives, so
-    the state holds one row per window and product: the size of the result.
-    Returns the top ``n`` of every window from the current totals.
+    Every counted line counts however late it arrives, so no watermark drops
+    state. The stream keeps one state row per order day and product; the
+    sliding windows ``[D, D + 7 days)`` are assembled from those daily totals
+    when read (each day feeds the seven windows starting on it and the six
+    midnights before), which holds seven times less state than keeping every
+    window. Returns the top ``n`` of every window from the current totals.
     """
     lines = _timed_lines(read_lines(spark, source_dir, files_per_batch), receipts)
-    agg = (lines.groupBy(F.window("_t", "7 days", "1 day").alias("_w"), "productId")
+    agg = (lines.groupBy(F.window("_t", "1 day").alias("_day"), "productId")
            .agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"))
-           .select(wall_clock(F.col("_w.start")).alias("window_start"),
-                   wall_clock(F.col("_w.end")).alias("window_end"), "productId",
+           .select(F.to_date(wall_clock(F.col("_day.start"))).alias("order_day"), "productId",
                    F.col("units").cast("bigint")))
     _run_update(agg, sink_dir, checkpoint_dir)
-    totals = latest_totals(spark, sink_dir, ["window_start", "productId"])
-    ranked = top_n_per_group(totals, ["window_start"], [F.desc("units"), F.desc("productId")], n)
+    daily = latest_totals(spark, sink_dir, ["order_day", "productId"])
+    windows = (daily.select(F.explode(F.sequence(F.date_sub("order_day", 6), F.col("order_day")))
+                            .alias("_start"), "productId", "units")
+               .groupBy("_start", "productId").agg(F.sum("units").cast("bigint").alias("units"))
+               .select(F.col("_start").cast("timestamp_ntz").alias("window_start"),
+                       (F.col("_start").cast("timestamp_ntz") + F.expr("INTERVAL 7 DAYS"))
+                       .alias("window_end"), "productId", "units"))
+    ranked = top_n_per_group(windows, ["window_start"], [F.desc("units"), F.desc("productId")], n)
     return ranked.select("window_start", "window_end", "position", "productId", "units")
