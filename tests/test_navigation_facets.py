@@ -94,3 +94,16 @@ def test_documents_keep_nulls(setup, scratch):
                 lines.extend(json.loads(line) for line in fh if line.strip())
     assert len(lines) == docs.count()
     assert all(set(d) == set(docs.columns) for d in lines)
+
+
+def test_product_size_matrix(setup):
+    cat, con = setup
+    assert_matches_sql(facets.product_size_matrix(cat), con, "product_size_matrix")
+
+
+@pytest.mark.parametrize("start,sort", [(0, "asc"), (8, "desc")])
+def test_category_pages(setup, start, sort):
+    from vitrine.operators import listings
+    cat, con = setup
+    assert_matches_sql(listings.category_pages(cat, AS_OF, start, sort), con, "category_pages",
+                       as_of=TS, start=start, sort=f"'{sort}'")

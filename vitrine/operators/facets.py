@@ -104,3 +104,27 @@ def price_quantiles_approx(cat: Catalog, accuracy: int = 10_000) -> DataFrame:
         F.explode(F.arrays_zip(qs.alias("q"), F.col("_p").alias("price"))).alias("_z")
     ).select("scope_id", F.col("_z.q").cast("double").alias("q"),
              F.col("_z.price").cast("decimal(12,2)").alias("price"))
+
+
+def product_size_matrix(cat: Catalog) -> DataFrame:
+    """Stock per product, colour and size label: the grid of the stock page.
+
+    One row per (product, colour, size) found in the stock rows of the
+    product's variants; zero and negative stock are kept, NULL sizes and
+    colours form their own rows. ``variants`` counts the variants
+    contributing, ``stock_rows`` their stock rows, ``qty`` the summed stock
+    (NULL when every quantity is NULL).
+    """
+    per_variant = (cat.size_stock.where(F.col("variantId").isNotNull())
+                   .groupBy("variantId", "size")
+                   .agg(F.count(F.lit(1)).alias("_rows"), F.sum("quantity").alias("_qty")))
+    variants = (cat.variation.where(F.col("productId").isNotNull())
+                .select(F.col("id").alias("variantId"), "productId", "colorId"))
+    colors = cat.color.select(F.col("id").alias("colorId"), F.col("name").alias("color_name"))
+    return (per_variant.join(variants, "variantId", "inner")
+            .groupBy("productId", "colorId", "size")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("variants"),
+                 F.sum("_rows").cast("bigint").alias("stock_rows"),
+                 F.sum("_qty").cast("bigint").alias("qty"))
+            .join(colors, "colorId", "left")
+            .select("productId", "colorId", "color_name", "size", "variants", "stock_rows", "qty"))

@@ -221,7 +221,7 @@ def _page(rows: DataFrame, key: str, start: int | None, order: Sequence[Column])
         numbered = (top_n_per_group(rows, [key], order, start + PAGE_SIZE)
                     .where(F.col("position") > F.lit(start)))
     page = numbered.groupBy(key).agg(_ordered_cards().alias("products"))
-    return total.join(page, key, "full_outer")
+    return total.join(page, key, "left")
 
 
 def collection_page(cat: Catalog, as_of, start: int = 0) -> DataFrame:
@@ -362,3 +362,24 @@ def scope_members_for(cat: Catalog, requests: DataFrame) -> DataFrame:
     return (requests.select("request_id", "cateId", "price_min", "price_max")
             .join(members, requests["cateId"] == members["scope_id"], "inner")
             .select("request_id", "categoryId", "price_min", "price_max"))
+
+
+def cards_per_group(rows: DataFrame, key: str = "scope_id") -> DataFrame:
+    """Numbered cards (with ``position``) collected per ``key`` in position order."""
+    return rows.groupBy(key).agg(_ordered_cards().alias("products"))
+
+
+def category_pages(cat: Catalog, as_of, start: int = 0, sort: str | None = "asc") -> DataFrame:
+    """Per scope: the category header, the card total and one page of 8 by price.
+
+    The page is what the filter page shows for the scope before any filter is
+    set; scope 0 has no header.
+    """
+    _check_paging(start)
+    pages = _page(scoped_cards(cat, as_of), "scope_id", start, price_order(sort))
+    header = cat.category.select(F.col("id").alias("scope_id"), "name", "text")
+    return (scope_ids(cat.category).join(header, "scope_id", "left")
+            .join(pages, "scope_id", "left")
+            .select("scope_id", "name", "text",
+                    F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
+                    F.coalesce("products", empty_cards()).alias("products")))

@@ -290,3 +290,13 @@ def sale_price_timeline(spark: SparkSession, path: str, range_start=None,
         lo, hi = promotion_span(cat)
         range_start, range_end = range_start or lo, range_end or hi
     return timeline.sale_price_timeline(cat, range_start, range_end)
+
+
+def category_pages(spark: SparkSession, path: str, as_of=None, start: int = 0,
+                   sort: str = "asc") -> DataFrame:
+    cat = load_catalog(spark, path)
+    return listings.category_pages(cat, clock(cat, as_of), start, sort)
+
+
+def product_size_matrix(spark: SparkSession, path: str) -> DataFrame:
+    return facets.product_size_matrix(load_catalog(spark, path))

@@ -17,40 +17,20 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.ranking import price_order, top_n_per_group
 from vitrine.operators import documents, facets, listings, navigation, sales
 from vitrine.operators.cards import link_offers, product_stock
 from vitrine.sources.catalog import Catalog
-from vitrine.sources.schemas import CARD_COLUMNS
-
-
-def _per_scope(rows: DataFrame, key: str = "scope_id") -> DataFrame:
-    items = F.sort_array(F.collect_list(F.struct(F.col("position").alias("_p"),
-                                                 F.struct(*CARD_COLUMNS).alias("_c"))))
-    return rows.groupBy(key).agg(F.transform(items, lambda x: x.getField("_c")).alias("products"))
-
-
-def category_pages(cat: Catalog, as_of) -> DataFrame:
-    """Per scope: category header, card total and the first page of 8 by price."""
-    scoped = listings.scoped_cards(cat, as_of)
-    total = scoped.groupBy("scope_id").agg(F.count(F.lit(1)).cast("bigint").alias("total"))
-    first = top_n_per_group(scoped, ["scope_id"], price_order("asc"), listings.PAGE_SIZE)
-    header = navigation.category_detail(cat).withColumnRenamed("id", "scope_id")
-    return (total.join(_per_scope(first), "scope_id", "left")
-            .join(header, "scope_id", "left")
-            .select("scope_id", "name", "text", "total",
-                    F.coalesce("products", listings.empty_cards()).alias("products")))
 
 
 def storefront_feeds(cat: Catalog, as_of, n_new: int = 10, n_best: int = 8) -> dict[str, DataFrame]:
     return {
         "menu": navigation.menu_document(cat, as_of),
         "banners": navigation.banners(cat, as_of),
-        "category_pages": category_pages(cat, as_of),
+        "category_pages": listings.category_pages(cat, as_of),
         "collection_pages": listings.collection_page(cat, as_of, 0),
         "promotion_pages": listings.promotion_page(cat, as_of, start=0),
-        "new_products": _per_scope(listings.new_products(cat, as_of, n_new)),
-        "weekly_best": _per_scope(sales.weekly_best(cat, as_of, n_best)),
+        "new_products": listings.cards_per_group(listings.new_products(cat, as_of, n_new)),
+        "weekly_best": listings.cards_per_group(sales.weekly_best(cat, as_of, n_best)),
         "product_details": documents.product_details(cat, as_of),
         "size_facet": facets.size_facet(cat),
         "color_facet": facets.color_facet(cat),
