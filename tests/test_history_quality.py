@@ -110,7 +110,11 @@ def test_sale_price_timeline_against_point_lookups(setup):
         "SELECT DISTINCT p.id FROM product p JOIN productsales ps ON ps.productId = p.id "
         "JOIN salespromotion sp ON sp.id = ps.salesId").fetchall()}
     assert set(by_product) == qualifying
-    probes = sorted({r["valid_from"] for r in rows})
+    edges = con.execute(
+        "SELECT timeStart FROM salespromotion UNION SELECT timeEnd FROM salespromotion "
+        "UNION SELECT timeEnd + INTERVAL 1 MICROSECOND FROM salespromotion").fetchall()
+    probes = sorted({r["valid_from"] for r in rows}
+                    | {e[0] for e in edges if e[0] is not None and start <= e[0] < end})
     best = {t: _best_at(con, t) for t in probes}
     for pid, spans in by_product.items():
         spans.sort(key=lambda r: r["valid_from"])
@@ -119,3 +123,6 @@ def test_sale_price_timeline_against_point_lookups(setup):
             assert a["valid_to"] == b["valid_from"] and a["discount"] != b["discount"]
         for s in spans:
             assert best[s["valid_from"]].get(pid) == s["discount"]
+        for t in probes:
+            inside = [s for s in spans if s["valid_from"] <= t < s["valid_to"]]
+            assert len(inside) == 1 and inside[0]["discount"] == best[t].get(pid)

@@ -107,3 +107,20 @@ def test_category_pages(setup, start, sort):
     cat, con = setup
     assert_matches_sql(listings.category_pages(cat, AS_OF, start, sort), con, "category_pages",
                        as_of=TS, start=start, sort=f"'{sort}'")
+
+
+def test_storefront_snapshot_publishes_every_feed(setup, scratch):
+    from vitrine.plans import snapshot
+    cat, _ = setup
+    listed = {r["feed"]: r for r in snapshot.publish_storefront(cat, AS_OF, scratch).collect()}
+    feeds = snapshot.storefront_feeds(cat, AS_OF)
+    assert set(listed) == set(feeds)
+    assert listed["menu"]["documents"] == 1
+    for feed, frame in feeds.items():
+        assert listed[feed]["documents"] == frame.count(), feed
+    with open(os.path.join(scratch, "menu", next(
+            f for f in os.listdir(os.path.join(scratch, "menu")) if f.endswith(".json")))) as fh:
+        doc = json.loads(fh.readline())
+    menu = navigation.menu(cat, AS_OF).orderBy("position").collect()
+    assert [(m["type"], m["id"]) for m in doc["menu"]] == [(m["type"], m["id"]) for m in menu]
+    assert all("children" in m for m in doc["menu"])
