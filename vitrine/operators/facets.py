@@ -81,8 +81,9 @@ def category_color_facet(cat: Catalog) -> DataFrame:
                .join(colors.select("color_id"), "color_id", "left_semi"))
     placed = cat.product.select(F.col("id").alias("productId"), "categoryId")
     scoped = with_scopes(carried.join(placed, "productId", "inner"), cat.category)
+    # (product, colour) pairs are distinct and a product lists once per scope.
     return (scoped.groupBy("scope_id", "color_id")
-            .agg(F.countDistinct("productId").cast("bigint").alias("products"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("products"))
             .join(colors, "color_id", "inner")
             .select("scope_id", "color_id", "name", "products"))
 

@@ -18,9 +18,18 @@ TIMED_LINE_SCHEMA = T.StructType(SCHEMAS["detailreceipt"].fields + [
 
 
 def timed_order_lines(cat: Catalog) -> DataFrame:
-    """Every order line, repeats kept, with its receipt's time and day (NULL when unknown)."""
-    times = cat.receipt.select(F.col("id").alias("receiptId"), "timeOrder")
-    return (cat.detailreceipt.join(times, "receiptId", "left")
+    """Every order line, repeats kept, with its receipt's time and day (NULL when unknown).
+
+    Lines without a receipt id skip the join: hashed together they would all
+    land in one shuffle partition.
+    """
+    times = cat.receipt.where(F.col("id").isNotNull()).select(F.col("id").alias("receiptId"),
+                                                              "timeOrder")
+    lines = cat.detailreceipt
+    keyed = lines.where(F.col("receiptId").isNotNull()).join(times, "receiptId", "left")
+    unkeyed = lines.where(F.col("receiptId").isNull()).withColumn(
+        "timeOrder", F.lit(None).cast("timestamp_ntz"))
+    return (keyed.unionByName(unkeyed)
             .select("receiptId", "productId", "quantity", "timeOrder",
                     F.to_date("timeOrder").alias("order_day")))
 
