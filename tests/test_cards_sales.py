@@ -49,3 +49,12 @@ def test_weekly_best(setup, as_of, n):
                        n=n)
     assert_matches_sql(sales.weekly_best_corrected(cat, as_of, n), con, "weekly_best_corrected",
                        as_of=sql_ts(as_of), n=n)
+
+
+def test_single_scope_equals_all_scopes_filtered(setup):
+    from pyspark.sql import functions as F
+    cat, _ = setup
+    every = sales.weekly_best(cat, "2026-07-01 00:00:00", 20)
+    for scope in [r["scope_id"] for r in every.select("scope_id").distinct().collect()][:4]:
+        one = sales.weekly_best(cat, "2026-07-01 00:00:00", 20, scope_id=scope)
+        assert sorted(one.collect()) == sorted(every.where(F.col("scope_id") == scope).collect())
