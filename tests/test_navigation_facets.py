@@ -124,3 +124,16 @@ def test_storefront_snapshot_publishes_every_feed(setup, scratch):
     menu = navigation.menu(cat, AS_OF).orderBy("position").collect()
     assert [(m["type"], m["id"]) for m in doc["menu"]] == [(m["type"], m["id"]) for m in menu]
     assert all("children" in m for m in doc["menu"])
+
+
+def test_published_documents_round_trip(setup, scratch):
+    cat, _ = setup
+    stored = documents.publish_product_details(cat, AS_OF, os.path.join(scratch, "d"))
+    assert sorted(map(str, stored.collect())) == sorted(
+        map(str, documents.product_details(cat, AS_OF).collect()))
+    menu = navigation.publish_menu(cat, AS_OF, os.path.join(scratch, "m"))
+    files = [f for f in os.listdir(os.path.join(scratch, "m")) if f.endswith(".json")]
+    with open(os.path.join(scratch, "m", files[0])) as fh:
+        assert len([line for line in fh if line.strip()]) == 1
+    assert sorted(map(str, menu.collect())) == sorted(
+        map(str, navigation.menu(cat, AS_OF).collect()))

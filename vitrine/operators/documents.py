@@ -76,3 +76,15 @@ def product_details(cat: Catalog, as_of) -> DataFrame:
 def write_documents(df: DataFrame, path: str) -> None:
     """Write one JSON document per row to ``path``, keeping NULL fields."""
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+
+
+def read_documents(spark, path: str, schema) -> DataFrame:
+    """Documents written by :func:`write_documents`, read back with their schema."""
+    return spark.read.schema(schema).json(path)
+
+
+def publish_product_details(cat: Catalog, as_of, path: str) -> DataFrame:
+    """Write one detail document per product to ``path``; return them as stored."""
+    docs = product_details(cat, as_of)
+    write_documents(docs, path)
+    return read_documents(cat.spark, path, docs.schema)

@@ -136,3 +136,12 @@ def menu_document(cat: Catalog, as_of) -> DataFrame:
     items = F.sort_array(F.collect_list(F.struct("position", "section", "id", "name", "type",
                                                  "children")))
     return m.agg(items.alias("menu"))
+
+
+def publish_menu(cat: Catalog, as_of, path: str) -> DataFrame:
+    """Write the menu to ``path`` as one JSON document; return its rows as stored."""
+    from vitrine.operators.documents import read_documents, write_documents
+    doc = menu_document(cat, as_of)
+    write_documents(doc.coalesce(1), path)
+    stored = read_documents(cat.spark, path, doc.schema)
+    return stored.select(F.explode("menu").alias("m")).select("m.*")
