@@ -44,13 +44,15 @@ def storefront_feeds(cat: Catalog, as_of, n_new: int = 10, n_best: int = 8) -> d
 def publish_storefront(cat: Catalog, as_of, out_dir: str) -> DataFrame:
     """Write every feed to ``out_dir/<feed>`` and list ``(feed, documents, path)``.
 
-    Per-product stock and promotion offers are persisted for the run: Spark's
-    cache manager substitutes them wherever a feed's plan contains the same
-    relation, so the stock tables are aggregated once for all feeds.
+    Per-product stock, promotion offers and the scoped cards are persisted for
+    the run: Spark's cache manager substitutes them wherever a feed's plan
+    contains the same relation, so the stock tables are aggregated once for
+    all feeds.
     """
     spark = cat.spark
     shared = [product_stock(cat).persist(StorageLevel.MEMORY_AND_DISK),
-              link_offers(cat, as_of).persist(StorageLevel.MEMORY_AND_DISK)]
+              link_offers(cat, as_of).persist(StorageLevel.MEMORY_AND_DISK),
+              listings.scoped_cards(cat, as_of).persist(StorageLevel.MEMORY_AND_DISK)]
     listed = []
     try:
         for feed, frame in storefront_feeds(cat, as_of).items():
