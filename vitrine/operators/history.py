@@ -151,8 +151,3 @@ def distinct_products_sold_approx(cat: Catalog, rsd: float = 0.01) -> DataFrame:
     return (facts.groupBy("order_day")
             .agg(F.approx_count_distinct("productId", rsd).cast("double")
                  .alias("products_estimate")))
-
-
-__all__ = ["order_facts", "daily_units_by_product", "weekly_best_history",
-           "category_weekly_units", "promotion_units", "top_sellers_approx",
-           "distinct_products_sold_approx"]
