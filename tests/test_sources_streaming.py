@@ -4,6 +4,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 import shutil
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,8 +113,12 @@ def _arriving_files(spark, cat, folder, parts=6):
 
 def _deliver(files, source):
     os.makedirs(source, exist_ok=True)
-    for f in files:
-        shutil.copy(f, source)
+    # Arrival order is modification-time order; copies made within one
+    # millisecond would tie, so each delivered file is stamped one second later.
+    stamp = time.time() + len(os.listdir(source))
+    for i, f in enumerate(files):
+        target = shutil.copy(f, source)
+        os.utime(target, (stamp + i, stamp + i))
 
 
 def test_stream_ingest_survives_restart(setup, spark, scratch):
@@ -203,3 +208,18 @@ def test_day_partitioned_lines_give_same_rollups(setup, spark, scratch):
                      spark_rows(history.daily_units_by_product(cat)))
     pruned = sales.top_sellers(timed, AS_OF)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(order_day" in pruned
+
+
+def test_compacted_totals_equal_full_replay(setup, spark, scratch):
+    _, cat, con = setup
+    files = _arriving_files(spark, cat, scratch)
+    src, sink, ck = (os.path.join(scratch, x) for x in ("src", "sink", "ck"))
+    _deliver(files[:3], src)
+    streams.daily_units_stream(spark, src, cat.receipt, sink, ck, files_per_batch=1)
+    upto = streams.compact_totals(spark, sink, ["order_day", "productId"])
+    assert upto is not None
+    _deliver(files[3:], src)
+    final = streams.daily_units_stream(spark, src, cat.receipt, sink, ck, files_per_batch=2)
+    assert_matches_sql(final, con, "daily_units_stream", package="vitrine.streaming")
+    plan = final._jdf.queryExecution().executedPlan().toString()
+    assert "batch_id" in plan and "PartitionFilters" in plan

@@ -72,22 +72,75 @@ def _run_update(agg: DataFrame, sink_dir: str, checkpoint_dir: str):
     query.awaitTermination()
 
 
+COMPACTED = "_compacted"
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _latest_base(spark: SparkSession, sink_dir: str) -> int | None:
+    """Highest batch id covered by a compacted base of ``sink_dir``, if any."""
+    hpath, fs = _hadoop_path(spark, os.path.join(sink_dir, COMPACTED))
+    if not fs.exists(hpath):
+        return None
+    done = [st.getPath().getName() for st in fs.listStatus(hpath)]
+    ups = [int(n.split("=", 1)[1]) for n in done
+           if n.startswith("upto=") and fs.exists(
+               spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+                   os.path.join(sink_dir, COMPACTED, n, "_SUCCESS")))]
+    return max(ups) if ups else None
+
+
 def latest_totals(spark: SparkSession, sink_dir: str, keys: list[str]) -> DataFrame:
-    """Current totals: for each key, the row of the latest batch that updated it."""
+    """Current totals: for each key, the row of the latest batch that updated it.
+
+    Reads the newest compacted base (see :func:`compact_totals`) and only the
+    batch versions written after it.
+    """
     versions = spark.read.parquet(sink_dir)
+    base_upto = _latest_base(spark, sink_dir)
+    if base_upto is not None:
+        base = (spark.read.parquet(os.path.join(sink_dir, COMPACTED, f"upto={base_upto}"))
+                .withColumn("batch_id", F.lit(base_upto)))
+        versions = versions.where(F.col("batch_id") > F.lit(base_upto)).unionByName(
+            base.select(*versions.columns))
     values = [c for c in versions.columns if c not in keys and c != "batch_id"]
     latest = F.max_by(F.struct(*values), "batch_id")
     return versions.groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*")
 
 
+def compact_totals(spark: SparkSession, sink_dir: str, keys: list[str]) -> int | None:
+    """Fold every batch version so far into one base of current totals.
+
+    The base is written to ``<sink>/_compacted/upto=<last batch id>`` (Spark
+    skips folders starting with ``_`` when reading the sink), and later reads
+    prune the versions it covers. Nothing is deleted. Returns the last batch
+    id covered, or None for an empty sink. Run it while the stream is stopped
+    or between triggers.
+    """
+    versions = spark.read.parquet(sink_dir)
+    row = versions.agg(F.max("batch_id").alias("m")).first()
+    if row is None or row["m"] is None:
+        return None
+    upto = int(row["m"])
+    totals = latest_totals(spark, sink_dir, keys)
+    totals.write.mode("overwrite").parquet(os.path.join(sink_dir, COMPACTED, f"upto={upto}"))
+    return upto
+
+
 def daily_units_stream(spark: SparkSession, source_dir: str, receipts: DataFrame,
                        sink_dir: str, checkpoint_dir: str, lateness: str = "31 days",
                        files_per_batch: int | None = None) -> DataFrame:
     """Keep lines and units per product per order day up to date as lines arrive.
 
     Lines of orders up to ``lateness`` older than the latest order seen still
-    count; older state is dropped by the watermark. Returns the current
-    totals.
+    count; older state is dropped by the watermark. Files are taken in order
+    of modification time, so they must arrive in order of their order times
+    (give or take ``lateness``): a file read after one holding much later
+    orders has its lines dropped as late. Returns the current totals.
     """
     lines = _timed_lines(read_lines(spark, source_dir, files_per_batch), receipts)
     agg = (lines.withWatermark("_t", lateness)
