@@ -77,7 +77,8 @@ def test_category_listings(setup, sort):
                        as_of=TS, sort=sql_text(sort))
 
 
-PATTERNS = ["", "a", "RUN", "%", "_", "e_s", "\\", "deal 1", "ä", "o%o", "zzzz"]
+PATTERNS = ["", "a", "RUN", "%", "_", "e_s", "\\", "deal 1", "ä", "o%o", "zzzz", "sat%jack",
+            "lin_n t", "ÉE"]
 
 
 @pytest.mark.parametrize("pattern", PATTERNS)

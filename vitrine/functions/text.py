@@ -23,13 +23,6 @@ def contains_pattern(name: Column, pattern: Column | str) -> Column:
     return F.coalesce(F.ilike(name, wrapped), F.lit(False))
 
 
-def longest_literal_run(pattern: Column) -> Column:
-    """Longest wildcard-free stretch of the lower-cased pattern."""
-    runs = F.split(F.lower(pattern), "[%_]")
-    by_length = F.transform(runs, lambda r: F.struct(F.length(r).alias("n"), r.alias("run")))
-    return F.array_max(by_length).getField("run")
-
-
 def name_grams(lowered: Column, k: int) -> Column:
     """Distinct ``k``-character substrings of an already lower-cased name."""
     n = F.length(lowered)

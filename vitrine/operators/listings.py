@@ -22,7 +22,7 @@ from vitrine.functions.pricing import running_promotions, sale_price
 from vitrine.functions.ranking import (newest_first, number_rows, price_order, top_n,
                                        top_n_per_group)
 from vitrine.functions.scope import in_scope, scope_ids, scope_members, with_scopes
-from vitrine.functions.text import contains_pattern, longest_literal_run, name_grams
+from vitrine.functions.text import contains_pattern, name_grams
 from vitrine.operators.cards import card_products, cards, link_offers, price_cards, product_stock
 from vitrine.sources.catalog import Catalog
 from vitrine.sources.schemas import CARD_COLUMNS, CARD_TYPE
@@ -147,20 +147,29 @@ GRAM = 3
 def pattern_matches(products: DataFrame, patterns: DataFrame) -> DataFrame:
     """``(pattern, id)`` for every product whose name contains the pattern.
 
-    Each product name is indexed by its distinct lower-case 3-grams. A
-    pattern with a wildcard-free stretch of 3 or more characters joins the
-    index on the first gram of its longest stretch, and only those candidates
-    are tested; a pattern without one is tested against every name, through a
-    broadcast of the (few) short patterns.
+    Each product name is indexed by its distinct lower-case 3-grams. Every
+    3-gram of a pattern's wildcard-free stretches must occur in a matching
+    name, so a pattern joins the index on its rarest such gram (counted only
+    for the grams the patterns use) and only those candidates are tested. A
+    pattern without a 3-character stretch is tested against every name,
+    through a broadcast of the (few) short patterns.
     """
-    pats = (patterns.where(F.col("pattern").isNotNull()).select("pattern").distinct()
-            .withColumn("_run", longest_literal_run(F.col("pattern"))))
-    long_pats = (pats.where(F.length("_run") >= GRAM)
-                 .select("pattern", F.substring("_run", 1, GRAM).alias("_gram")))
-    short_pats = pats.where(F.length("_run") < GRAM).select("pattern")
+    pats = patterns.where(F.col("pattern").isNotNull()).select("pattern").distinct()
+    runs = F.filter(F.split(F.lower("pattern"), "[%_]"), lambda r: F.length(r) >= F.lit(GRAM))
+    pattern_grams = pats.select(
+        "pattern",
+        F.explode(F.flatten(F.transform(runs, lambda r: name_grams(r, GRAM)))).alias("_gram")
+    ).distinct()
+    short_pats = pats.join(pattern_grams.select("pattern").distinct(), "pattern", "left_anti")
     names = products.where(F.col("name").isNotNull()).select("id", "name")
     index = names.select("id", F.explode(name_grams(F.lower("name"), GRAM)).alias("_gram"))
-    candidates = (long_pats.join(index, "_gram", "inner").select("pattern", "id").distinct()
+    used = (index.join(pattern_grams.select("_gram").distinct(), "_gram", "left_semi")
+            .groupBy("_gram").agg(F.count(F.lit(1)).alias("_df")))
+    rarest = (pattern_grams.join(used, "_gram", "left")
+              .withColumn("_df", F.coalesce("_df", F.lit(0)))
+              .groupBy("pattern")
+              .agg(F.min_by("_gram", F.struct("_df", "_gram")).alias("_gram")))
+    candidates = (rarest.join(index, "_gram", "inner").select("pattern", "id")
                   .join(names, "id", "inner"))
     via_index = candidates.where(contains_pattern(F.col("name"), F.col("pattern")))
     via_scan = names.join(F.broadcast(short_pats),
