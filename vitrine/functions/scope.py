@@ -2,8 +2,9 @@
 
 The shop lists a category together with its direct children, never
 grandchildren. A scope is 0 (products placed directly in a root) or any
-category id. The membership relation has at most two rows per category, so
-it stays as small as the category table itself and joins as a broadcast.
+category id. The membership relation has at most two rows per category, a
+dimension table of fixed size, so it is always broadcast: the join of
+products on their (heavily skewed) category never shuffles.
 """
 
 from __future__ import annotations
@@ -40,13 +41,14 @@ def in_scope(products: DataFrame, category: DataFrame, scope_id: int | None,
         return products
     members = (scope_members(category).where(F.col("scope_id") == F.lit(scope_id))
                .select(F.col("categoryId").alias("_scope_cat")))
-    return products.join(members, products[category_col] == members["_scope_cat"],
-                         "left_semi")
+    return products.join(F.broadcast(members),
+                         products[category_col] == members["_scope_cat"], "left_semi")
 
 
 def with_scopes(products: DataFrame, category: DataFrame,
                 category_col: str = "categoryId") -> DataFrame:
     """Each row of ``products`` once per scope it lists in, as ``scope_id``."""
     members = scope_members(category).withColumnRenamed("categoryId", "_scope_cat")
-    return (products.join(members, products[category_col] == members["_scope_cat"], "inner")
+    return (products.join(F.broadcast(members),
+                          products[category_col] == members["_scope_cat"], "inner")
             .drop("_scope_cat"))

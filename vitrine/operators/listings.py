@@ -28,6 +28,8 @@ from vitrine.sources.catalog import Catalog
 from vitrine.sources.schemas import CARD_COLUMNS, CARD_TYPE
 
 PAGE_SIZE = 8
+# Buckets a category's products are spread over when joined to requests.
+REQUEST_SALTS = 16
 CARD_ARRAY = T.ArrayType(CARD_TYPE)
 
 
@@ -325,9 +327,14 @@ def filter_requests_batch(cat: Catalog, as_of, requests: DataFrame) -> DataFrame
         F.col("start").cast("int").alias("start"), F.col("limit").cast("int").alias("limit"))
     page_end = req.agg(F.max(F.col("start") + F.col("limit")).alias("m")).first()["m"] or 0
 
-    members = scope_members_for(cat, req)
-    placed = cat.product.select("id", "categoryId", "price")
-    wanted = (placed.join(members, "categoryId", "inner")
+    # A few categories hold most products: salt the product side by id and
+    # replicate each (request, category) row over the salts, so one hot
+    # category is joined by many tasks even when neither side is broadcast.
+    members = scope_members_for(cat, req).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.lit(REQUEST_SALTS - 1))))
+    placed = cat.product.select("id", "categoryId", "price",
+                                F.pmod(F.xxhash64("id"), F.lit(REQUEST_SALTS)).alias("_salt"))
+    wanted = (placed.join(members, ["categoryId", "_salt"], "inner")
               .where((F.col("price_min").isNull() | (F.col("price") >= F.col("price_min")))
                      & (F.col("price_max").isNull() | (F.col("price") <= F.col("price_max")))))
     listed_sizes = F.coalesce(F.col("sizes"), F.array().cast("array<int>"))
