@@ -24,6 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.dims import dimension
 from vitrine.functions.pricing import running_promotions, sale_price
 from vitrine.sources.catalog import Catalog
 from vitrine.sources.schemas import CARD_COLUMNS
@@ -89,7 +90,7 @@ def link_offers(cat: Catalog, as_of) -> DataFrame:
     """
     links = cat.productsales.where(F.col("productId").isNotNull()).select("productId", "salesId")
     active = running_promotions(cat.salespromotion, as_of)
-    return (links.join(active, "salesId", "left")
+    return (links.join(dimension(active), "salesId", "left")
             .groupBy(F.col("productId").alias("id"), F.col("discount").alias("d"))
             .agg(F.count(F.lit(1)).alias("links")))
 
@@ -98,7 +99,7 @@ def best_offers(cat: Catalog, as_of) -> DataFrame:
     """Per product with a running promotion: ``d``, its highest non-NULL discount."""
     links = cat.productsales.where(F.col("productId").isNotNull()).select("productId", "salesId")
     active = running_promotions(cat.salespromotion, as_of).where(F.col("discount").isNotNull())
-    return (links.join(active, "salesId", "inner")
+    return (links.join(dimension(active), "salesId", "inner")
             .groupBy(F.col("productId").alias("id"))
             .agg(F.max("discount").alias("d")))
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.functions.dims import dimension
 from vitrine.functions.pricing import sale_price
 from vitrine.operators.cards import best_offers
 from vitrine.sources.catalog import Catalog
@@ -34,7 +35,7 @@ def variant_documents(cat: Catalog) -> DataFrame:
     colors = cat.color.select(F.col("id").alias("colorId"), F.col("name").alias("color_name"))
     variants = (cat.variation.where(F.col("productId").isNotNull())
                 .select(F.col("id").alias("vid"), "productId", "colorId", "thumbnail")
-                .join(colors, "colorId", "inner")
+                .join(dimension(colors), "colorId", "inner")
                 .join(sizes, "vid", "inner")
                 .join(images, "vid", "left"))
     item = F.struct(F.col("vid").alias("id"), "thumbnail", F.col("color_name").alias("name"),

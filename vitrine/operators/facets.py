@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.dims import dimension
 from vitrine.functions.scope import scope_ids, with_scopes
 from vitrine.sources.catalog import Catalog
 
@@ -37,7 +38,7 @@ def variant_stock(cat: Catalog) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("size_rows"), F.sum("quantity").alias("qty")))
     colors = cat.color.select(F.col("id").alias("colorId"), F.col("name").alias("color_name"))
     return (cat.variation.select(F.col("id").alias("variant_id"), "productId", "colorId")
-            .join(stock, "variant_id", "left").join(colors, "colorId", "left")
+            .join(stock, "variant_id", "left").join(dimension(colors), "colorId", "left")
             .select("variant_id", "productId", "colorId", "color_name",
                     F.coalesce("size_rows", F.lit(0)).cast("bigint").alias("size_rows"),
                     F.col("qty").cast("bigint").alias("qty")))
@@ -78,7 +79,7 @@ def category_color_facet(cat: Catalog) -> DataFrame:
     colors = cat.color.select(F.col("id").alias("color_id"), "name")
     carried = (cat.variation.where(F.col("colorId").isNotNull() & F.col("productId").isNotNull())
                .select("productId", F.col("colorId").alias("color_id")).distinct()
-               .join(colors.select("color_id"), "color_id", "left_semi"))
+               .join(dimension(colors.select("color_id")), "color_id", "left_semi"))
     placed = cat.product.select(F.col("id").alias("productId"), "categoryId")
     scoped = with_scopes(carried.join(placed, "productId", "inner"), cat.category)
     # (product, colour) pairs are distinct and a product lists once per scope.
@@ -127,5 +128,5 @@ def product_size_matrix(cat: Catalog) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("bigint").alias("variants"),
                  F.sum("_rows").cast("bigint").alias("stock_rows"),
                  F.sum("_qty").cast("bigint").alias("qty"))
-            .join(colors, "colorId", "left")
+            .join(dimension(colors), "colorId", "left")
             .select("productId", "colorId", "color_name", "size", "variants", "stock_rows", "qty"))

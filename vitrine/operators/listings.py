@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.functions.dims import dimension
 from vitrine.functions.pricing import running_promotions, sale_price
 from vitrine.functions.ranking import (newest_first, number_rows, price_order, top_n,
                                        top_n_per_group)
@@ -261,7 +262,8 @@ def promotion_cards(cat: Catalog, as_of, size: int | None = None,
     links = (cat.productsales.where(F.col("salesId").isNotNull() & F.col("productId").isNotNull())
              .groupBy(F.col("salesId"), F.col("productId").alias("id"))
              .agg(F.count(F.lit(1)).alias("_links")))
-    offers = links.join(running_promotions(cat.salespromotion, as_of), "salesId", "left")
+    offers = links.join(dimension(running_promotions(cat.salespromotion, as_of)), "salesId",
+                        "left")
     products = in_scope(card_products(cat, "categoryId"), cat.category, cateId).drop("categoryId")
     products = products.join(links.select("id").distinct(), "id", "left_semi")
     listed = products.join(product_stock(cat, size=size), "id", "inner").join(offers, "id")

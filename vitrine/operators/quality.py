@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.dims import dimension
 from vitrine.functions.pricing import running_promotions
 from vitrine.sources.catalog import Catalog
 from vitrine.sources.schemas import TABLE_KEYS, TABLES
@@ -101,7 +102,7 @@ def promotion_conflicts(cat: Catalog, as_of) -> DataFrame:
     """Products with two or more promotion links, and how they split the cards."""
     active = running_promotions(cat.salespromotion, as_of).withColumn("_active", F.lit(True))
     links = (cat.productsales.where(F.col("productId").isNotNull())
-             .join(active, "salesId", "left")
+             .join(dimension(active), "salesId", "left")
              .withColumn("_active", F.coalesce("_active", F.lit(False))))
     effective = F.when(F.col("_active"), F.col("discount"))
     shared_null = F.max(F.when(effective.isNull(), F.lit(1)).otherwise(F.lit(0)))

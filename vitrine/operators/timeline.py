@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.clock import instant
+from vitrine.functions.dims import dimension
 from vitrine.functions.pricing import sale_price_or_null
 from vitrine.sources.catalog import Catalog
 
@@ -39,7 +40,8 @@ def sale_price_timeline(cat: Catalog, range_start, range_end) -> DataFrame:
                       F.least(F.col("timeEnd") + F.expr("INTERVAL '0.000001' SECOND"), re_)
                       .alias("_e"))
               .where(F.col("_s") < F.col("_e")))
-    spans = links.join(active, "salesId", "inner").select("productId", "_s", "_e", "discount")
+    spans = (links.join(dimension(active), "salesId", "inner")
+             .select("productId", "_s", "_e", "discount"))
     points = (products.select("productId", F.explode(F.array(rs, re_)).alias("_t"))
               .unionByName(spans.select("productId", F.explode(F.array("_s", "_e")).alias("_t")))
               .distinct())
