@@ -22,14 +22,25 @@ from vitrine.sources.catalog import Catalog, load_catalog
 DEFAULT_SEARCH = "boot"
 
 
+def _now() -> dt.datetime:
+    return dt.datetime.now().replace(microsecond=0)
+
+
 def clock(cat: Catalog, as_of=None):
-    """``as_of`` itself, or the latest order time of the catalogue."""
-    return as_of if as_of is not None else cat.latest_order_time()
+    """``as_of`` itself, or the latest order time of the catalogue (the
+    current wall-clock time when no order has a time)."""
+    if as_of is not None:
+        return as_of
+    latest = cat.latest_order_time()
+    return latest if latest is not None else _now()
 
 
 def order_days(cat: Catalog) -> tuple[dt.date, dt.date]:
     """First order day and the midnight after the last order day."""
     row = cat.receipt.agg(F.min("timeOrder").alias("lo"), F.max("timeOrder").alias("hi")).first()
+    if row["lo"] is None:
+        today = _now().date()
+        return today, today
     return row["lo"].date(), row["hi"].date() + dt.timedelta(days=1)
 
 
@@ -37,6 +48,9 @@ def promotion_span(cat: Catalog) -> tuple[dt.datetime, dt.datetime]:
     """From the earliest promotion start to just after the latest promotion end."""
     row = cat.salespromotion.agg(F.min("timeStart").alias("lo"),
                                  F.max("timeEnd").alias("hi")).first()
+    if row["lo"] is None or row["hi"] is None:
+        now = _now()
+        return now, now
     return row["lo"], row["hi"] + dt.timedelta(microseconds=1)
 
 
