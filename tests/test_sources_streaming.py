@@ -37,6 +37,13 @@ def test_catalogue_load(setup, spark, scratch):
             report.where(F.col("table_name") == table).first()["rows_kept"]
     rejected = spark.read.parquet(os.path.join(scratch, "q", "product"))
     assert set(r["reject_reason"] for r in rejected.collect()) <= {"null_id", "duplicate_id"}
+    kept = load.kept_catalog(spark, "kept_")
+    assert kept.product.count() == report.where(F.col("table_name") == "product").first()["rows_kept"]
+    assert kept.product.groupBy("id").count().where("count > 1").count() == 0
+    from vitrine.operators import cards
+    from vitrine.sources.catalog import catalog_from_views
+    same = catalog_from_views(spark, "kept_")
+    assert cards.product_cards(same, AS_OF).count() == cards.product_cards(kept, AS_OF).count()
 
 
 def test_catalogue_load_rejects_wrong_types(spark, scratch):

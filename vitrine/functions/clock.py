@@ -33,8 +33,3 @@ def instant(value: dt.datetime | dt.date | str | Column) -> Column:
 def week_before(as_of) -> Column:
     """``as_of`` minus exactly seven days, time of day kept."""
     return instant(as_of) - week()
-
-
-def within(ts: Column, start: Column, end: Column) -> Column:
-    """``start <= ts <= end``; a NULL on any side is false, not NULL."""
-    return F.coalesce((ts >= start) & (ts <= end), F.lit(False))
