@@ -230,3 +230,12 @@ def test_compacted_totals_equal_full_replay(setup, spark, scratch):
     assert_matches_sql(final, con, "daily_units_stream", package="vitrine.streaming")
     plan = final._jdf.queryExecution().executedPlan().toString()
     assert "batch_id" in plan and "PartitionFilters" in plan
+
+
+def test_free_form_queries_over_views(setup, spark):
+    name, cat, con = setup
+    from vitrine.sources.catalog import query_catalog
+    sql = ("SELECT categoryId, count(*) AS n FROM product WHERE price IS NOT NULL "
+           "GROUP BY categoryId")
+    got = query_catalog(spark, data_dir(name), sql)
+    assert_same_rows(spark_rows(got), duck_rows(con, sql))

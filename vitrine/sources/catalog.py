@@ -85,3 +85,20 @@ def load_catalog(spark: SparkSession, root: str, timed_lines_dir: str | None = N
 def catalog_from_views(spark: SparkSession, prefix: str = "") -> Catalog:
     """Catalogue over tables or views already registered in the session."""
     return Catalog(**{name: spark.table(prefix + name) for name in TABLES})
+
+
+def register_catalog(cat: Catalog, prefix: str = "") -> None:
+    """Register every table of ``cat`` as a temporary view ``<prefix><table>``."""
+    for name in TABLES:
+        cat.table(name).createOrReplaceTempView(prefix + name)
+
+
+def query_catalog(spark: SparkSession, root: str, sql: str, prefix: str = "") -> DataFrame:
+    """Run a free-form Spark SQL query over the catalogue stored at ``root``.
+
+    The tables are registered as views under their own names (with
+    ``prefix``), so any query the shop's store would answer runs here, and
+    Catalyst prunes and pushes it down like any other plan.
+    """
+    register_catalog(load_catalog(spark, root), prefix)
+    return spark.sql(sql)
