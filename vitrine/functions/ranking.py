@@ -107,3 +107,17 @@ def number_rows(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
     joined = ranged.join(stats, cond, "inner")
     position = (F.col("_mid") - F.col("_first") + F.col("_offset") + F.lit(1)).cast("int")
     return joined.select(*[F.col(c) for c in df.columns], position.alias(name))
+
+
+def materialize_small(df: DataFrame) -> DataFrame:
+    """Compute a small, bounded frame once (a top-n, say) for several uses.
+
+    A reliable checkpoint in the session's checkpoint folder when there is
+    one, else a cached copy; either way the plan behind it runs once instead
+    of once per use.
+    """
+    if _checkpoint_dir(df) is not None:
+        return df.checkpoint(eager=True)
+    cached = df.cache()
+    cached.count()
+    return cached

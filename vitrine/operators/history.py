@@ -78,13 +78,18 @@ def weekly_best_history(cat: Catalog, first_day: dt.date, last_day: dt.date,
         F.sum("lines").alias("lines"), F.sum("units").alias("units"),
         F.sum(F.when(midnight, F.col("lines")).otherwise(0)).alias("mid_lines"),
         F.sum(F.when(midnight, F.col("units")).otherwise(0)).alias("mid_units"))
-    following = per_day.select(
-        F.explode(F.sequence(F.date_add("order_day", 1), F.date_add("order_day", 7)))
-        .alias("as_of_day"), "productId", "lines", "units")
-    same_midnight = per_day.where(F.col("mid_lines") > 0).select(
-        F.col("order_day").alias("as_of_day"), "productId",
-        F.col("mid_lines").alias("lines"), F.col("mid_units").alias("units"))
-    days = (following.unionByName(same_midnight)
+    following = F.transform(
+        F.sequence(F.lit(1), F.lit(7)),
+        lambda k: F.struct(F.date_add("order_day", k).alias("as_of_day"),
+                           F.col("lines").alias("lines"), F.col("units").alias("units")))
+    same_midnight = F.array(F.struct(F.col("order_day").alias("as_of_day"),
+                                     F.col("mid_lines").alias("lines"),
+                                     F.col("mid_units").alias("units")))
+    feeds = F.when(F.col("mid_lines") > 0, F.concat(following, same_midnight)) \
+        .otherwise(following)
+    days = (per_day.select("productId", F.explode(feeds).alias("_f"))
+            .select(F.col("_f.as_of_day").alias("as_of_day"), "productId",
+                    F.col("_f.lines").alias("lines"), F.col("_f.units").alias("units"))
             .where(F.col("as_of_day").between(F.lit(first_day), F.lit(last_day)))
             .groupBy("as_of_day", "productId")
             .agg(F.sum("lines").alias("lines"), F.sum("units").cast("bigint").alias("units"))

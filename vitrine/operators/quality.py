@@ -56,21 +56,22 @@ def stockout_report(cat: Catalog) -> DataFrame:
 
 
 def _relation_row(cat: Catalog, child: str, column: str, parent: str) -> DataFrame:
-    rows = cat.table(child)
-    counts = rows.agg(F.count(F.lit(1)).alias("child_rows"),
-                      F.count_if(F.col(column).isNull()).alias("null_refs"))
-    values = (rows.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_v"))
+    """One pass over the child column: (value, rows), flagged against the parent ids."""
+    values = (cat.table(child).groupBy(F.col(column).alias("_v"))
               .agg(F.count(F.lit(1)).alias("_n")))
-    if (child, column) == ("category", "parentsId"):
-        values = values.where(F.col("_v") != 0)
-    parents = cat.table(parent).where(F.col("id").isNotNull()).select(F.col("id").alias("_v"))
-    orphans = (values.join(parents, "_v", "left_anti")
-               .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("orphan_refs"),
-                    F.count(F.lit(1)).alias("orphan_values")))
-    return counts.crossJoin(orphans).select(
+    parents = (cat.table(parent).where(F.col("id").isNotNull())
+               .select(F.col("id").alias("_v")).distinct().withColumn("_known", F.lit(True)))
+    flagged = values.join(parents, "_v", "left")
+    root = (F.col("_v") == 0) if (child, column) == ("category", "parentsId") else F.lit(False)
+    orphan = F.col("_v").isNotNull() & F.col("_known").isNull() & ~root
+    return flagged.agg(
         F.lit(f"{child}.{column}").alias("relation"),
-        *[F.col(c).cast("bigint").alias(c)
-          for c in ("child_rows", "null_refs", "orphan_refs", "orphan_values")])
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("child_rows"),
+        F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_n"))), F.lit(0)).cast("bigint")
+        .alias("null_refs"),
+        F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("bigint")
+        .alias("orphan_refs"),
+        F.count_if(orphan).cast("bigint").alias("orphan_values"))
 
 
 def referential_integrity_report(cat: Catalog) -> DataFrame:
@@ -80,17 +81,19 @@ def referential_integrity_report(cat: Catalog) -> DataFrame:
 
 
 def _duplicate_row(cat: Catalog, name: str) -> DataFrame:
+    """One pass: whole rows counted, then rolled up to the table's key."""
     rows = cat.table(name)
-    whole = (rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
-             .agg(F.sum("_n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")))
-    keys = (rows.groupBy(*TABLE_KEYS[name]).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > 1)
-            .agg(F.count(F.lit(1)).alias("repeated_keys"),
-                 F.coalesce(F.sum("_n"), F.lit(0)).alias("rows_on_repeated_keys")))
-    return whole.crossJoin(keys).select(
+    whole = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
+    keys = (whole.groupBy(*TABLE_KEYS[name])
+            .agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct")))
+    repeated = F.col("_rows") > 1
+    return keys.agg(
         F.lit(name).alias("table_name"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-          for c in ("row_count", "distinct_rows", "repeated_keys", "rows_on_repeated_keys")])
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("row_count"),
+        F.coalesce(F.sum("_distinct"), F.lit(0)).cast("bigint").alias("distinct_rows"),
+        F.count_if(repeated).cast("bigint").alias("repeated_keys"),
+        F.coalesce(F.sum(F.when(repeated, F.col("_rows"))), F.lit(0)).cast("bigint")
+        .alias("rows_on_repeated_keys"))
 
 
 def duplicate_rows_report(cat: Catalog) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.clock import instant, week_before
-from vitrine.functions.ranking import newest_first, number_small_groups, top_n, top_n_per_group
+from vitrine.functions.ranking import (materialize_small, newest_first, number_small_groups,
+                                       top_n, top_n_per_group)
 from vitrine.functions.scope import scope_ids, with_scopes
 from vitrine.operators.cards import card_products, cards
 from vitrine.sources.catalog import Catalog
@@ -80,7 +81,10 @@ def weekly_best(cat: Catalog, as_of, n: int = 8, scope_id: int | None = None) ->
     then multiplied by the number of category rows, as the shop's bracketing
     of the category condition does) and in the scope of its category's parent.
     """
-    winners = _bounded(top_sellers(cat, as_of, n).select("productId", "units"), n)
+    # The winners feed several joins; computing them once keeps the order
+    # lines to a single scan.
+    winners = _bounded(materialize_small(top_sellers(cat, as_of, n).select("productId", "units")),
+                       n)
     winner_ids = winners.select(F.col("productId").alias("id"))
     products = card_products(cat).join(winner_ids, "id", "left_semi")
     priced = cards(cat, as_of, products=products,
@@ -116,9 +120,8 @@ def weekly_best(cat: Catalog, as_of, n: int = 8, scope_id: int | None = None) ->
 def weekly_best_corrected(cat: Catalog, as_of, n: int = 8) -> DataFrame:
     """Top ``n`` listable products per scope by units within the closed week."""
     units = week_units(cat, as_of, corrected=True).withColumnRenamed("productId", "id")
-    sold = card_products(cat).join(units.select("id"), "id", "left_semi")
-    priced = cards(cat, as_of, corrected=True, products=sold).join(units, "id", "inner")
-    placed = cat.product.select("id", "categoryId")
-    scoped = with_scopes(priced.join(placed, "id", "inner"), cat.category)
+    sold = card_products(cat, "categoryId").join(units, "id", "inner")
+    priced = cards(cat, as_of, corrected=True, products=sold, keep=["categoryId", "units"])
+    scoped = with_scopes(priced, cat.category)
     ranked = top_n_per_group(scoped, ["scope_id"], [F.desc("units"), F.desc("id")], n)
     return ranked.select("scope_id", "position", *CARD_COLUMNS, "units")
