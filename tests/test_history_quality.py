@@ -126,3 +126,20 @@ def test_sale_price_timeline_against_point_lookups(setup):
         for t in probes:
             inside = [s for s in spans if s["valid_from"] <= t < s["valid_to"]]
             assert len(inside) == 1 and inside[0]["discount"] == best[t].get(pid)
+
+
+@pytest.mark.parametrize("first,last", [("2026-01-01", "2026-12-31"), ("2026-05-10", "2026-05-12")])
+def test_promotion_overlap_calendar(setup, first, last):
+    cat, con = setup
+    df = quality.promotion_overlap_calendar(cat, dt.date.fromisoformat(first),
+                                            dt.date.fromisoformat(last))
+    assert_matches_sql(df, con, "promotion_overlap_calendar", first_day=f"DATE '{first}'",
+                       last_day=f"DATE '{last}'")
+
+
+def test_overlap_calendar_agrees_with_conflicts_at_midnight(setup):
+    cat, _ = setup
+    day = dt.date(2026, 6, 1)
+    row = quality.promotion_overlap_calendar(cat, day, day).first()
+    conflicts = quality.promotion_conflicts(cat, dt.datetime(2026, 6, 1)).collect()
+    assert row["split_products"] == sum(1 for r in conflicts if r["active_discounts"] >= 2)

@@ -34,6 +34,8 @@ OPERATORS = {
     "promotion_units": history.promotion_units,
     "referential_integrity_report": quality.referential_integrity_report,
     "duplicate_rows_report": quality.duplicate_rows_report,
+    "promotion_overlap_calendar": lambda c: quality.promotion_overlap_calendar(
+        c, dt.date(2026, 1, 1), dt.date(2026, 3, 1)),
     "sale_price_timeline": lambda c: timeline.sale_price_timeline(
         c, "2026-01-01 00:00:00", "2026-12-31 00:00:00"),
 }

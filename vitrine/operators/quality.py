@@ -123,3 +123,45 @@ def promotion_conflicts(cat: Catalog, as_of) -> DataFrame:
                     .alias("inactive_links"),
                     F.col("active_discounts").cast("bigint"),
                     (F.col("active_discounts") + F.col("_null")).cast("bigint").alias("cards")))
+
+
+def promotion_overlap_calendar(cat: Catalog, first_day, last_day) -> DataFrame:
+    """Per midnight D from ``first_day`` to ``last_day``: how promotions overlap.
+
+    A promotion runs at D when timeStart <= D <= timeEnd (visibility
+    ignored). ``running`` counts those promotions; ``linked_products`` the
+    distinct products linked to one of them; ``multi_link_products`` products
+    with two or more link rows to running promotions (repeats count, so they
+    multiply listing stock); ``split_products`` products whose running links
+    carry two or more distinct discounts (so they list as several cards).
+    Each promotion's running midnights are exploded directly, so no range
+    join is needed; the result has one row per day of the range.
+    """
+    spark = cat.spark
+    days = spark.range(1).select(
+        F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day"))
+    start_day = F.to_date("timeStart")
+    first = F.when(F.col("timeStart") == start_day.cast("timestamp_ntz"), start_day) \
+        .otherwise(F.date_add(start_day, 1))
+    running = (cat.salespromotion
+               .where(F.col("timeStart").isNotNull() & F.col("timeEnd").isNotNull())
+               .select(F.col("id").alias("salesId"), "discount", first.alias("_from"),
+                       F.to_date("timeEnd").alias("_to"))
+               .where(F.col("_from") <= F.col("_to"))
+               .select("salesId", "discount",
+                       F.explode(F.sequence("_from", "_to")).alias("day"))
+               .where(F.col("day").between(F.lit(first_day), F.lit(last_day))))
+    per_day = running.groupBy("day").agg(F.count(F.lit(1)).alias("running"))
+    links = (cat.productsales.where(F.col("productId").isNotNull() & F.col("salesId").isNotNull())
+             .join(dimension(running), "salesId", "inner")
+             .groupBy("day", "productId")
+             .agg(F.count(F.lit(1)).alias("_links"),
+                  F.countDistinct("discount").alias("_discounts")))
+    products = links.groupBy("day").agg(
+        F.count(F.lit(1)).alias("linked_products"),
+        F.count_if(F.col("_links") >= 2).alias("multi_link_products"),
+        F.count_if(F.col("_discounts") >= 2).alias("split_products"))
+    return (days.join(per_day, "day", "left").join(products, "day", "left")
+            .select("day", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                             for c in ("running", "linked_products", "multi_link_products",
+                                       "split_products")]))

@@ -314,3 +314,14 @@ def category_pages(spark: SparkSession, path: str, as_of=None, start: int = 0,
 
 def product_size_matrix(spark: SparkSession, path: str) -> DataFrame:
     return facets.product_size_matrix(load_catalog(spark, path))
+
+
+def promotion_overlap_calendar(spark: SparkSession, path: str, first_day: dt.date | None = None,
+                               last_day: dt.date | None = None) -> DataFrame:
+    """Every day from the first promotion start to the last promotion end by default."""
+    cat = load_catalog(spark, path)
+    if first_day is None or last_day is None:
+        lo, hi = promotion_span(cat)
+        first_day = first_day or lo.date()
+        last_day = last_day or (hi - dt.timedelta(microseconds=1)).date()
+    return quality.promotion_overlap_calendar(cat, first_day, last_day)
