@@ -58,3 +58,21 @@ def test_single_scope_equals_all_scopes_filtered(setup):
     for scope in [r["scope_id"] for r in every.select("scope_id").distinct().collect()][:4]:
         one = sales.weekly_best(cat, "2026-07-01 00:00:00", 20, scope_id=scope)
         assert sorted(one.collect()) == sorted(every.where(F.col("scope_id") == scope).collect())
+
+
+def test_written_product_stock_gives_same_listings(setup, spark, scratch):
+    import os
+    from tests.compare import assert_same_rows, spark_rows
+    from vitrine.operators import listings
+    cat, _ = setup
+    path = os.path.join(scratch, "stock")
+    shared = cat.replace(product_stock=cards.write_product_stock(cat, path))
+    as_of = "2026-07-01 00:00:00"
+    assert_same_rows(spark_rows(cards.product_cards(shared, as_of)),
+                     spark_rows(cards.product_cards(cat, as_of)))
+    assert_same_rows(spark_rows(listings.new_products(shared, as_of)),
+                     spark_rows(listings.new_products(cat, as_of)))
+    assert_same_rows(spark_rows(listings.filter_products(shared, as_of, 1, [2], [38])),
+                     spark_rows(listings.filter_products(cat, as_of, 1, [2], [38])))
+    plan = cards.product_cards(shared, as_of)._jdf.queryExecution().executedPlan().toString()
+    assert "size_stock.parquet" not in plan

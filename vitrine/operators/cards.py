@@ -62,6 +62,9 @@ def product_stock(cat: Catalog, *, colors: Sequence[int] | None = None,
     small frame of product ``id`` values (a top-n, say): variants and stock
     rows are narrowed to those products before any aggregation.
     """
+    unfiltered = not colors and not sizes and size is None
+    if unfiltered and only is None and cat.product_stock is not None:
+        return cat.product_stock.select("id", "color", "qty")
     variants = (cat.variation.where(F.col("productId").isNotNull())
                 .select(F.col("id").alias("variantId"), "productId", "colorId"))
     size_rows = cat.size_stock
@@ -158,3 +161,15 @@ def product_cards(cat: Catalog, as_of) -> DataFrame:
 def product_cards_corrected(cat: Catalog, as_of) -> DataFrame:
     """One card per listable product at its best running discount."""
     return cards(cat, as_of, corrected=True).select(*CARD_COLUMNS)
+
+
+def write_product_stock(cat: Catalog, path: str) -> DataFrame:
+    """Write per-product stock (``id, color, qty``) once, for listings to share.
+
+    Load the catalogue with ``stock_dir=path`` afterwards; the table must be
+    rewritten whenever the stock rows or variants change.
+    """
+    stock = product_stock(cat).select("id", F.col("color").cast("bigint"),
+                                      F.col("qty").cast("bigint"))
+    stock.write.mode("overwrite").parquet(path)
+    return cat.spark.read.parquet(path)

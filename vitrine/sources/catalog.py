@@ -37,6 +37,11 @@ class Catalog:
     # bounded in time read only the days they need and skip the line-receipt
     # join.
     timed_lines: DataFrame | None = None
+    # Optional: per-product stock (id, qty, color) written by
+    # ``vitrine.operators.cards.write_product_stock`` from the same tables;
+    # listings without colour or size filters read it instead of summing the
+    # stock rows again.
+    product_stock: DataFrame | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -68,18 +73,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def load_catalog(spark: SparkSession, root: str, timed_lines_dir: str | None = None) -> Catalog:
+def load_catalog(spark: SparkSession, root: str, timed_lines_dir: str | None = None,
+                 stock_dir: str | None = None) -> Catalog:
     """Catalogue whose tables are ``<root>/<table>.parquet``.
 
     Nothing is read until an operator runs; each operator then scans only the
     columns and row groups it needs. ``timed_lines_dir`` names a folder written
-    by ``write_order_lines_by_day`` for the same tables.
+    by ``write_order_lines_by_day`` and ``stock_dir`` one written by
+    ``write_product_stock``, both for the same tables.
     """
-    timed = None
+    timed = stock = None
     if timed_lines_dir is not None:
         from vitrine.sources.order_lines import read_order_lines_by_day
         timed = read_order_lines_by_day(spark, timed_lines_dir)
-    return Catalog(**{name: read_table(spark, root, name) for name in TABLES}, timed_lines=timed)
+    if stock_dir is not None:
+        stock = spark.read.schema("id bigint, color bigint, qty bigint").parquet(stock_dir)
+    return Catalog(**{name: read_table(spark, root, name) for name in TABLES}, timed_lines=timed,
+                   product_stock=stock)
 
 
 def catalog_from_views(spark: SparkSession, prefix: str = "") -> Catalog:
