@@ -13,15 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.ranking import materialize_small
 from vitrine.sources.catalog import Catalog
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    if df.sparkSession.sparkContext.getCheckpointDir() is not None:
-        return df.checkpoint(eager=True)
-    return df.cache()
-
-
 def category_breadcrumbs(cat: Catalog) -> DataFrame:
     """Ancestor path of every category, topmost first, and how the walk ended.
 
@@ -30,7 +25,7 @@ def category_breadcrumbs(cat: Catalog) -> DataFrame:
     """
     nodes = cat.category.where(F.col("id").isNotNull()).select(
         F.col("id").alias("_node"), F.col("parentsId").alias("_up"), F.col("name").alias("_nm"))
-    state = _cut(cat.category.where(F.col("id").isNotNull()).select(
+    state = materialize_small(cat.category.where(F.col("id").isNotNull()).select(
         "id", F.array("id").alias("path"), F.array("name").alias("path_names"),
         F.col("parentsId").alias("_cur")))
     done = []
@@ -40,13 +35,13 @@ def category_breadcrumbs(cat: Catalog) -> DataFrame:
                 .when(F.col("_cur") == 0, F.lit("root"))
                 .when(F.col("_node").isNull(), F.lit("missing_parent"))
                 .when(F.array_contains("path", F.col("_cur")), F.lit("cycle")))
-        step = _cut(step.withColumn("ends", ends))
+        step = materialize_small(step.withColumn("ends", ends))
         done.append(step.where(F.col("ends").isNotNull())
                     .select("id", "path", "path_names", "ends"))
         walking = step.where(F.col("ends").isNull())
         if walking.isEmpty():
             break
-        state = _cut(walking.select(
+        state = materialize_small(walking.select(
             "id", F.concat(F.array("_cur"), F.col("path")).alias("path"),
             F.concat(F.array("_nm"), F.col("path_names")).alias("path_names"),
             F.col("_up").alias("_cur")))
