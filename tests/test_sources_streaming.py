@@ -239,3 +239,21 @@ def test_free_form_queries_over_views(setup, spark):
            "GROUP BY categoryId")
     got = query_catalog(spark, data_dir(name), sql)
     assert_same_rows(spark_rows(got), duck_rows(con, sql))
+
+
+def test_daily_units_stream_on_rocksdb_state(setup, spark, scratch):
+    _, cat, con = setup
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        files = _arriving_files(spark, cat, scratch)
+        src, sink, ck = (os.path.join(scratch, x) for x in ("src", "sink", "ck"))
+        _deliver(files, src)
+        final = streams.daily_units_stream(spark, src, cat.receipt, sink, ck)
+        assert_matches_sql(final, con, "daily_units_stream", package="vitrine.streaming")
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
