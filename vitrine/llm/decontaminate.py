@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.tables import row_key, stored
+from vitrine.llm.tables import row_key, small, stored
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -43,7 +43,7 @@ def passages(docs: DataFrame, benchmark: DataFrame, width: int = 13) -> DataFram
     postings = tokens.join(probes.select("word").distinct(), "word")
     places = stored(postings.join(probes, "word").select("key", "item", (F.col("at") - F.col("offset")).alias("start"))
                     .distinct())
-    near = docs.join(places.select("key").distinct(), "key", "left_semi").select(
+    near = docs.join(small(places.select("key").distinct()), "key", "left_semi").select(
         "key", F.posexplode(words_of(F.col("text"))).alias("at", "word")).distinct()
     moved = places.join(items, "item").select("key", "item", "start", "n", "word", (F.col("start") + F.col("at")).alias("at"))
     matched = moved.join(near, ["key", "at", "word"])
@@ -78,5 +78,5 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13, percen
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **limits) -> DataFrame:
     """``docs`` without contaminated documents."""
-    bad = contamination(docs, benchmark, **limits).where("contaminated").select("key")
-    return docs.join(bad, row_key("doc_id", "text") == F.col("key"), "left_anti")
+    bad = stored(contamination(docs, benchmark, **limits).where("contaminated").select("key"))
+    return docs.join(small(bad), row_key("doc_id", "text") == F.col("key"), "left_anti")

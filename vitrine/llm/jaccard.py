@@ -24,11 +24,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import components
-from vitrine.llm.tables import row_key, stored
+from vitrine.llm.tables import row_key, small, stored
 from vitrine.llm.words import gather, slices, split_words
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                  0xA0761D6478BD642F], np.uint64)
+#: Counters per range of hashes, less one. Unequal shingles that share a counter only
+#: keep a document in for the exact steps.
+_SLOTS = np.uint32((1 << 27) - 1)
 _DOC = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("size", "<i8"), ("same", "S16"), ("shared", "<i8")])
 
 
@@ -96,16 +99,17 @@ def _shared_counts(docs: DataFrame, width: int, range_size: int) -> DataFrame:
 
     def count(rows: pa.Table) -> pa.Table:
         """Per block, how many of each text's own hashes occur in other blocks."""
-        ones = [np.frombuffer(x, "<u4") for x in rows["one"].to_pylist()]
-        all_ones = np.concatenate(ones)
-        found, times = np.unique(all_ones, return_counts=True)
-        shared = np.union1d(found[times > 1], np.frombuffer(b"".join(rows["many"].to_pylist()), "<u4"))
+        ones = [np.frombuffer(x, "<u4") & _SLOTS for x in rows["one"].to_pylist()]
+        times = np.zeros(_SLOTS + 1, np.uint8)
+        for own in ones:
+            times[own] = np.minimum(times[own] + 1, 2)
+        for many in rows["many"].to_pylist():
+            times[np.frombuffer(many, "<u4") & _SLOTS] = 2
         out = []
         for own, counts in zip(ones, rows["counts"].to_pylist()):
-            counts = np.frombuffer(counts, "<u4")
-            hit = np.isin(own, shared)
-            doc = np.repeat(np.arange(len(counts)), counts)
-            out.append(np.bincount(doc[hit], minlength=len(counts)).astype("<u4").tobytes())
+            hits = np.concatenate(([0], np.cumsum(times[own] > 1)))
+            ends = np.concatenate(([0], np.cumsum(np.frombuffer(counts, "<u4"))))
+            out.append(np.diff(hits[ends]).astype("<u4").tobytes())
         return pa.table({"block": rows["block"], "shared": pa.array(out, pa.binary()), "about": rows["about"]})
 
     def add(rows: pa.Table) -> pa.Table:
@@ -123,8 +127,7 @@ def _shared_counts(docs: DataFrame, width: int, range_size: int) -> DataFrame:
 
 
 def _low(hashes: np.ndarray) -> bytes:
-    """The low half of each hash: within a range, few unequal shingles agree in it, and
-    those that do only keep a document in for the exact steps."""
+    """The low half of each hash, which tells the counters of a range apart."""
     return hashes.astype("<u4").tobytes()
 
 
@@ -190,7 +193,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5, range_
                 [batch.column("key"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), hashes.view(np.int64))],
                 names=["key", "hashes"])
 
-    found = stored(docs.join(likely, "key", "left_semi").select("key", "text")
+    found = stored(docs.join(small(likely), "key", "left_semi").select("key", "text")
                    .mapInArrow(sets, "key long, hashes array<long>").dropDuplicates(["key"]))
     each = found.select("key", F.explode("hashes").alias("hash"))
     times = each.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1")
@@ -258,5 +261,5 @@ def _name_components(counted: DataFrame, classes: DataFrame, groups: DataFrame)
 
 def keep_one_of_each(docs: DataFrame, **limits) -> DataFrame:
     """``docs`` with only the first document of each component; repeated rows stay together."""
-    later = similar_documents(docs, **limits).where("key != first_key").select("key")
-    return docs.join(later, row_key("doc_id", "text") == F.col("key"), "left_anti")
+    later = stored(similar_documents(docs, **limits).where("key != first_key").select("key"))
+    return docs.join(small(later), row_key("doc_id", "text") == F.col("key"), "left_anti")

@@ -39,3 +39,11 @@ def stored(df: DataFrame) -> DataFrame:
 def row_key(*columns: str):
     """One 64-bit key for the named columns; rows equal in all of them share it."""
     return F.xxhash64(*[F.struct(F.col(c)) for c in columns])
+
+
+def small(df: DataFrame, rows: int = 500_000) -> DataFrame:
+    """``df`` marked for broadcast if it is found to have at most ``rows`` rows.
+
+    It should be cheap to count. With more rows, Spark joins it by a shuffle.
+    """
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
