@@ -108,7 +108,7 @@ def _shared_counts(docs: DataFrame, width: int, range_size: int) -> DataFrame:
         out = []
         for own, counts in zip(ones, rows["counts"].to_pylist()):
             hits = np.concatenate(([0], np.cumsum(times[own] > 1)))
-            ends = np.concatenate(([0], np.cumsum(np.frombuffer(counts, "<u4"))))
+            ends = np.concatenate(([0], np.cumsum(np.frombuffer(counts, "<u4"), dtype=np.int64)))
             out.append(np.diff(hits[ends]).astype("<u4").tobytes())
         return pa.table({"block": rows["block"], "shared": pa.array(out, pa.binary()), "about": rows["about"]})
 

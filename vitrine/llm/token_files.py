@@ -131,5 +131,5 @@ def read_token_files(files: DataFrame) -> DataFrame:
                             names=["doc_id", "start", "n_tokens", "ids"])
                         start += len(ids)
 
-    spread = files.select("path", "start").repartition(F.col("path"))
+    spread = files.select("path", "start").repartition(max(1, files.count()), "path")
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
