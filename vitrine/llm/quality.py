@@ -86,16 +86,18 @@ def document_measures(docs: DataFrame) -> DataFrame:
         [*kinds, *(f"{c} long" for c in counts), "lines array<struct<line int, hash long, words int>>"]))
 
 
-def common_lines(measured: DataFrame, max_documents: int, max_share: float) -> DataFrame:
+def common_lines(measured: DataFrame, max_documents: int, max_share: float, max_line_words: int) -> DataFrame:
     """``host`` and ``hash`` of the lines above both limits.
 
     Documents that agree in another line too count once, so that copies of a
-    document do not make its content look like furniture.
+    document do not make its content look like furniture. Nor are lines of more
+    than ``max_line_words`` words furniture.
     """
-    lines, hashes = F.col("lines"), F.col("lines.hash")
+    hashes = F.col("lines.hash")
     least = F.array_min(hashes)
     other = F.array_min(F.filter(hashes, lambda h: h != least))
-    each = measured.select("host", F.explode(F.array_distinct(hashes)).alias("hash"), least.alias("least"),
+    short = F.filter("lines", lambda x: x["words"] <= max_line_words)["hash"]
+    each = measured.select("host", F.explode(F.array_distinct(short)).alias("hash"), least.alias("least"),
                            other.alias("other"))
     witness = F.when(F.col("hash") == F.col("least"), F.col("other")).otherwise(F.col("least"))
     seen = (each.select("host", "hash", F.coalesce(witness, F.col("hash")).alias("witness")).distinct()
@@ -106,7 +108,7 @@ def common_lines(measured: DataFrame, max_documents: int, max_share: float) -> D
 
 
 def judge_documents(docs: DataFrame, host: str = "source", max_documents: int = 5, max_share: float = 0.005,
-                    min_left: float = 0.2, min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:
+                    max_line_words: int = 40, min_left: float = 0.2, min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:
     """Measures and verdict of every document, with the numbers of its ``common`` lines.
 
     ``docs`` has ``doc_id``, ``text`` and the ``host`` column. A document fails the base
@@ -118,7 +120,7 @@ def judge_documents(docs: DataFrame, host: str = "source", max_documents: int =
     """
     own = docs.select(row_key("doc_id", "text").alias("key"), "doc_id", F.col(host).alias("host"), "text")
     measured = stored(document_measures(own))
-    common = common_lines(measured, max_documents, max_share).toDF("h", "x")
+    common = common_lines(measured, max_documents, max_share, max_line_words).toDF("h", "x")
     lines = measured.select("key", "host", F.explode("lines").alias("l")).select("key", "host", "l.*").distinct()
     found = (lines.join(common, F.col("host").eqNullSafe(F.col("h")) & (F.col("hash") == F.col("x")))
              .groupBy("key").agg(F.sum("words").alias("gone"), F.sort_array(F.collect_set("line")).alias("common")))
