@@ -44,9 +44,10 @@ def passages(docs: DataFrame, benchmark: DataFrame, width: int = 13) -> DataFram
     places = stored(postings.join(probes, "word").select("key", "item", (F.col("at") - F.col("offset")).alias("start"))
                     .distinct())
     near = docs.join(small(places.select("key").distinct()), "key", "left_semi").select(
-        "key", F.posexplode(words_of(F.col("text"))).alias("at", "word")).distinct()
+        "key", F.posexplode(words_of(F.col("text"))).alias("at", "word")).join(
+            items.select("word").distinct(), "word", "left_semi")
     moved = places.join(items, "item").select("key", "item", "start", "n", "word", (F.col("start") + F.col("at")).alias("at"))
-    matched = moved.join(near, ["key", "at", "word"])
+    matched = moved.join(near, ["key", "at", "word"]).distinct()  # repeated rows match alike
     place = Window.partitionBy("key", "item", "start")
     runs = matched.withColumn("run", F.col("at") - F.row_number().over(place.orderBy("at")))
     length = F.count("*").over(Window.partitionBy("key", "item", "start", "run"))

@@ -89,17 +89,17 @@ def document_measures(docs: DataFrame) -> DataFrame:
 def common_lines(measured: DataFrame, max_documents: int, max_share: float, max_line_words: int) -> DataFrame:
     """``host`` and ``hash`` of the lines above both limits.
 
-    Documents that agree in another line too count once, so that copies of a
-    document do not make its content look like furniture. Nor are lines of more
+    Documents that agree in their longest other line too count once, so that copies
+    of a document do not make its content look like furniture. Nor are lines of more
     than ``max_line_words`` words furniture.
     """
-    hashes = F.col("lines.hash")
-    least = F.array_min(hashes)
-    other = F.array_min(F.filter(hashes, lambda h: h != least))
+    longest = lambda lines: F.array_max(F.transform(lines, lambda x: F.struct(x["words"], x["hash"])))["hash"]
+    first = longest(F.col("lines"))
+    other = longest(F.filter("lines", lambda x: x["hash"] != first))
     short = F.filter("lines", lambda x: x["words"] <= max_line_words)["hash"]
-    each = measured.select("host", F.explode(F.array_distinct(short)).alias("hash"), least.alias("least"),
+    each = measured.select("host", F.explode(F.array_distinct(short)).alias("hash"), first.alias("first"),
                            other.alias("other"))
-    witness = F.when(F.col("hash") == F.col("least"), F.col("other")).otherwise(F.col("least"))
+    witness = F.when(F.col("hash") == F.col("first"), F.col("other")).otherwise(F.col("first"))
     seen = (each.select("host", "hash", F.coalesce(witness, F.col("hash")).alias("witness")).distinct()
             .groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") > max_documents))
     sizes = measured.groupBy("host").agg(F.count("*").alias("of")).withColumnRenamed("host", "h")
