@@ -30,6 +30,8 @@ def setup(request, spark, duck_small, duck_odd):
 
 
 FILTERS = [
+    dict(cateId=9999, colors=[], sizes=[], sort="asc", price_min=None, price_max=None, start=0,
+         limit=50),  # known only as a parent
     dict(cateId=1, colors=[], sizes=[], sort="asc", price_min=None, price_max=None, start=0,
          limit=8),
     dict(cateId=2, colors=[3, 4, 5, 6, 7, 8, 9, 10], sizes=[38, 39, 40, 3, 4], sort="desc",

@@ -173,6 +173,8 @@ def test_filter_requests_batch_equals_single_requests(setup, spark):
         (5, 1, [], [], "asc", None, None, -1, 8),
         (6, 4, [], [35, 36, 37], "desc", None, None, 0, 0),
         (7, 99999, [], [], "asc", None, None, 0, 8),
+        (8, 9999, [], [], "asc", None, None, 0, 8),  # known only as a parent
+        (9, 4, [], [], "asc", None, None, 8, 2147483647),
     ]
     schema = ("request_id bigint, cateId bigint, colors array<bigint>, sizes array<int>, "
               "sort string, price_min decimal(12,2), price_max decimal(12,2), start int, "
@@ -182,7 +184,7 @@ def test_filter_requests_batch_equals_single_requests(setup, spark):
     requests = spark.createDataFrame(as_decimal, schema)
     got = {r["request_id"]: r for r in
            listings.filter_requests_batch(cat, AS_OF, requests).collect()}
-    assert set(got) == {1, 2, 3, 4, 6, 7}
+    assert set(got) == {1, 2, 3, 4, 6, 7, 8, 9}
     for (rid, cate, colors, sizes, sort, lo, hi, start, limit) in rows:
         if start < 0:
             continue
@@ -195,8 +197,7 @@ def test_filter_requests_batch_equals_single_requests(setup, spark):
 def test_reference_sql_renders(setup):
     _, _, con = setup
     rows = duck_rows(con, render("weekly_best_stream", package="vitrine.streaming", n=3))
-    assert all(r["position"] <= 3 for r in rows)
-    assert dt.date  # module used for typed parameters in other tests
+    assert rows and all(r["position"] <= 3 for r in rows)
 
 
 def test_day_partitioned_lines_give_same_rollups(setup, spark, scratch):

@@ -20,18 +20,22 @@ def scope_ids(category: DataFrame) -> DataFrame:
     return ids.unionByName(root).distinct()
 
 
-def scope_members(category: DataFrame) -> DataFrame:
-    """``(scope_id, categoryId)``: category ``categoryId`` lists in ``scope_id``.
+def node_members(category: DataFrame) -> DataFrame:
+    """``(scope_id, categoryId)``: category ``categoryId`` lists under node ``scope_id``.
 
-    A category lists in its own scope and in its parent's; only scopes that
-    can be requested (0 or an existing id) are kept.
+    A category lists under itself and under its parent, also where the parent
+    is no category itself.
     """
     cat = category.where(F.col("id").isNotNull())
     own = cat.select(F.col("id").alias("scope_id"), F.col("id").alias("categoryId"))
     parent = (cat.where(F.col("parentsId").isNotNull())
               .select(F.col("parentsId").alias("scope_id"), F.col("id").alias("categoryId")))
-    return (own.unionByName(parent).distinct()
-            .join(scope_ids(category), "scope_id", "left_semi"))
+    return own.unionByName(parent).distinct()
+
+
+def scope_members(category: DataFrame) -> DataFrame:
+    """:func:`node_members` of the scopes that all-scopes listings show: 0 and existing ids."""
+    return node_members(category).join(scope_ids(category), "scope_id", "left_semi")
 
 
 def in_scope(products: DataFrame, category: DataFrame, scope_id: int | None,
@@ -39,7 +43,7 @@ def in_scope(products: DataFrame, category: DataFrame, scope_id: int | None,
     """Rows of ``products`` placed in scope ``scope_id`` (all rows when None)."""
     if scope_id is None:
         return products
-    members = (scope_members(category).where(F.col("scope_id") == F.lit(scope_id))
+    members = (node_members(category).where(F.col("scope_id") == F.lit(scope_id))
                .select(F.col("categoryId").alias("_scope_cat")))
     return products.join(F.broadcast(members),
                          products[category_col] == members["_scope_cat"], "left_semi")

@@ -112,6 +112,10 @@ def category_weekly_units(cat: Catalog) -> DataFrame:
                  F.count(F.lit(1)).cast("bigint").alias("products")))
 
 
+#: Parts that the order lines of one product are split into.
+LINE_SALTS = 16
+
+
 def promotion_units(cat: Catalog) -> DataFrame:
     """Per promotion: linked products, and lines, orders and units of those
     products ordered while the promotion ran (both ends inclusive)."""
@@ -126,7 +130,10 @@ def promotion_units(cat: Catalog) -> DataFrame:
     offers = links.join(windows, "salesId", "inner")
     facts = order_facts(cat).join(offers.select("productId").distinct(), "productId",
                                   "left_semi")
-    hits = (facts.join(offers, "productId", "inner")
+    # a product on a tenth of all lines meets its few offers in many tasks
+    salted = offers.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(LINE_SALTS - 1))))
+    facts = facts.withColumn("_salt", F.pmod(F.xxhash64("receiptId"), F.lit(LINE_SALTS)))
+    hits = (facts.join(salted, ["productId", "_salt"], "inner")
             .where(F.col("timeOrder").between(F.col("timeStart"), F.col("timeEnd"))))
     sold = hits.groupBy(F.col("salesId").alias("sales_id")).agg(
         F.sum("lines").alias("lines"), F.countDistinct("receiptId").alias("orders"),

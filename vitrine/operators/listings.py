@@ -22,7 +22,7 @@ from vitrine.functions.dims import dimension
 from vitrine.functions.pricing import running_promotions, sale_price
 from vitrine.functions.ranking import (newest_first, number_rows, price_order, top_n,
                                        top_n_per_group)
-from vitrine.functions.scope import in_scope, scope_ids, scope_members, with_scopes
+from vitrine.functions.scope import in_scope, node_members, scope_ids, with_scopes
 from vitrine.functions.text import contains_pattern, name_grams
 from vitrine.operators.cards import card_products, cards, link_offers, price_cards, product_stock
 from vitrine.sources.catalog import Catalog
@@ -313,6 +313,10 @@ def _variant_profiles(cat: Catalog) -> DataFrame:
             .join(stock, "variantId", "left"))
 
 
+#: Positions are 32-bit numbers.
+MAX_POSITION = 2**31 - 1
+
+
 def filter_requests_batch(cat: Catalog, as_of, requests: DataFrame) -> DataFrame:
     """Answer a table of filter-page requests in one job, as :func:`filter_products`
     would answer each.
@@ -326,8 +330,10 @@ def filter_requests_batch(cat: Catalog, as_of, requests: DataFrame) -> DataFrame
     """
     req = requests.where((F.col("start") >= 0) & (F.col("limit") >= 0)).select(
         "request_id", "cateId", "colors", "sizes", "sort", "price_min", "price_max",
-        F.col("start").cast("int").alias("start"), F.col("limit").cast("int").alias("limit"))
+        F.least(F.col("start"), F.lit(MAX_POSITION)).cast("bigint").alias("start"),
+        F.least(F.col("limit"), F.lit(MAX_POSITION)).cast("bigint").alias("limit"))
     page_end = req.agg(F.max(F.col("start") + F.col("limit")).alias("m")).first()["m"] or 0
+    page_end = min(page_end, MAX_POSITION)
 
     # A few categories hold most products: salt the product side by id and
     # replicate each (request, category) row over the salts, so one hot
@@ -376,7 +382,7 @@ def filter_requests_batch(cat: Catalog, as_of, requests: DataFrame) -> DataFrame
 
 def scope_members_for(cat: Catalog, requests: DataFrame) -> DataFrame:
     """``(request_id, categoryId, price bounds)`` for the categories each request lists."""
-    members = scope_members(cat.category)
+    members = node_members(cat.category)
     return (requests.select("request_id", "cateId", "price_min", "price_max")
             .join(members, requests["cateId"] == members["scope_id"], "inner")
             .select("request_id", "categoryId", "price_min", "price_max"))

@@ -19,6 +19,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vitrine.functions.ranking import top_n_per_group
 from vitrine.sources.schemas import SCHEMAS
@@ -94,12 +95,17 @@ def _latest_base(spark: SparkSession, sink_dir: str) -> int | None:
     return max(ups) if ups else None
 
 
-def latest_totals(spark: SparkSession, sink_dir: str, keys: list[str]) -> DataFrame:
+def latest_totals(spark: SparkSession, sink_dir: str, keys: list[str],
+                  schema: StructType | None = None) -> DataFrame:
     """Current totals: for each key, the row of the latest batch that updated it.
 
     Reads the newest compacted base (see :func:`compact_totals`) and only the
-    batch versions written after it.
+    batch versions written after it. Before the first batch there is no sink,
+    and with a ``schema`` the totals are empty.
     """
+    hpath, fs = _hadoop_path(spark, sink_dir)
+    if schema is not None and not fs.exists(hpath):
+        return spark.createDataFrame([], schema)
     versions = spark.read.parquet(sink_dir)
     base_upto = _latest_base(spark, sink_dir)
     if base_upto is not None:
@@ -150,7 +156,7 @@ def daily_units_stream(spark: SparkSession, source_dir: str, receipts: DataFrame
            .select(F.to_date(wall_clock(F.col("_day.start"))).alias("order_day"), "productId",
                    F.col("lines").cast("bigint"), F.col("units").cast("bigint")))
     _run_update(agg, sink_dir, checkpoint_dir)
-    return latest_totals(spark, sink_dir, ["order_day", "productId"])
+    return latest_totals(spark, sink_dir, ["order_day", "productId"], agg.schema)
 
 
 def weekly_best_stream(spark: SparkSession, source_dir: str, receipts: DataFrame,
@@ -171,7 +177,7 @@ def weekly_best_stream(spark: SparkSession, source_dir: str, receipts: DataFrame
            .select(F.to_date(wall_clock(F.col("_day.start"))).alias("order_day"), "productId",
                    F.col("units").cast("bigint")))
     _run_update(agg, sink_dir, checkpoint_dir)
-    daily = latest_totals(spark, sink_dir, ["order_day", "productId"])
+    daily = latest_totals(spark, sink_dir, ["order_day", "productId"], agg.schema)
     windows = (daily.select(F.explode(F.sequence(F.date_sub("order_day", 6), F.col("order_day")))
                             .alias("_start"), "productId", "units")
                .groupBy("_start", "productId").agg(F.sum("units").cast("bigint").alias("units"))
