@@ -59,12 +59,16 @@ def number_small_groups(df: DataFrame, groups: Sequence[str], order: Sequence[Co
     return df.withColumn(name, F.row_number().over(w))
 
 
+#: Positions are 32-bit numbers.
+MAX_POSITION = 2**31 - 1
+
+
 def top_n(df: DataFrame, order: Sequence[Column], n: int, name: str = "position",
           offset: int = 0) -> DataFrame:
     """Global positions ``offset+1 .. offset+n`` (a bounded ``TakeOrderedAndProject``)."""
     if n < 0 or offset < 0:
         raise ValueError("offset and n must be >= 0")
-    head = df.orderBy(*order).limit(offset + n)
+    head = df.orderBy(*order).limit(min(offset + n, MAX_POSITION))
     w = Window.orderBy(*order)
     numbered = head.withColumn(name, F.row_number().over(w))
     return numbered.where(F.col(name) > F.lit(offset)) if offset else numbered

@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 
 from vitrine.functions.dims import dimension
 from vitrine.functions.pricing import running_promotions, sale_price
-from vitrine.functions.ranking import (newest_first, number_rows, price_order, top_n,
-                                       top_n_per_group)
+from vitrine.functions.ranking import (MAX_POSITION, newest_first, number_rows, price_order,
+                                       top_n, top_n_per_group)
 from vitrine.functions.scope import in_scope, node_members, scope_ids, with_scopes
 from vitrine.functions.text import contains_pattern, name_grams
 from vitrine.operators.cards import card_products, cards, link_offers, price_cards, product_stock
@@ -313,10 +313,6 @@ def _variant_profiles(cat: Catalog) -> DataFrame:
             .join(stock, "variantId", "left"))
 
 
-#: Positions are 32-bit numbers.
-MAX_POSITION = 2**31 - 1
-
-
 def filter_requests_batch(cat: Catalog, as_of, requests: DataFrame) -> DataFrame:
     """Answer a table of filter-page requests in one job, as :func:`filter_products`
     would answer each.
