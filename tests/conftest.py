@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from vitrine.sources.schemas import TABLES
+from vitrine.sources.schemas import LOG_SCHEMAS, TABLES
 
 
 def data_root() -> str:
@@ -43,7 +43,7 @@ def scratch():
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in (*TABLES, *LOG_SCHEMAS):
         path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

@@ -130,3 +130,16 @@ def product_size_matrix(cat: Catalog) -> DataFrame:
                  F.sum("_qty").cast("bigint").alias("qty"))
             .join(dimension(colors), "colorId", "left")
             .select("productId", "colorId", "color_name", "size", "variants", "stock_rows", "qty"))
+
+
+def low_stock_sizes(cat: Catalog, max_units: int = 3) -> DataFrame:
+    """Per scope, the products' colours and sizes with 1 to ``max_units`` units left.
+
+    Stock of one colour and size adds up over a product's variants, negative
+    quantities included; a NULL colour or size is a value of its own.
+    """
+    nearly_out = (product_size_matrix(cat).where((F.col("qty") > 0) & (F.col("qty") <= F.lit(max_units)))
+                  .select("productId", "colorId", "color_name", "size", "qty"))
+    placed = cat.product.select(F.col("id").alias("productId"), "categoryId")
+    scoped = with_scopes(nearly_out.join(placed, "productId", "inner"), cat.category)
+    return scoped.select("scope_id", "productId", "colorId", "color_name", "size", "qty")

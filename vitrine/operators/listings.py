@@ -23,7 +23,7 @@ from vitrine.functions.pricing import running_promotions, sale_price
 from vitrine.functions.ranking import (MAX_POSITION, newest_first, number_rows, price_order,
                                        top_n, top_n_per_group)
 from vitrine.functions.scope import in_scope, node_members, scope_ids, with_scopes
-from vitrine.functions.text import contains_pattern, name_grams
+from vitrine.functions.text import contains_pattern, match_names
 from vitrine.operators.cards import card_products, cards, link_offers, price_cards, product_stock
 from vitrine.sources.catalog import Catalog
 from vitrine.sources.schemas import CARD_COLUMNS, CARD_TYPE
@@ -142,48 +142,10 @@ def search_products_corrected(cat: Catalog, as_of, pattern: str, n: int = 10) ->
     return search_products(cat, as_of, pattern, n, corrected=True)
 
 
-# Patterns with a literal stretch at least this long are matched through a
-# gram index of product names; shorter ones are tested against every name.
-GRAM = 3
-
-
-def pattern_matches(products: DataFrame, patterns: DataFrame) -> DataFrame:
-    """``(pattern, id)`` for every product whose name contains the pattern.
-
-    Each product name is indexed by its distinct lower-case 3-grams. Every
-    3-gram of a pattern's wildcard-free stretches must occur in a matching
-    name, so a pattern joins the index on its rarest such gram (counted only
-    for the grams the patterns use) and only those candidates are tested. A
-    pattern without a 3-character stretch is tested against every name,
-    through a broadcast of the (few) short patterns.
-    """
-    pats = patterns.where(F.col("pattern").isNotNull()).select("pattern").distinct()
-    runs = F.filter(F.split(F.lower("pattern"), "[%_]"), lambda r: F.length(r) >= F.lit(GRAM))
-    pattern_grams = pats.select(
-        "pattern",
-        F.explode(F.flatten(F.transform(runs, lambda r: name_grams(r, GRAM)))).alias("_gram")
-    ).distinct()
-    short_pats = pats.join(pattern_grams.select("pattern").distinct(), "pattern", "left_anti")
-    names = products.where(F.col("name").isNotNull()).select("id", "name")
-    index = names.select("id", F.explode(name_grams(F.lower("name"), GRAM)).alias("_gram"))
-    used = (index.join(pattern_grams.select("_gram").distinct(), "_gram", "left_semi")
-            .groupBy("_gram").agg(F.count(F.lit(1)).alias("_df")))
-    rarest = (pattern_grams.join(used, "_gram", "left")
-              .withColumn("_df", F.coalesce("_df", F.lit(0)))
-              .groupBy("pattern")
-              .agg(F.min_by("_gram", F.struct("_df", "_gram")).alias("_gram")))
-    candidates = (rarest.join(index, "_gram", "inner").select("pattern", "id")
-                  .join(names, "id", "inner"))
-    via_index = candidates.where(contains_pattern(F.col("name"), F.col("pattern")))
-    via_scan = names.join(F.broadcast(short_pats),
-                          contains_pattern(F.col("name"), F.col("pattern")), "inner")
-    return via_index.select("pattern", "id").unionByName(via_scan.select("pattern", "id"))
-
-
 def search_products_batch(cat: Catalog, as_of, patterns: DataFrame, n: int = 10) -> DataFrame:
     """Every search of ``patterns`` (column ``pattern``) answered in one job."""
     _check_paging(None, n)
-    matches = pattern_matches(cat.product, patterns)
+    matches = match_names(cat.product.select("id", "name"), patterns).select("pattern", "id")
     products = card_products(cat).join(matches.select("id").distinct(), "id", "left_semi")
     priced = cards(cat, as_of, products=products).join(matches, "id", "inner")
     numbered = number_rows(priced, ["pattern"], newest_first())
@@ -317,22 +279,31 @@ def filter_requests_batch(cat: Catalog, as_of, requests: DataFrame) -> DataFrame
     """Answer a table of filter-page requests in one job, as :func:`filter_products`
     would answer each.
 
-    ``requests`` holds request_id, cateId, colors, sizes, sort, price_min,
-    price_max, start and limit (NULL or empty lists mean no list). Requests
-    with a negative or NULL start or limit are rejected and get no row.
+    Requests with the same filter and order share one list of cards, from which
+    each takes its page. ``requests`` holds request_id, cateId, colors, sizes,
+    sort, price_min, price_max, start and limit (NULL or empty lists mean no
+    list). Requests with a negative or NULL start or limit are rejected and get
+    no row.
     Each request's stock weights are column expressions over a per-variant
     size histogram, so the request lists never explode into joins, and pages
     come from a top-n bounded by the largest requested page end.
     """
-    req = requests.where((F.col("start") >= 0) & (F.col("limit") >= 0)).select(
-        "request_id", "cateId", "colors", "sizes", "sort", "price_min", "price_max",
+    listed = lambda c, kind: F.array_sort(F.array_distinct(F.coalesce(c, F.array().cast(kind))))
+    asked = requests.where((F.col("start") >= 0) & (F.col("limit") >= 0)).select(
+        "request_id", "cateId", listed("colors", "array<bigint>").alias("colors"),
+        listed("sizes", "array<int>").alias("sizes"),
+        F.coalesce(F.col("sort") == F.lit("desc"), F.lit(False)).alias("falling"),
+        "price_min", "price_max",
         F.least(F.col("start"), F.lit(MAX_POSITION)).cast("bigint").alias("start"),
         F.least(F.col("limit"), F.lit(MAX_POSITION)).cast("bigint").alias("limit"))
-    page_end = req.agg(F.max(F.col("start") + F.col("limit")).alias("m")).first()["m"] or 0
+    terms = ["cateId", "colors", "sizes", "falling", "price_min", "price_max"]
+    asked = asked.withColumn("filter", F.md5(F.to_json(F.struct(*terms)).cast("binary")))
+    req = asked.select("filter", *terms).distinct()
+    page_end = asked.agg(F.max(F.col("start") + F.col("limit")).alias("m")).first()["m"] or 0
     page_end = min(page_end, MAX_POSITION)
 
     # A few categories hold most products: salt the product side by id and
-    # replicate each (request, category) row over the salts, so one hot
+    # replicate each (filter, category) row over the salts, so one hot
     # category is joined by many tasks even when neither side is broadcast.
     members = scope_members_for(cat, req).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.lit(REQUEST_SALTS - 1))))
@@ -341,8 +312,7 @@ def filter_requests_batch(cat: Catalog, as_of, requests: DataFrame) -> DataFrame
     wanted = (placed.join(members, ["categoryId", "_salt"], "inner")
               .where((F.col("price_min").isNull() | (F.col("price") >= F.col("price_min")))
                      & (F.col("price_max").isNull() | (F.col("price") <= F.col("price_max")))))
-    listed_sizes = F.coalesce(F.col("sizes"), F.array().cast("array<int>"))
-    listed_colors = F.coalesce(F.col("colors"), F.array().cast("array<bigint>"))
+    listed_sizes, listed_colors = F.col("sizes"), F.col("colors")
     matches = F.aggregate(
         F.filter(F.coalesce("hist", F.array().cast("array<struct<size:int,n:bigint>>")),
                  lambda h: F.array_contains(listed_sizes, h.getField("size"))),
@@ -352,36 +322,37 @@ def filter_requests_batch(cat: Catalog, as_of, requests: DataFrame) -> DataFrame
     picked = (F.size(listed_colors) == 0) | F.coalesce(
         F.array_contains(listed_colors, F.col("colorId")), F.lit(False))
     counted = picked & F.coalesce(F.col("vrows") > 0, F.lit(False))
-    per_product = (wanted.select("request_id", "id").join(_variant_profiles(cat), "id", "inner")
-                   .join(req.select("request_id", "colors", "sizes"), "request_id", "inner")
-                   .groupBy("request_id", "id")
+    per_product = (wanted.select("filter", "id").join(_variant_profiles(cat), "id", "inner")
+                   .join(req.select("filter", "colors", "sizes"), "filter", "inner")
+                   .groupBy("filter", "id")
                    .agg(F.count(F.lit(1)).alias("color"),
                         F.sum(F.when(counted, F.lit(1)).otherwise(F.lit(0))).alias("_counted"),
                         F.sum(F.when(counted, F.col("vqty") * weight)).alias("qty"))
                    .where(F.col("_counted") > 0))
     listed = (per_product.join(card_products(cat), "id", "inner")
-              .join(req.select("request_id", "sort", "start", "limit"), "request_id", "inner"))
+              .join(req.select("filter", "falling"), "filter", "inner"))
     priced = price_cards(listed, link_offers(cat, as_of), weighted=True,
-                         keep=["request_id", "sort", "start", "limit"])
-    total = priced.groupBy("request_id").agg(F.count(F.lit(1)).cast("bigint").alias("total"))
-    price_key = F.when(F.col("sort") == F.lit("desc"), -F.col("price")).otherwise(F.col("price"))
+                         keep=["filter", "falling"])
+    total = priced.groupBy("filter").agg(F.count(F.lit(1)).cast("bigint").alias("total"))
+    price_key = F.when(F.col("falling"), -F.col("price")).otherwise(F.col("price"))
     order = [price_key.asc_nulls_first(), *newest_first()]
-    ranked = (top_n_per_group(priced, ["request_id"], order, int(page_end))
-              .where((F.col("position") > F.col("start"))
-                     & (F.col("position") <= F.col("start") + F.col("limit"))))
-    pages = ranked.groupBy("request_id").agg(_ordered_cards().alias("products"))
-    return (req.select("request_id").join(total, "request_id", "left")
+    ranked = top_n_per_group(priced, ["filter"], order, int(page_end))
+    pages = (ranked.join(asked.select("request_id", "filter", "start", "limit"), "filter")
+             .where((F.col("position") > F.col("start"))
+                    & (F.col("position") <= F.col("start") + F.col("limit")))
+             .groupBy("request_id").agg(_ordered_cards().alias("products")))
+    return (asked.select("request_id", "filter").join(total, "filter", "left")
             .join(pages, "request_id", "left")
             .select("request_id", F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
                     F.coalesce("products", empty_cards()).alias("products")))
 
 
 def scope_members_for(cat: Catalog, requests: DataFrame) -> DataFrame:
-    """``(request_id, categoryId, price bounds)`` for the categories each request lists."""
+    """``(filter, categoryId, price bounds)`` for the categories each filter lists."""
     members = node_members(cat.category)
-    return (requests.select("request_id", "cateId", "price_min", "price_max")
+    return (requests.select("filter", "cateId", "price_min", "price_max")
             .join(members, requests["cateId"] == members["scope_id"], "inner")
-            .select("request_id", "categoryId", "price_min", "price_max"))
+            .select("filter", "categoryId", "price_min", "price_max"))
 
 
 def cards_per_group(rows: DataFrame, key: str = "scope_id") -> DataFrame:

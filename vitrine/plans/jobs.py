@@ -14,9 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators import (cards, documents, facets, hierarchy, history, listings,
+from vitrine.operators import (cards, demand, documents, facets, hierarchy, history, listings,
                                navigation, quality, sales, timeline)
-from vitrine.sources.catalog import Catalog, load_catalog
+from vitrine.sources.catalog import Catalog, load_catalog, read_table
 
 # Search text of the search jobs when none is given.
 DEFAULT_SEARCH = "boot"
@@ -325,3 +325,27 @@ def promotion_overlap_calendar(spark: SparkSession, path: str, first_day: dt.dat
         first_day = first_day or lo.date()
         last_day = last_day or (hi - dt.timedelta(microseconds=1)).date()
     return quality.promotion_overlap_calendar(cat, first_day, last_day)
+
+
+def low_stock_sizes(spark: SparkSession, path: str, max_units: int = 3) -> DataFrame:
+    return facets.low_stock_sizes(load_catalog(spark, path), max_units)
+
+
+def search_demand(spark: SparkSession, path: str) -> DataFrame:
+    return demand.search_demand(load_catalog(spark, path), read_table(spark, path, "search_log"))
+
+
+def bought_together(spark: SparkSession, path: str, n: int = 8) -> DataFrame:
+    return demand.bought_together(load_catalog(spark, path), n)
+
+
+def restock_plan(spark: SparkSession, path: str, as_of=None) -> DataFrame:
+    """``as_of`` defaults to the last midnight of the order history."""
+    cat = load_catalog(spark, path)
+    return demand.restock_plan(cat, as_of or clock(cat).date())
+
+
+def filter_requests_batch(spark: SparkSession, path: str, as_of=None) -> DataFrame:
+    """Replays the log of the filter page."""
+    cat = load_catalog(spark, path)
+    return listings.filter_requests_batch(cat, clock(cat, as_of), read_table(spark, path, "filter_log"))

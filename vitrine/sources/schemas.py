@@ -37,6 +37,16 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Logs of the shop's pages and the live feed of order lines, stored beside the tables.
+LOG_SCHEMAS: dict[str, T.StructType] = {
+    "filter_log": _schema(("request_id", _L), ("cateId", _L), ("colors", T.ArrayType(_L)),
+                          ("sizes", T.ArrayType(_I)), ("sort", _S), ("price_min", _MONEY),
+                          ("price_max", _MONEY), ("start", _L), ("limit", _L)),
+    "search_log": _schema(("id", _L), ("searchStr", _S), ("timeSearch", _TS)),
+    "orderline_feed": _schema(("lineId", _L), ("receiptId", _L), ("timeOrder", _TS),
+                              ("productId", _L), ("quantity", _L), ("timeArrived", _TS)),
+}
+
 # Tables whose first column is a unique, never-null row id.
 ID_KEYED: tuple[str, ...] = ("category", "color", "salespromotion", "collections", "product",
                              "variation", "variant_image", "receipt")
