@@ -31,7 +31,7 @@ _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD
                  0xA0761D6478BD642F], np.uint64)
 #: Counters per range of hashes, less one. Unequal shingles that share a counter only
 #: keep a document in for the exact steps.
-_SLOTS = np.uint32((1 << 27) - 1)
+_SLOTS = np.uint32((1 << 26) - 1)
 _DOC = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("size", "<i8"), ("same", "S16"), ("shared", "<i8")])
 
 
@@ -99,15 +99,16 @@ def _shared_counts(docs: DataFrame, width: int, range_size: int) -> DataFrame:
 
     def count(rows: pa.Table) -> pa.Table:
         """Per block, how many of each text's own hashes occur in other blocks."""
-        ones = [np.frombuffer(x, "<u4") & _SLOTS for x in rows["one"].to_pylist()]
+        ones, manys = ([np.frombuffer(x.as_buffer(), "<u4") for x in rows[c]] for c in ("one", "many"))
         times = np.zeros(_SLOTS + 1, np.uint8)
         for own in ones:
-            times[own] = np.minimum(times[own] + 1, 2)
-        for many in rows["many"].to_pylist():
-            times[np.frombuffer(many, "<u4") & _SLOTS] = 2
+            slots = own & _SLOTS
+            times[slots] = np.minimum(times[slots] + 1, 2)
+        for many in manys:
+            times[many & _SLOTS] = 2
         out = []
         for own, counts in zip(ones, rows["counts"].to_pylist()):
-            hits = np.concatenate(([0], np.cumsum(times[own] > 1)))
+            hits = np.concatenate(([0], np.cumsum(times[own & _SLOTS] > 1)))
             ends = np.concatenate(([0], np.cumsum(np.frombuffer(counts, "<u4"), dtype=np.int64)))
             out.append(np.diff(hits[ends]).astype("<u4").tobytes())
         return pa.table({"block": rows["block"], "shared": pa.array(out, pa.binary()), "about": rows["about"]})
