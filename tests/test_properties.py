@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.ranking import newest_first, number_rows
+from vitrine.functions.ranking import newest_first, number_rows, price_order
 from vitrine.operators import cards, listings
 from vitrine.sources.catalog import Catalog
 from vitrine.sources.schemas import SCHEMAS
@@ -151,7 +151,14 @@ def test_positions_equal_window_row_number(spark, sizes):
     rows = [(g, i, i % 3) for g, n in enumerate(sizes) for i in range(n)]
     df = spark.createDataFrame(rows, "g long, id long, discount long") \
         .withColumn("salePrice", F.lit(0)).withColumn("promoted", F.lit(False))
-    got = number_rows(df, ["g"], newest_first(), partitions=7)
+    got = number_rows(df, ["g"], newest_first(), id_bits=4)
     want = df.withColumn("position", F.row_number().over(
         Window.partitionBy("g").orderBy(*newest_first())))
     assert sorted(got.collect()) == sorted(want.collect())
+    priced = df.withColumn("price", F.when(F.col("id") % 7 > 0, F.col("id") % 7))
+    for sort in ("asc", "desc"):
+        got = number_rows(priced, ["g"], price_order(sort), by_price=True, id_bits=4)
+        want = priced.withColumn("position", F.row_number().over(
+            Window.partitionBy("g").orderBy(*price_order(sort))))
+        order = ["g", "position"]
+        assert got.orderBy(order).collect() == want.orderBy(order).collect()

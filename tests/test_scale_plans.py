@@ -9,7 +9,7 @@ import pytest
 
 from tests.conftest import data_dir
 from vitrine import load_catalog
-from vitrine.operators import cards, listings, sales
+from vitrine.operators import cards, history, listings, quality, sales
 
 AS_OF = "2026-07-01 00:00:00"
 
@@ -64,3 +64,25 @@ def test_projections_are_pruned(large_plans):
     plan = plan_of(listings.filter_products(large_plans, AS_OF, 1))
     assert "ReadSchema: struct<variantId:bigint,quantity:bigint>" in plan
     assert "description" not in plan
+
+
+def test_full_positions_are_lazy_and_take_filters(spark, large_plans):
+    spark.sparkContext.setJobGroup("positions", "building the plans")
+    collections = listings.collection_products(large_plans, AS_OF).where("collection_id = 3")
+    promotions = listings.promotion_products(large_plans, AS_OF).where("sales_id = 3")
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("positions")
+    for df, table, key in ((collections, "productcollection", "collectionId"),
+                           (promotions, "productsales", "salesId")):
+        reads = [x for x in df._jdf.queryExecution().executedPlan().toString().split("\n")
+                 if f"/{table}.parquet" in x]
+        assert any(f"EqualTo({key},3)" in x for x in reads), reads
+
+
+def test_whole_rows_are_compared_only_where_a_key_repeats(large_plans):
+    plan = plan_of(quality._duplicate_row(large_plans, "product"))
+    assert "LeftSemi" in plan and "ReadSchema: struct<id:bigint>" in plan
+
+
+def test_lines_of_a_day_are_counted_without_grouping_receipts(large_plans):
+    lines = history.distinct_products_sold_approx(large_plans)
+    assert "keys=[receiptId" not in plan_of(lines)

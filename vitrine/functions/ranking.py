@@ -7,14 +7,14 @@ Two shapes of ranking appear in the shop's lists:
   before the shuffle, so each map task sends at most ``n`` rows per group and
   even a group holding a third of the data stays bounded.
 * **full positions** (every card of a collection or scope, in order): a group
-  may be huge, so :func:`number_rows` avoids a per-group window. It range-
-  partitions the rows on (group, order), materializes them with a reliable
-  checkpoint, counts rows per (partition, group) and adds running offsets.
-  A hot group is spread over many tasks.
+  may be huge, so :func:`number_rows` avoids a per-group window. It counts the
+  rows of small cells (a price, a range of ids), numbers rows within each cell
+  and adds the counts of the cells before it. A hot group is spread over many tasks.
 """
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -74,54 +74,41 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int, name: str = "position"
     return numbered.where(F.col(name) > F.lit(offset)) if offset else numbered
 
 
-def _checkpoint_dir(df: DataFrame) -> str | None:
-    return df.sparkSession.sparkContext.getCheckpointDir()
-
-
 def number_rows(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
-                name: str = "position", partitions: int | None = None) -> DataFrame:
+                name: str = "position", *, by_price: bool = False, id_bits: int = 16) -> DataFrame:
     """Every row of ``df`` with its 1-based position within its group.
 
-    ``order`` must be a total order within each group. Groups of any size are
-    spread over many tasks (see the module notes). The rows are checkpointed
-    to the session's checkpoint folder; without one, a per-group window is
-    used instead, which keeps each group in one task.
+    ``order`` must be a total order within each group: by ``id`` descending first or,
+    ``by_price``, by ``price`` and then so. Group columns must not be NULL. A group's
+    rows are numbered in cells of 2 ** ``id_bits`` neighbouring ids (of one price),
+    after the rows that the cells before hold. The result is lazy, and a filter on
+    a group reaches the tables behind ``df``.
     """
-    group_cols = _cols(groups)
-    if _checkpoint_dir(df) is None:
-        w = Window.partitionBy(*group_cols).orderBy(*order)
-        return df.withColumn(name, F.row_number().over(w))
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [c.asc_nulls_first() for c in group_cols] + list(order)
-    ranged = (df.repartitionByRange(n_parts, *keys)
-              .sortWithinPartitions(*keys)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
-    renamed = [F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)]
-    stats = (ranged.groupBy(F.col("_pid").alias("_spid"), *renamed)
-             .agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_cnt")))
-    gkeys = [f"_g{i}" for i in range(len(groups))]
-    before = (Window.partitionBy(*gkeys).orderBy("_spid")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    stats = stats.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    cond = [F.col("_pid") == F.col("_spid")] + [
-        F.col(g).eqNullSafe(F.col(k)) for g, k in zip(groups, gkeys)]
-    joined = ranged.join(stats, cond, "inner")
-    position = (F.col("_mid") - F.col("_first") + F.col("_offset") + F.lit(1)).cast("int")
-    return joined.select(*[F.col(c) for c in df.columns], position.alias(name))
+    earlier = lambda w: F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = df.withColumn("_block", F.shiftright("id", id_bits))
+    outer = list(groups)
+    if by_price:  # as a struct, a NULL price equals another
+        placed, outer = placed.withColumn("_price", F.struct("price")), [*groups, "_price"]
+    cell = [*outer, "_block"]
+    counts = placed.groupBy(*cell).agg(F.count(F.lit(1)).alias("_n"))
+    before = counts.withColumn("_before", earlier(Window.partitionBy(*outer).orderBy(F.desc("_block"))))
+    if by_price:
+        prices = counts.groupBy(*outer).agg(F.sum("_n").alias("_n")).select("*", "_price.price")
+        prices = prices.withColumn("_ahead", earlier(Window.partitionBy(*groups).orderBy(order[0])))
+        before = (before.join(prices.select(*outer, "_ahead"), outer)
+                  .withColumn("_before", F.col("_before") + F.col("_ahead")))
+    within = F.row_number().over(Window.partitionBy(*cell).orderBy(*order))
+    return (placed.withColumn("_within", within).join(before.select(*cell, "_before"), cell)
+            .select(*df.columns, (F.col("_before") + F.col("_within")).cast("int").alias(name)))
 
 
 def materialize_small(df: DataFrame) -> DataFrame:
     """Compute a small, bounded frame once (a top-n, say) for several uses.
 
-    A reliable checkpoint in the session's checkpoint folder when there is
-    one, else a cached copy; either way the plan behind it runs once instead
-    of once per use.
+    It is written to the session's checkpoint folder. Only a session on one machine
+    can do without that setting and gets a temporary folder.
     """
-    if _checkpoint_dir(df) is not None:
-        return df.checkpoint(eager=True)
-    cached = df.cache()
-    cached.count()
-    return cached
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None and context.master.startswith("local["):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="vitrine-"))
+    return df.checkpoint(eager=True)

@@ -23,13 +23,11 @@ from vitrine.operators.sales import week_units
 from vitrine.sources.catalog import Catalog
 
 
-def order_facts(cat: Catalog, start=None, end=None) -> DataFrame:
-    """Per (receipt, product) with a known order time: ``timeOrder``, ``lines``, ``units``.
+def dated_lines(cat: Catalog, start=None, end=None) -> DataFrame:
+    """Order lines with a product and a known order time, ``timeOrder``.
 
-    Only lines with a non-NULL product whose receipt exists with a non-NULL
-    time count; ``units`` sums non-NULL quantities (0 if none). ``start`` and
-    ``end`` bound the order time, both inclusive; with day-partitioned order
-    lines in the catalogue they also prune whole days.
+    ``start`` and ``end`` bound the order time, both inclusive; with day-partitioned
+    order lines in the catalogue they also prune whole days.
     """
     if cat.timed_lines is not None:
         lines = cat.timed_lines.where(F.col("timeOrder").isNotNull())
@@ -39,17 +37,23 @@ def order_facts(cat: Catalog, start=None, end=None) -> DataFrame:
         if end is not None:
             lines = lines.where((F.col("order_day") <= F.to_date(end))
                                 & (F.col("timeOrder") <= end))
-        joined = lines.where(F.col("productId").isNotNull())
-    else:
-        rc = cat.receipt.where(F.col("timeOrder").isNotNull())
-        if start is not None:
-            rc = rc.where(F.col("timeOrder") >= start)
-        if end is not None:
-            rc = rc.where(F.col("timeOrder") <= end)
-        rc = rc.select(F.col("id").alias("receiptId"), "timeOrder")
-        lines = cat.detailreceipt.where(F.col("productId").isNotNull())
-        joined = lines.join(rc, "receiptId", "inner")
-    return (joined.groupBy("receiptId", "productId", "timeOrder")
+        return lines.where(F.col("productId").isNotNull())
+    rc = cat.receipt.where(F.col("timeOrder").isNotNull())
+    if start is not None:
+        rc = rc.where(F.col("timeOrder") >= start)
+    if end is not None:
+        rc = rc.where(F.col("timeOrder") <= end)
+    rc = rc.select(F.col("id").alias("receiptId"), "timeOrder")
+    lines = cat.detailreceipt.where(F.col("productId").isNotNull())
+    return lines.join(rc, "receiptId", "inner")
+
+
+def order_facts(cat: Catalog, start=None, end=None) -> DataFrame:
+    """Per (receipt, product) of :func:`dated_lines`: ``timeOrder``, ``lines``, ``units``.
+
+    ``units`` sums non-NULL quantities (0 if none).
+    """
+    return (dated_lines(cat, start, end).groupBy("receiptId", "productId", "timeOrder")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.coalesce(F.sum("quantity"), F.lit(0)).alias("units")))
 
@@ -159,7 +163,7 @@ def top_sellers_approx(cat: Catalog, as_of, n: int = 8) -> DataFrame:
 
 def distinct_products_sold_approx(cat: Catalog, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct products ordered per day (HyperLogLog++, ``rsd`` error)."""
-    facts = order_facts(cat).withColumn("order_day", F.to_date("timeOrder"))
-    return (facts.groupBy("order_day")
+    lines = dated_lines(cat).select("productId", F.to_date("timeOrder").alias("order_day"))
+    return (lines.groupBy("order_day")
             .agg(F.approx_count_distinct("productId", rsd).cast("double")
                  .alias("products_estimate")))

@@ -117,7 +117,7 @@ def new_products_corrected(cat: Catalog, as_of, n: int = 10) -> DataFrame:
 
 def category_listings(cat: Catalog, as_of, sort: str | None = None) -> DataFrame:
     """Every scope's full price-sorted listing, numbered from 1 per scope."""
-    numbered = number_rows(scoped_cards(cat, as_of), ["scope_id"], price_order(sort))
+    numbered = number_rows(scoped_cards(cat, as_of), ["scope_id"], price_order(sort), by_price=True)
     return numbered.select("scope_id", "position", *CARD_COLUMNS)
 
 

@@ -81,19 +81,23 @@ def referential_integrity_report(cat: Catalog) -> DataFrame:
 
 
 def _duplicate_row(cat: Catalog, name: str) -> DataFrame:
-    """One pass: whole rows counted, then rolled up to the table's key."""
-    rows = cat.table(name)
-    whole = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
-    keys = (whole.groupBy(*TABLE_KEYS[name])
-            .agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct")))
+    """Keys are counted first; only rows whose key repeats are compared as a whole."""
+    rows, keys = cat.table(name), TABLE_KEYS[name]
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     repeated = F.col("_rows") > 1
-    return keys.agg(
-        F.lit(name).alias("table_name"),
+    per_key = counts.agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("row_count"),
-        F.coalesce(F.sum("_distinct"), F.lit(0)).cast("bigint").alias("distinct_rows"),
+        F.count_if(~repeated).alias("_single"),
         F.count_if(repeated).cast("bigint").alias("repeated_keys"),
         F.coalesce(F.sum(F.when(repeated, F.col("_rows"))), F.lit(0)).cast("bigint")
         .alias("rows_on_repeated_keys"))
+    again = counts.where(repeated).select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
+    same_key = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    distinct = rows.join(again, same_key, "left_semi").distinct().agg(F.count(F.lit(1)).alias("_several"))
+    return per_key.crossJoin(distinct).select(
+        F.lit(name).alias("table_name"), "row_count",
+        (F.col("_single") + F.col("_several")).cast("bigint").alias("distinct_rows"),
+        "repeated_keys", "rows_on_repeated_keys")
 
 
 def duplicate_rows_report(cat: Catalog) -> DataFrame:
@@ -152,15 +156,20 @@ def promotion_overlap_calendar(cat: Catalog, first_day, last_day) -> DataFrame:
                        F.explode(F.sequence("_from", "_to")).alias("day"))
                .where(F.col("day").between(F.lit(first_day), F.lit(last_day))))
     per_day = running.groupBy("day").agg(F.count(F.lit(1)).alias("running"))
+    # products with the same links overlap alike
     links = (cat.productsales.where(F.col("productId").isNotNull() & F.col("salesId").isNotNull())
-             .join(dimension(running), "salesId", "inner")
-             .groupBy("day", "productId")
-             .agg(F.count(F.lit(1)).alias("_links"),
-                  F.countDistinct("discount").alias("_discounts")))
-    products = links.groupBy("day").agg(
-        F.count(F.lit(1)).alias("linked_products"),
-        F.count_if(F.col("_links") >= 2).alias("multi_link_products"),
-        F.count_if(F.col("_discounts") >= 2).alias("split_products"))
+             .groupBy("productId", "salesId").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("productId").agg(F.sort_array(F.collect_list(F.struct("salesId", "n"))).alias("links"))
+             .groupBy("links").agg(F.count(F.lit(1)).alias("_products")))
+    alike = (links.select("links", "_products", F.explode("links").alias("_l"))
+             .select("links", "_products", "_l.salesId", "_l.n").join(running, "salesId")
+             .groupBy("day", "links", "_products")
+             .agg(F.sum("n").alias("_links"), F.countDistinct("discount").alias("_discounts")))
+    total = lambda when: F.sum(F.when(when, F.col("_products")).otherwise(0))
+    products = alike.groupBy("day").agg(
+        F.sum("_products").alias("linked_products"),
+        total(F.col("_links") >= 2).alias("multi_link_products"),
+        total(F.col("_discounts") >= 2).alias("split_products"))
     return (days.join(per_day, "day", "left").join(products, "day", "left")
             .select("day", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                              for c in ("running", "linked_products", "multi_link_products",

@@ -22,9 +22,6 @@ from vitrine.operators.cards import card_products, cards
 from vitrine.sources.catalog import Catalog
 from vitrine.sources.schemas import CARD_COLUMNS
 
-# Largest n for which the winners are broadcast into the card plan.
-MAX_BROADCAST_WINNERS = 100_000
-
 
 def week_units(cat: Catalog, as_of, *, corrected: bool = False) -> DataFrame:
     """Units ordered per product over the week before ``as_of``.
@@ -69,10 +66,6 @@ def top_sellers_corrected(cat: Catalog, as_of, n: int = 8) -> DataFrame:
             .select("position", "productId", "units"))
 
 
-def _bounded(df: DataFrame, n: int) -> DataFrame:
-    return F.broadcast(df) if n <= MAX_BROADCAST_WINNERS else df
-
-
 def weekly_best(cat: Catalog, as_of, n: int = 8, scope_id: int | None = None) -> DataFrame:
     """Best-seller cards per category scope, as the shop's entry page builds them.
 
@@ -83,12 +76,10 @@ def weekly_best(cat: Catalog, as_of, n: int = 8, scope_id: int | None = None) ->
     """
     # The winners feed several joins; computing them once keeps the order
     # lines to a single scan.
-    winners = _bounded(materialize_small(top_sellers(cat, as_of, n).select("productId", "units")),
-                       n)
+    winners = materialize_small(top_sellers(cat, as_of, n).select("productId", "units"))
     winner_ids = winners.select(F.col("productId").alias("id"))
     products = card_products(cat).join(winner_ids, "id", "left_semi")
-    priced = cards(cat, as_of, products=products,
-                   only=winner_ids if n <= MAX_BROADCAST_WINNERS else None)
+    priced = cards(cat, as_of, products=products, only=winner_ids)
 
     category = cat.category.where(F.col("id").isNotNull())
     scopes = scope_ids(cat.category)
