@@ -94,11 +94,12 @@ def common_lines(measured: DataFrame, max_documents: int, max_share: float, max_
     than ``max_line_words`` words furniture.
     """
     longest = lambda lines: F.array_max(F.transform(lines, lambda x: F.struct(x["words"], x["hash"])))["hash"]
-    first = longest(F.col("lines"))
-    other = longest(F.filter("lines", lambda x: x["hash"] != first))
     short = F.filter("lines", lambda x: x["words"] <= max_line_words)["hash"]
-    each = measured.select("host", F.explode(F.array_distinct(short)).alias("hash"), first.alias("first"),
-                           other.alias("other"))
+    # found once for each document, before its lines become rows
+    ends = measured.select("host", "lines", longest(F.col("lines")).alias("first")).select(
+        "host", "first", F.array_distinct(short).alias("hashes"),
+        longest(F.filter("lines", lambda x: x["hash"] != F.col("first"))).alias("other"))
+    each = ends.select("host", F.explode("hashes").alias("hash"), "first", "other")
     witness = F.when(F.col("hash") == F.col("first"), F.col("other")).otherwise(F.col("first"))
     seen = (each.select("host", "hash", F.coalesce(witness, F.col("hash")).alias("witness")).distinct()
             .groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") > max_documents))
