@@ -229,6 +229,13 @@ def test_similar_documents_equal_all_pairs(docs, none, spark):
     assert {r.doc_id for r in jaccard.keep_one_of_each(frame).collect()} == {c for d, _, c in expected}
 
 
+def test_repeated_rows_are_kept_once(spark):
+    text, other = " ".join(BASE), " ".join(words(80))
+    rows = [(1, text, "a")] * 3 + [(2, text, "a")] + [(None, other, "b")] * 4 + [(5, "", "c")] * 2
+    kept = jaccard.keep_one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string, key string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([rows[0], rows[4], rows[8], rows[9]])
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(40).select("id", (F.col("id") + 1).alias("next")).union(spark.createDataFrame([(90, 80)], "a long, b long"))
     found = {r.node: r.root for r in components(links).collect()}

@@ -261,6 +261,16 @@ def _name_components(counted: DataFrame, classes: DataFrame, groups: DataFrame)
 
 
 def keep_one_of_each(docs: DataFrame, **limits) -> DataFrame:
-    """``docs`` with only the first document of each component; repeated rows stay together."""
-    later = stored(similar_documents(docs, **limits).where("key != first_key").select("key"))
-    return docs.join(small(later), row_key("doc_id", "text") == F.col("key"), "left_anti")
+    """``docs`` with only the first document of each component, and of repeated rows one.
+
+    Texts without words all stay.
+    """
+    found = similar_documents(docs, **limits).where("n_shingles > 0")
+    marked = stored(found.groupBy("key").agg(F.min("first_key").alias("first_key"), F.count("*").alias("n"))
+                    .where("key != first_key OR n > 1")
+                    .select(F.col("key").alias("_key"), F.expr("key = first_key").alias("repeated")))
+    key = row_key("doc_id", "text")
+    single = docs.join(small(marked.select("_key")), key == F.col("_key"), "left_anti")
+    repeated = docs.select(key.alias("key"), F.struct(*docs.columns).alias("row")).join(
+        small(marked.where("repeated").select("_key")), F.col("key") == F.col("_key"))
+    return single.union(repeated.groupBy("key").agg(F.first("row").alias("row")).select("row.*"))
