@@ -169,6 +169,17 @@ def test_common_lines_go_and_depleted_documents_with_them(spark):
     assert kept[200] == rows[-1][1]
 
 
+def test_common_lines_beside_a_long_notice_go_too(spark):
+    notice, menu = " ".join(words(70)), "Home News Contact about us"
+    own = [" ".join(words(60)) for _ in range(30)]
+    rows = [(i, f"{menu}\n{x}\n{notice}", "a") for i, x in enumerate(own)] + [(50, f"{notice}\n{menu}", "a")]
+    copied = "\n".join(" ".join(words(60)) for _ in range(4))
+    rows += [(100 + i, f"{copied} {x}", "a") for i, x in enumerate(VOCABULARY[:20])]  # near copies keep their lines
+    kept = quality.keep_good_documents(spark.createDataFrame(rows, "doc_id bigint, text string, source string"),
+                                       max_repeat_percent=100).collect()
+    assert {r.doc_id: r.text for r in kept} == {**dict(enumerate(own)), **{r[0]: r[1] for r in rows[31:]}}
+
+
 def test_recurring_templates_are_dropped_but_once(spark, none):
     own = [" ".join(words(12)) for _ in range(6)]
     rows = [(i, f"{own[i]}\nPosted on day {i} by user {random.choice(VOCABULARY)} in this forum\nshort", "x") for i in range(6)]

@@ -16,7 +16,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.tables import row_key, stored
+from vitrine.llm.jaccard import similar_documents
+from vitrine.llm.tables import row_key, small, stored
 from vitrine.llm.words import slices, split_words
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -86,42 +87,46 @@ def document_measures(docs: DataFrame) -> DataFrame:
         [*kinds, *(f"{c} long" for c in counts), "lines array<struct<line int, hash long, words int>>"]))
 
 
-def common_lines(measured: DataFrame, max_documents: int, max_share: float, max_line_words: int) -> DataFrame:
+def common_lines(measured: DataFrame, docs: DataFrame, max_documents: int, max_share: float) -> DataFrame:
     """``host`` and ``hash`` of the lines above both limits.
 
-    Documents that agree in their longest other line too count once, so that copies
-    of a document do not make its content look like furniture. Nor are lines of more
-    than ``max_line_words`` words furniture.
+    Near duplicates count as one document, so that copies of a document do not make
+    its content look like furniture. They are only looked for among documents with
+    lines that are above the limits when every copy counts.
     """
-    longest = lambda lines: F.array_max(F.transform(lines, lambda x: F.struct(x["words"], x["hash"])))["hash"]
-    short = F.filter("lines", lambda x: x["words"] <= max_line_words)["hash"]
-    # found once for each document, before its lines become rows
-    ends = measured.select("host", "lines", longest(F.col("lines")).alias("first")).select(
-        "host", "first", F.array_distinct(short).alias("hashes"),
-        longest(F.filter("lines", lambda x: x["hash"] != F.col("first"))).alias("other"))
-    each = ends.select("host", F.explode("hashes").alias("hash"), "first", "other")
-    witness = F.when(F.col("hash") == F.col("first"), F.col("other")).otherwise(F.col("first"))
-    seen = (each.select("host", "hash", F.coalesce(witness, F.col("hash")).alias("witness")).distinct()
-            .groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") > max_documents))
     sizes = measured.groupBy("host").agg(F.count("*").alias("of")).withColumnRenamed("host", "h")
-    return (seen.join(sizes, F.col("host").eqNullSafe(F.col("h")))
-            .where(F.col("n") > F.col("of") * max_share).select("host", "hash"))
+
+    def above(counted: DataFrame) -> DataFrame:
+        return (counted.where(F.col("n") > max_documents).join(sizes, F.col("host").eqNullSafe(F.col("h")))
+                .where(F.col("n") > F.col("of") * max_share).select("host", "hash"))
+
+    each = measured.select("key", "host", F.explode(F.array_distinct(F.col("lines.hash"))).alias("hash"))
+    often = stored(above(each.groupBy("host", "hash").agg(F.count("*").alias("n"))))
+    if often.isEmpty():
+        return often
+    held = stored(each.join(small(often.toDF("h", "x")), F.col("host").eqNullSafe(F.col("h")) & (F.col("hash") == F.col("x")))
+                  .select("key", "host", "hash"))
+    holders = docs.join(small(held.select("key").distinct()), "key", "left_semi")
+    groups = (similar_documents(holders.select(F.col("key").alias("doc_id"), "text"))
+              .select(F.col("doc_id").alias("key"), F.col("component_id").alias("group")).distinct())
+    return above(held.join(groups, "key").select("host", "hash", "group").distinct()
+                 .groupBy("host", "hash").agg(F.count("*").alias("n")))
 
 
 def judge_documents(docs: DataFrame, host: str = "source", max_documents: int = 5, max_share: float = 0.005,
-                    max_line_words: int = 40, min_left: float = 0.2, min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:
+                    min_left: float = 0.2, min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:
     """Measures and verdict of every document, with the numbers of its ``common`` lines.
 
     ``docs`` has ``doc_id``, ``text`` and the ``host`` column. A document fails the base
     rules with fewer than ``min_words`` words or too many in repeated windows. It is
     also rejected if lines that more than ``max_documents`` documents and
     ``max_share`` of its host's documents share leave less than ``min_left`` of its
-    words. A null text has no words and fails; rows without a host form one host;
-    repeated rows count once in line counts and are all returned.
+    words; near duplicates count as one there. A null text has no words and fails;
+    rows without a host form one host; repeated rows are all returned.
     """
     own = docs.select(row_key("doc_id", "text").alias("key"), "doc_id", F.col(host).alias("host"), "text")
     measured = stored(document_measures(own))
-    common = common_lines(measured, max_documents, max_share, max_line_words).toDF("h", "x")
+    common = stored(common_lines(measured, own, max_documents, max_share)).toDF("h", "x")
     lines = measured.select("key", "host", F.explode("lines").alias("l")).select("key", "host", "l.*").distinct()
     found = (lines.join(common, F.col("host").eqNullSafe(F.col("h")) & (F.col("hash") == F.col("x")))
              .groupBy("key").agg(F.sum("words").alias("gone"), F.sort_array(F.collect_set("line")).alias("common")))
