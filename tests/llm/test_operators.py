@@ -192,6 +192,20 @@ def test_recurring_templates_are_dropped_but_once(spark, none):
     assert out.count() == len(rows) and line_templates.drop_recurring_lines(none).count() == 0
 
 
+def test_changed_passages_are_found_by_proximity(spark):
+    item = [f"w{i}" for i in range(60)]
+    changed = [x for i, x in enumerate(item) for x in ([f"new{i}"] if i % 12 == 5 else [x, "more"] if i % 12 == 11 else [x])]
+    far = [x for w in item for x in (w, "and", "so", "on")]
+    texts = [["before"] * 9 + changed, far, words(300), item[:9]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "key bigint, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, None)], "item bigint, text string")
+    assert decontaminate.passages(docs, benchmark).count() == 0
+    found = decontaminate.near_passages(docs, benchmark).collect()
+    assert {(r.key, r.item) for r in found} == {(0, 1)}
+    covered = {at for r in found for at in range(r.start, r.end + 1)}
+    assert min(covered) >= 9 and len(covered) >= 55 and all(r.end - r.start < 33 for r in found)
+
+
 def test_contamination_equals_a_scan(docs, none, spark):
     items = [(1, PASSAGE), (1, PASSAGE), (2, "one, TWO"), (3, None), (4, "..."), (None, " ".join(BASE[50:70]))]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")

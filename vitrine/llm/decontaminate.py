@@ -5,6 +5,9 @@ of the window's rarest word. Less an offset, a posting is the place where the it
 would begin in the document. The documents found there are indexed by word and
 position, and the item's words, moved to that place, are intersected with them.
 Runs of a window's length or more are exact occurrences.
+
+Passages with changed, moved or inserted words are found by proximity: most words of
+a part of the item, in any order, within a short stretch of the document.
 """
 
 from __future__ import annotations
@@ -54,6 +57,39 @@ def passages(docs: DataFrame, benchmark: DataFrame, width: int = 13) -> DataFram
             .select("key", "item", "start", "at"))
 
 
+def near_passages(docs: DataFrame, benchmark: DataFrame, width: int = 13, percent: int = 80,
+                  stretch_percent: int = 125) -> DataFrame:
+    """``key``, ``item``, ``start`` and ``end``: the first and last word of each stretch of a
+    document that has at least ``percent`` of the distinct words of a part of an item.
+
+    ``docs`` and ``benchmark`` are as for :func:`passages`. Parts have ``2 * width`` words and
+    begin every ``width`` words; a shorter item is one part. A stretch is at most
+    ``stretch_percent`` of its part's length. Stretches may overlap.
+    """
+    n = F.size("words")
+    begins = F.sequence(F.lit(0), F.greatest(n - width - 1, F.lit(0)), F.lit(width))
+    parts = (benchmark.select("item", words_of(F.col("text")).alias("words")).where(n > 0)
+             .select("item", F.posexplode(F.transform(begins, lambda b: F.slice("words", b + 1, 2 * width))).alias("part", "words"))
+             .select("item", "part", F.ceil(n * stretch_percent / 100).alias("span"), F.array_distinct("words").alias("words")))
+    parts = stored(parts.select("item", "part", "span", n.alias("n"), F.ceil(n * percent / 100).alias("need"),
+                                F.explode("words").alias("word")))
+    tokens = docs.select("key", F.posexplode(words_of(F.col("text"))).alias("at", "word"))
+    counts = tokens.join(parts.select("word").distinct(), "word").groupBy("word").agg(F.count("*").alias("times"))
+    # a stretch that lacks all of these has too few of the others
+    rank = F.row_number().over(Window.partitionBy("item", "part").orderBy(F.coalesce("times", F.lit(0)), "word"))
+    rare = (parts.join(counts, "word", "left").withColumn("rank", rank)
+            .where(F.col("rank") <= F.col("n") - F.col("need") + 1).select("item", "part", "word"))
+    likely = stored(tokens.join(rare, "word").select("key", "item", "part").distinct())
+    near = docs.join(small(likely.select("key").distinct()), "key", "left_semi").select(
+        "key", F.posexplode(words_of(F.col("text"))).alias("at", "word")).distinct()
+    # positions in millionths of the part's span, so that one frame fits every part
+    stretch = (Window.partitionBy("key", "item", "part").orderBy(F.expr("at * 1000000L div span"))
+               .rangeBetween(-999_998, 0))
+    return (likely.join(parts, ["item", "part"]).join(near, ["key", "word"])
+            .withColumn("held", F.size(F.collect_set("word").over(stretch))).withColumn("start", F.min("at").over(stretch))
+            .where(F.col("held") >= F.col("need")).select("key", "item", "start", F.col("at").alias("end")).distinct())
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13, percent: int = 5) -> DataFrame:
     """Per document, its words, those inside benchmark passages, and the ``items`` they come from.
 
