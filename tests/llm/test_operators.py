@@ -192,6 +192,16 @@ def test_recurring_templates_are_dropped_but_once(spark, none):
     assert out.count() == len(rows) and line_templates.drop_recurring_lines(none).count() == 0
 
 
+def test_leaves_hold_several_templates_among_prose(spark):
+    name = lambda: "".join(random.choices("abcdefgh", k=12))
+    lines = [x for _ in range(5) for x in (f"It was the user {name()} who wrote this reply here",
+                                           f"It was the shop {name()} that sold these nice goods")]
+    prose = ["It was the " + " ".join(name() for _ in range(7)) for _ in range(200)]
+    rows = [(i, f"{x}\nshort") for i, x in enumerate([*lines, *prose])]
+    got = {r.doc_id: r.n_dropped for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == {i: int(2 <= i < 10) for i in range(210)}
+
+
 def test_changed_passages_are_found_by_proximity(spark):
     item = [f"w{i}" for i in range(60)]
     changed = [x for i, x in enumerate(item) for x in ([f"new{i}"] if i % 12 == 5 else [x, "more"] if i % 12 == 11 else [x])]

@@ -2,10 +2,11 @@
 
 Lines that programs write differ in a few fields: a date, a name, a count. The tree
 has a fixed depth: a line goes to the leaf of its token count and leading tokens.
-In a leaf, the positions where most lines agree are constant and the others are
-fields. Lines that keep to the constants follow the leaf's template; any other line
-is a template of its own. Templates that recur across documents are dropped, but
-for the document where each is met first.
+A leaf holds any number of templates: of each line, the tokens that most lines of the
+leaf have at their positions are constant and the rest are fields, and lines with the
+same constants follow one template. How many other lines the leaf has does not matter.
+Templates that recur across documents are dropped, but for the document where each
+is met first.
 """
 
 from __future__ import annotations
@@ -21,26 +22,29 @@ def _masked(line: Column) -> Column:
 
 
 def line_groups(docs: DataFrame, min_tokens: int, lead: int, constant: float) -> DataFrame:
-    """``key``, ``doc_id``, ``line`` number and ``template`` of the lines of ``min_tokens`` or more."""
+    """``key``, ``doc_id``, ``line`` number, ``n`` tokens and ``template`` of the lines of ``min_tokens`` or more."""
     lines = docs.select("key", "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
     lines = lines.withColumn("words", _masked(F.col("words")))
     n = F.length("words") - F.length(F.replace("words", F.lit(" "))) + 1
     lines = lines.withColumn("n", n).where(F.col("n") >= min_tokens).select(
         "key", "doc_id", "line", "n", "words", F.xxhash64("words").alias("hash"),
         F.xxhash64("n", F.substring_index("words", " ", lead)).alias("leaf"))
-    placed = stored(lines.drop("words", "n"))
+    placed = stored(lines.drop("words"))
 
     variants = placed.groupBy("leaf", "hash").agg(F.lit(1).alias("one"))
     mixed = variants.groupBy("leaf").agg(F.count("*").alias("variants")).where("variants > 1")
-    texts = (lines.join(mixed, "leaf").groupBy("leaf", "hash", "n").agg(F.first("words").alias("words")))
-    tokens = stored(texts.select("leaf", "hash", "n", F.posexplode(F.split("words", " ")).alias("at", "token")))
-    agreed = (tokens.groupBy("leaf", "n", "at", "token").agg(F.count("*").alias("times"))
-              .groupBy("leaf", "n", "at").agg(F.max(F.struct("times", "token")).alias("top"), F.sum("times").alias("all"))
-              .where(F.col("top.times") * 2 > F.col("all")).select("leaf", "at", F.col("top.token").alias("token")))
-    follow = (tokens.join(agreed, ["leaf", "at", "token"]).groupBy("leaf", "hash", "n").agg(F.count("*").alias("same"))
-              .where(F.col("same") >= F.col("n") * constant).select("hash", F.col("leaf").alias("shared")))
+    texts = lines.join(mixed, "leaf").groupBy("leaf", "hash", "n").agg(F.first("words").alias("words"))
+    # the lines of a leaf agree in the leading tokens
+    tokens = stored(texts.select("leaf", "hash", "n", F.posexplode(F.split("words", " ")).alias("at", "token"))
+                    .where(F.col("at") >= lead).select("leaf", "hash", "n", F.xxhash64("leaf", "at", "token").alias("place")))
+    times = tokens.groupBy("place").agg(F.count("*").alias("times")).where("times > 1")
+    constants = F.greatest(F.ceil(F.col("n") * constant).cast("int") - lead, F.lit(1))
+    ranked = F.sort_array(F.collect_list(F.struct("times", "place")), asc=False)["place"]
+    follow = (tokens.join(times, "place").groupBy("leaf", "hash", "n").agg(ranked.alias("ranked"))
+              .where(F.size("ranked") >= constants)
+              .select("hash", F.xxhash64("leaf", F.sort_array(F.slice("ranked", F.lit(1), constants))).alias("shared")))
     return placed.join(follow, "hash", "left").select(
-        "key", "doc_id", "line", F.coalesce("shared", "hash").alias("template"))
+        "key", "doc_id", "line", "n", F.coalesce("shared", "hash").alias("template"))
 
 
 def recurring_lines(docs: DataFrame, min_documents: int = 3, min_tokens: int = 5, lead: int = 3,
