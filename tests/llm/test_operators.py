@@ -202,6 +202,13 @@ def test_leaves_hold_several_templates_among_prose(spark):
     assert got == {i: int(2 <= i < 10) for i in range(210)}
 
 
+def test_long_lines_recur_from_two_documents_on(spark):
+    passage, line = " ".join(words(51)), " ".join(words(50))
+    rows = [(i, f"{passage}\n{' '.join(words(90))}\n{line}") for i in range(2)]
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == {0: rows[0][1], 1: rows[1][1].split("\n", 1)[1]}
+
+
 def test_changed_passages_are_found_by_proximity(spark):
     item = [f"w{i}" for i in range(60)]
     changed = [x for i, x in enumerate(item) for x in ([f"new{i}"] if i % 12 == 5 else [x, "more"] if i % 12 == 11 else [x])]

@@ -48,17 +48,19 @@ def line_groups(docs: DataFrame, min_tokens: int, lead: int, constant: float) ->
 
 
 def recurring_lines(docs: DataFrame, min_documents: int = 3, min_tokens: int = 5, lead: int = 3,
-                    constant: float = 0.7) -> DataFrame:
+                    constant: float = 0.7, long_line: int = 50) -> DataFrame:
     """``key`` and the ``dropped`` line numbers of documents with recurring lines.
 
-    A template recurs if ``min_documents`` documents or more have it. The one with the
+    A template recurs if ``min_documents`` documents or more have it; of more than
+    ``long_line`` tokens, which do not meet by chance, two are enough. The one with the
     smallest ``doc_id`` keeps its lines.
     """
     lines = stored(line_groups(docs, min_tokens, lead, constant))
-    documents = lines.groupBy("template", "key").agg(F.min("doc_id").alias("doc_id"))
+    documents = lines.groupBy("template", "key").agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("tokens"))
+    enough = F.when(F.col("tokens") > long_line, min(2, min_documents)).otherwise(min_documents)
     recurring = (documents.groupBy("template")
-                 .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "key")).alias("first"))
-                 .where(F.col("n") >= min_documents).select("template", F.col("first.key").alias("keeper")))
+                 .agg(F.count("*").alias("n"), F.max("tokens").alias("tokens"), F.min(F.struct("doc_id", "key")).alias("first"))
+                 .where(F.col("n") >= enough).select("template", F.col("first.key").alias("keeper")))
     return (lines.join(recurring, "template").where("key != keeper")
             .groupBy("key").agg(F.collect_set("line").alias("dropped")))
 
