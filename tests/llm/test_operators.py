@@ -305,6 +305,21 @@ def test_surrogates_keep_format_and_identity(spark, none):
     assert out.count() == 6 and surrogates.replace_entities(none, "secret").count() == 0
 
 
+def test_surrogates_link_short_and_full_forms(spark):
+    text = ("Mr John Smith came. Smith said: call +1 (555) 010-9999 or 555-010-9999. Mr Smith's card. SMITH left with John. "
+            "Prof. Dr. Jones and Ms Jones met Dr Lee Miller The Second. The end, Miller.")
+    out = surrogates.replace_entities(spark.createDataFrame([(1, text), (2, "Smith alone")], "doc_id bigint, text string"), "secret")
+    got = {r.doc_id: r.text for r in out.collect()}
+    name = r"([A-Z][a-z]+)"
+    m = re.fullmatch(rf"Mr {name} {name} came\. {name} said: call \+1 \((\d+)\) (\d+)-(\d+) or (\d+)-(\d+)-(\d+)\. Mr {name}'s card\. "
+                     rf"([A-Z]+) left with {name}\. Prof\. Dr\. {name} and Ms {name} met Dr {name} {name} {name} Second\. "
+                     rf"The end, {name}\.", got[1])
+    assert m, got[1]
+    g = m.groups()
+    assert g[1] == g[2] == g[9] == g[10].capitalize() and g[0] == g[11] and g[3:6] == g[6:9] and g[12] == g[13] and g[15] == g[17]
+    assert not re.search("(?i)smith|john|jones|lee|miller|010-9999", got[1]) and got[2] == "Smith alone"
+
+
 def test_surrogates_never_collide(spark):
     entities = spark.range(3000).select(F.lit("latin male").alias("kind"), F.col("id").cast("string").alias("plain"))
     few = entities.union(spark.range(80).select(F.lit("email"), F.concat(F.char(97 + F.col("id") % 26), F.floor(F.col("id") / 26).cast("string"), F.lit("@a.test"))))
