@@ -8,8 +8,8 @@
    that these form hold every possible pair.
 3. Linking: within a family, sets are put in order of size and probed through an
    index of their shingles. A probe skips the part of every index list whose sizes
-   cannot match. Sets already known to belong together take their answers from
-   the set that found them, and are not probed again.
+   cannot match. Sets of the largest group found so far are not probed: every set
+   outside it is, and finds its links to them.
 """
 
 from __future__ import annotations
@@ -135,9 +135,8 @@ def _low(hashes: np.ndarray) -> bytes:
 def link_sets(ids: np.ndarray, hashes: np.ndarray, ends: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect all sets that similar pairs connect, as two arrays of ids.
 
-    Set ``i`` is ``hashes[ends[i]:ends[i + 1]]``; the sets come in order of size. Once
-    a set's answers are known, those of the sets in the largest group follow from
-    them as far as the group goes, and every set outside it is probed itself.
+    Set ``i`` is ``hashes[ends[i]:ends[i + 1]]``; the sets come in order of size. Sets
+    of the largest group are not probed, since every set outside it is probed itself.
     """
     n, sizes = len(ids), np.diff(ends)
     names, codes = np.unique(hashes, return_inverse=True)
@@ -145,6 +144,7 @@ def link_sets(ids: np.ndarray, hashes: np.ndarray, ends: np.ndarray, percent: in
     order = np.argsort(codes, kind="stable")
     lists, starts = owner[order], np.searchsorted(codes[order], np.arange(len(names) + 1))
     group = np.arange(n)
+    places = codes[order] * n + lists  # every index list in order of size
     weight = np.add.reduceat(np.diff(starts)[codes], ends[:-1])
     left, right = [], []
     main = -1
@@ -154,8 +154,8 @@ def link_sets(ids: np.ndarray, hashes: np.ndarray, ends: np.ndarray, percent: in
         low, high = np.searchsorted(sizes * 100, percent * sizes[i]), np.searchsorted(
             sizes * percent, 100 * sizes[i], "right")
         own = codes[ends[i]:ends[i + 1]]
-        near = lists[gather(starts[own], starts[own + 1] - starts[own])]
-        near = near[(near >= low) & (near < high)]
+        begin, end = np.searchsorted(places, own * n + low), np.searchsorted(places, own * n + high)
+        near = lists[gather(begin, end - begin)]
         both = np.bincount(near - low, minlength=high - low)
         alike = low + np.flatnonzero(100 * both >= percent * (sizes[i] + sizes[low:high] - both))
         for other in np.unique(group[alike]):
