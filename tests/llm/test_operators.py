@@ -327,6 +327,16 @@ def test_surrogates_never_collide(spark):
     assert len(found) == 3080 == len({(r.kind, r.surrogate) for r in found}) == len({(r.kind, r.plain) for r in found})
 
 
+def test_scan_finds_short_assigned_values(spark):
+    text = ("password = \"hunter2abc\" and api_key: 'k9', DB_PASSWORD=correct-horse; token=0123456789abcdef0123 "
+            "then build-0123456789-abcdef but no passwords here")
+    found = secret_scan.scan(spark.createDataFrame([(1, text, "a")], "doc_id bigint, text string, source string")).collect()
+    assert [(r.before, r.value) for r in found] == [
+        ("password", "hunter2abc"), ("api_key", "k9"), ("db_password", "correct-horse"), ("token", "0123456789abcdef0123"),
+        ("then", "build-0123456789-abcdef")]
+    assert all(text[r.start:].startswith(r.value) for r in found)
+
+
 def test_forest_removes_false_findings(spark, none):
     hexa = lambda n: "".join(random.choices("0123456789abcdef", k=n))
     rows = []

@@ -1,6 +1,7 @@
 """Secrets in texts, with a random forest that removes false findings.
 
-A scan finds long runs of letters and digits. Whether one is a secret shows in its
+A scan finds long runs of letters and digits, and values of any length that are
+assigned to names like ``password``. Whether one is a secret shows in its
 length, how often it changes between kinds of characters, how much of it is made of
 dictionary words, where it was found and which words stand beside it. The forest
 learns these from findings that people or rules have labelled.
@@ -23,11 +24,32 @@ from vitrine.llm.tables import stored
 from vitrine.llm.words import slices
 
 _RUN = re.compile(r"[A-Za-z0-9_/+-]{16,}")
+_SIGN = re.compile("[=:]+>?")
+_NAME = re.compile(r"""(?:passw(?:or)?d|passphrase|pwd|secret|token|credential|(?:api|access|private)[_-]?key)\w{0,20}["']?\s{0,3}$""",
+                   re.IGNORECASE)
+_VALUE = re.compile(r"""\s{0,3}(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;()<>{}\[\]]+))""")
 _WORD = re.compile(r"\w+")
 
 
+def _spans(text: str) -> list[tuple[int, int]]:
+    """Where the candidates of a text begin and end; a run inside an assigned value is part of it."""
+    spans = []
+    for sign in _SIGN.finditer(text):
+        if (not spans or spans[-1][1] <= sign.start()) and _NAME.search(text[max(0, sign.start() - 45):sign.start()]):
+            if value := _VALUE.match(text, sign.end()):
+                spans.append(value.span(value.lastindex))
+    inside, k = list(spans), 0
+    for m in _RUN.finditer(text):
+        while k < len(inside) and inside[k][1] <= m.start():
+            k += 1
+        if any(c.isdigit() for c in m[0]) and not (k < len(inside) and inside[k][0] <= m.start()):
+            spans.append(m.span())
+    return sorted(spans)
+
+
 def scan(docs: DataFrame, path: str = "source") -> DataFrame:
-    """A row per run of 16 or more letters, digits and ``_/+-`` with a digit among them.
+    """A row per run of 16 or more letters, digits and ``_/+-`` with a digit among them, and
+    per value assigned to a name that tells of a secret.
 
     ``docs`` has ``doc_id``, ``text`` and the ``path`` column. Returns ``doc_id``, ``path``,
     ``start`` (in characters), ``value``, and the last word ``before`` and the first
@@ -38,13 +60,12 @@ def scan(docs: DataFrame, path: str = "source") -> DataFrame:
         for batch in slices(batches, "text"):
             at, rows = [], []
             for i, text in enumerate(batch.column("text").to_pylist()):
-                for m in _RUN.finditer(text or ""):
-                    if any(c.isdigit() for c in m[0]):
-                        before = _WORD.findall(text[max(0, m.start() - 40):m.start()])
-                        after = _WORD.findall(text[m.end():m.end() + 40])
-                        at.append(i)
-                        rows.append((m.start(), m[0], before[-1].lower() if before else "",
-                                     after[0].lower() if after else ""))
+                for begin, end in _spans(text or ""):
+                    before = _WORD.findall(text[max(0, begin - 40):begin])
+                    after = _WORD.findall(text[end:end + 40])
+                    at.append(i)
+                    rows.append((begin, text[begin:end], before[-1].lower() if before else "",
+                                 after[0].lower() if after else ""))
             start, *texts = zip(*rows) if rows else ((), (), (), ())
             own = batch.take(pa.array(at, pa.int32()))
             yield pa.RecordBatch.from_arrays(
@@ -94,11 +115,13 @@ def train(labelled: DataFrame, most: int = 20_000, trees: int = 30, seed: int =
 def find_secrets(docs: DataFrame, labelled: DataFrame, path: str = "source", threshold: float = 0.5) -> DataFrame:
     """Every finding in ``docs`` with its ``probability`` and whether it is a ``secret``.
 
-    ``labelled`` has the columns of :func:`scan` and ``label``. Where it holds one label
+    ``labelled`` has the columns of :func:`scan` and ``label``; rows without a label are
+    not learnt from. Where it holds one label
     only, every finding gets that one; without labels every finding is kept as a secret.
     """
     known = stored(dictionary(docs))
-    findings = described(scan(docs, path), known)
+    findings = described(stored(scan(docs, path)), known)
+    labelled = stored(labelled.where("label IS NOT NULL"))
     labels = [r.label for r in labelled.select("label").distinct().limit(2).collect()]
     if len(labels) < 2:
         scored = findings.withColumn("probability", F.lit(float(labels[0] if labels else 1)))
