@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import (decontaminate, jaccard, line_templates, packing, quality, sharding, surrogates,
+from vitrine.llm import (decontaminate, html_text, jaccard, line_templates, packing, quality, sharding, surrogates,
                          token_files, warc)
 from vitrine.llm.tables import shared_folder
 
@@ -72,3 +72,9 @@ def benchmark_contamination(spark: SparkSession, path: str) -> DataFrame:
 def documents_with_surrogates(spark: SparkSession, path: str, key: str = "vitrine") -> DataFrame:
     """Every document with surrogates for its personal data. Keep a production ``key`` secret."""
     return surrogates.replace_entities(table(spark, path, "documents"), key)
+
+
+def main_texts(spark: SparkSession, path: str) -> DataFrame:
+    """The main text of every page, without menus, adverts and the like."""
+    found = html_text.extract_text(table(spark, path, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
