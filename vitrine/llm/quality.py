@@ -1,7 +1,8 @@
 """Document quality rules, with the lines that many documents of a host repeat.
 
-A line that different documents of one host share is page furniture, not content.
-Such lines are removed, and a document that consists mostly of them is rejected.
+A line that many documents of one host share is page furniture, not content. Such
+lines stay only in the document that has them first, and a document that consists
+mostly of them is rejected.
 """
 
 from __future__ import annotations
@@ -16,8 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.jaccard import similar_documents
-from vitrine.llm.tables import row_key, small, stored
+from vitrine.llm.tables import keyed, row_key, stored
 from vitrine.llm.words import slices, split_words
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -52,10 +52,11 @@ def repeated_words(codes: np.ndarray, bounds: np.ndarray, width: int = 3) -> np.
 def document_measures(docs: DataFrame) -> DataFrame:
     """Counts over each whole text, and its lines as hashes.
 
-    ``docs`` has ``key``, ``doc_id``, ``host`` and ``text``. ``lines`` holds, for each
+    ``docs`` has ``key``, ``same``, ``doc_id``, ``host`` and ``text``. ``lines`` holds, for each
     line with a word, its number, the hash of the line in lower case with numbers
     alike, and its words.
     """
+    names = ("key", "same", "doc_id", "host")
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,39 +79,29 @@ def document_measures(docs: DataFrame) -> DataFrame:
             columns = [np.diff(bounds), _sums(chars, bounds), _sums(marks, ends), np.array(repeats, np.int64),
                        repeated_words(codes, bounds)]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("key", "doc_id", "host")),
+                [*(batch.column(c) for c in names),
                  *(pa.array(c.astype(np.int64)) for c in columns), pa.array(lines, line_type)],
-                names=["key", "doc_id", "host", *counts, "lines"])
+                names=[*names, *counts, "lines"])
 
-    kinds = [f"{c} {docs.schema[c].dataType.simpleString()}" for c in ("key", "doc_id", "host")]
-    return docs.select("key", "doc_id", "host", "text").mapInArrow(measure, ", ".join(
+    kinds = [f"{c} {docs.schema[c].dataType.simpleString()}" for c in names]
+    return docs.select(*names, "text").mapInArrow(measure, ", ".join(
         [*kinds, *(f"{c} long" for c in counts), "lines array<struct<line int, hash long, words int>>"]))
 
 
-def common_lines(measured: DataFrame, docs: DataFrame, max_documents: int, max_share: float) -> DataFrame:
-    """``host`` and ``hash`` of the lines above both limits.
+def common_lines(measured: DataFrame, max_documents: int, max_share: float) -> DataFrame:
+    """``h``, ``x`` and ``keeper``: host and hash of each line that more of the host's documents
+    hold than both limits allow, and the text that has it first.
 
-    Near duplicates count as one document, so that copies of a document do not make
-    its content look like furniture. They are only looked for among documents with
-    lines that are above the limits when every copy counts.
+    Documents of equal text count once, in the lines and in the host.
     """
-    sizes = measured.groupBy("host").agg(F.count("*").alias("of")).withColumnRenamed("host", "h")
-
-    def above(counted: DataFrame) -> DataFrame:
-        return (counted.where(F.col("n") > max_documents).join(sizes, F.col("host").eqNullSafe(F.col("h")))
-                .where(F.col("n") > F.col("of") * max_share).select("host", "hash"))
-
-    each = measured.select("key", "host", F.explode(F.array_distinct(F.col("lines.hash"))).alias("hash"))
-    often = stored(above(each.groupBy("host", "hash").agg(F.count("*").alias("n"))))
-    if often.isEmpty():
-        return often
-    held = stored(each.join(small(often.toDF("h", "x")), F.col("host").eqNullSafe(F.col("h")) & (F.col("hash") == F.col("x")))
-                  .select("key", "host", "hash"))
-    holders = docs.join(small(held.select("key").distinct()), "key", "left_semi")
-    groups = (similar_documents(holders.select(F.col("key").alias("doc_id"), "text"))
-              .select(F.col("doc_id").alias("key"), F.col("component_id").alias("group")).distinct())
-    return above(held.join(groups, "key").select("host", "hash", "group").distinct()
-                 .groupBy("host", "hash").agg(F.count("*").alias("n")))
+    texts = stored(measured.groupBy("host", "same").agg(F.min("doc_id").alias("doc_id"), F.first("lines").alias("lines"))
+                   .select("host", "same", "doc_id", F.array_distinct("lines.hash").alias("hashes")))
+    sizes = texts.groupBy(F.col("host").alias("h")).agg(F.count("*").alias("of"))
+    often = (texts.select("host", F.struct("doc_id", "same").alias("first"), F.explode("hashes").alias("x"))
+             .groupBy("host", "x").agg(F.count("*").alias("n"), F.min("first").alias("first"))
+             .where(F.col("n") > max_documents))
+    return (often.join(sizes, F.col("host").eqNullSafe(F.col("h"))).where(F.col("n") > F.col("of") * max_share)
+            .select("h", "x", F.col("first.same").alias("keeper")))
 
 
 def judge_documents(docs: DataFrame, host: str = "source", max_documents: int = 5, max_share: float = 0.005,
@@ -119,21 +110,23 @@ def judge_documents(docs: DataFrame, host: str = "source", max_documents: int =
 
     ``docs`` has ``doc_id``, ``text`` and the ``host`` column. A document fails the base
     rules with fewer than ``min_words`` words or too many in repeated windows. It is
-    also rejected if lines that more than ``max_documents`` documents and
-    ``max_share`` of its host's documents share leave less than ``min_left`` of its
-    words; near duplicates count as one there. A null text has no words and fails;
+    also rejected if its common lines leave less than ``min_left`` of its words: lines that
+    more than ``max_documents`` documents and ``max_share`` of its host's documents hold.
+    The document that has such a line first keeps it, so a text with many near copies stays once;
+    equal texts count as one document and fare alike. A null text has no words and fails;
     rows without a host form one host; repeated rows are all returned.
     """
-    own = docs.select(row_key("doc_id", "text").alias("key"), "doc_id", F.col(host).alias("host"), "text")
+    own = docs.select(row_key("doc_id", "text").alias("key"), row_key("text").alias("same"), "doc_id",
+                      F.col(host).alias("host"), "text")
     measured = stored(document_measures(own))
-    common = stored(common_lines(measured, own, max_documents, max_share)).toDF("h", "x")
-    lines = measured.select("key", "host", F.explode("lines").alias("l")).select("key", "host", "l.*").distinct()
-    found = (lines.join(common, F.col("host").eqNullSafe(F.col("h")) & (F.col("hash") == F.col("x")))
-             .groupBy("key").agg(F.sum("words").alias("gone"), F.sort_array(F.collect_set("line")).alias("common")))
+    common = stored(common_lines(measured, max_documents, max_share))
+    lines = measured.select("key", "same", "host", F.explode("lines").alias("l")).select("key", "same", "host", "l.*")
+    found = (lines.join(common, F.col("host").eqNullSafe(F.col("h")) & (F.col("hash") == F.col("x")) & (F.col("same") != F.col("keeper")))
+             .select("key", "line", "words").distinct().groupBy("key").agg(F.sum("words").alias("gone"), F.sort_array(F.collect_set("line")).alias("common")))
     base_failed = (F.col("n_words") < min_words) | (
         F.col("n_repeat_words") * 100 > F.col("n_words") * max_repeat_percent)
     left = F.col("n_words") - F.coalesce("gone", F.lit(0))
-    return (measured.drop("lines", "host").join(found, "key", "left")
+    return (measured.drop("lines", "host", "same").join(found, "key", "left")
             .withColumn("base_failed", base_failed)
             .withColumn("kept", ~base_failed & (left >= F.col("n_words") * min_left)).drop("gone"))
 
@@ -141,8 +134,8 @@ def judge_documents(docs: DataFrame, host: str = "source", max_documents: int =
 def keep_good_documents(docs: DataFrame, **limits) -> DataFrame:
     """``docs`` without rejected documents, and without common lines in the others."""
     verdicts = (judge_documents(docs, **limits).where("kept")
-                .select(F.col("key").alias("_key"), F.col("common").alias("_common")).dropDuplicates(["_key"]))
-    text = F.when(F.col("_common").isNull(), F.col("text")).otherwise(F.array_join(F.filter(
-        F.split("text", "\n"), lambda x, i: ~F.array_contains(F.col("_common"), i)), "\n"))
-    return (docs.join(verdicts, row_key("doc_id", "text") == F.col("_key"))
-            .withColumn("text", text).select(*docs.columns))
+                .select("key", "common").dropDuplicates(["key"]))
+    text = F.when(F.col("common").isNull(), F.col("row.text")).otherwise(F.array_join(F.filter(
+        F.split("row.text", "\n"), lambda x, i: ~F.array_contains(F.col("common"), i)), "\n"))
+    return keyed(docs, "doc_id", "text").join(verdicts, "key").select(
+        *[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
