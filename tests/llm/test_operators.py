@@ -153,7 +153,9 @@ def test_quality_measures(docs, none):
         w = re.findall(r"[^\x20\x09-\x0D]+", text)
         seen = Counter(tuple(w[k:k + 3]) for k in range(len(w) - 2))
         hit = {k + j for k in range(len(w) - 2) for j in range(3) if seen[tuple(w[k:k + 3])] > 1}
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(w), sum(map(len, w)), len(hit))
+        assert (r.n_symbols, r.n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)))
         assert r.base_failed == (len(w) < 50 or 100 * len(hit) > 50 * len(w))
     assert quality.judge_documents(none).count() == 0
 
@@ -165,7 +167,7 @@ def test_common_lines_go_and_depleted_documents_with_them(spark):
     kept = {r.doc_id: r.text for r in quality.keep_good_documents(
         spark.createDataFrame(rows, "doc_id bigint, text string, source string"), max_repeat_percent=100).collect()}
     assert set(kept) == {r[0] for r in rows} - {100}
-    assert all(kept[i] == rows[i][1].split("\n")[1] for i in range(30))
+    assert kept[0] == rows[0][1] and all(kept[i] == rows[i][1].split("\n")[1] for i in range(1, 30))
     assert kept[200] == rows[-1][1]
 
 
@@ -173,11 +175,60 @@ def test_common_lines_beside_a_long_notice_go_too(spark):
     notice, menu = " ".join(words(70)), "Home News Contact about us"
     own = [" ".join(words(60)) for _ in range(30)]
     rows = [(i, f"{menu}\n{x}\n{notice}", "a") for i, x in enumerate(own)] + [(50, f"{notice}\n{menu}", "a")]
-    copied = "\n".join(" ".join(words(60)) for _ in range(4))
-    rows += [(100 + i, f"{copied} {x}", "a") for i, x in enumerate(VOCABULARY[:20])]  # near copies keep their lines
+    copied = "\n".join(" ".join(words(60)) for _ in range(8))
+    rows += [(100 + i, f"{copied} {x}", "a") for i, x in enumerate(VOCABULARY[:20])]  # one near copy stays
     kept = quality.keep_good_documents(spark.createDataFrame(rows, "doc_id bigint, text string, source string"),
                                        max_repeat_percent=100).collect()
-    assert {r.doc_id: r.text for r in kept} == {**dict(enumerate(own)), **{r[0]: r[1] for r in rows[31:]}}
+    assert {r.doc_id: r.text for r in kept} == {**dict(enumerate(own)), 0: rows[0][1], 100: rows[31][1]}
+
+
+def test_verdicts_equal_a_count_of_documents(spark):
+    """Every measure that decides, by plain loops over the documents of each host."""
+    shared = [" ".join(words(random.randint(1, 40))) for _ in range(12)]
+    rows = [(i, "\n".join([*random.sample(shared, random.randint(0, 6)), " ".join(words(random.randint(5, 60)))]), f"h{i % 2}" if i % 7 else None)
+            for i in range(120)]
+    rows += [(200 + i, *rows[3][1:]) for i in range(9)] + rows[:2]
+    plain = lambda line: " ".join(re.sub(r"\d+", "0", line.lower()).split())
+    holders = {}
+    for host in {r[2] for r in rows}:
+        texts = {}
+        for doc_id, text, own in rows:
+            if own == host:
+                texts[text] = min(doc_id, texts.get(text, doc_id))
+        for text, doc_id in texts.items():
+            for line in {plain(x) for x in text.split("\n")}:
+                holders.setdefault((host, line), []).append((doc_id, text))
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    for r in quality.judge_documents(frame, max_share=0.2, min_left=0.5).collect():
+        _, text, host = next(x for x in rows if x[0] == r.doc_id)
+        n = sum(host == x for _, x in {(x[1], x[2]) for x in rows})
+        common = [x for x in text.split("\n") for h in [holders[host, plain(x)]] if len(h) > 5 and len(h) > 0.2 * n and min(h)[1] != text]
+        left = r.n_words - sum(len(x.split()) for x in common)
+        assert r.kept == (not r.base_failed and left >= 0.5 * r.n_words), r
+
+
+def test_all_pipeline_stages_with_clashing_columns(spark, scratch):
+    """A clean document comes through; one of each fault goes at its stage."""
+    import corpus_pipeline
+    passage = " ".join(words(60))
+    notice = " ".join(words(55))
+    clean = [(i, " ".join(words(150))) for i in range(8)]
+    rows = clean + [(20, "too short"), (21, clean[0][1] + " end"), (22, passage + " " + " ".join(words(30))),
+                    (23, f"{notice}\n{' '.join(words(90))}"), (24, f"{notice}\n{' '.join(words(90))}")]
+    frame = spark.createDataFrame([(*r, "s", 1, 2, 3, 4) for r in rows], "doc_id bigint, text string, source string, key int, _key int, _common int, row int")
+    spark.createDataFrame([(1, passage)], "item_id int, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    frame.write.parquet(f"{scratch}/documents.parquet")
+    docs, gone = frame, []
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        before = {r.doc_id: r.text for r in docs.collect()}
+        docs = stage(spark, docs, scratch)
+        assert docs.columns == frame.columns
+        now = {r.doc_id: r.text for r in docs.collect()}
+        gone.append(({*before} - {*now}, {i for i in now if now[i] != before[i]}))
+    assert gone == [({20}, set()), (set(), {24}), ({21}, set()), ({22}, set())]
+    assert {r.key for r in docs.select("key").collect()} == {1}
+    packed = corpus_pipeline.run(spark, scratch)
+    assert {r.doc_id for r in packed.collect()} == {*range(8), 23, 24}
 
 
 def test_recurring_templates_are_dropped_but_once(spark, none):

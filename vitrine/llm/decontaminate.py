@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.tables import row_key, small, stored
+from vitrine.llm.tables import keyed, row_key, small, stored
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -115,4 +115,4 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13, percen
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **limits) -> DataFrame:
     """``docs`` without contaminated documents."""
     bad = stored(contamination(docs, benchmark, **limits).where("contaminated").select("key"))
-    return docs.join(small(bad), row_key("doc_id", "text") == F.col("key"), "left_anti")
+    return keyed(docs, "doc_id", "text").join(small(bad), "key", "left_anti").select("row.*")

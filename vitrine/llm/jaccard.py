@@ -24,14 +24,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import components
-from vitrine.llm.tables import row_key, small, stored
+from vitrine.llm.tables import keyed, row_key, small, stored
 from vitrine.llm.words import gather, slices, split_words
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                  0xA0761D6478BD642F], np.uint64)
 #: Counters per range of hashes, less one. Unequal shingles that share a counter only
 #: keep a document in for the exact steps.
-_SLOTS = np.uint32((1 << 26) - 1)
+_SLOTS = np.uint32((1 << 25) - 1)
 _DOC = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("size", "<i8"), ("same", "S16"), ("shared", "<i8")])
 
 
@@ -89,12 +89,16 @@ def _shared_counts(docs: DataFrame, width: int, range_size: int) -> DataFrame:
                 one = alone[a:b]
                 own = doc[order[a:b][one]]
                 by_doc = np.argsort(own, kind="stable")
+                many = ranked[a:b][new[a:b] & ~one]
+                if r and not len(own) and not len(many):
+                    continue
+                held, counts = np.unique(own, return_counts=True)
                 rows.append({"range": r, "block": block, "one": _low(ranked[a:b][one][by_doc]),
-                             "counts": np.bincount(own, minlength=len(sizes)).astype("<u4").tobytes(),
-                             "many": _low(ranked[a:b][new[a:b] & ~one]), "about": about.tobytes() if r == 0 else None})
+                             "docs": held.astype("<u4").tobytes(), "counts": counts.astype("<u4").tobytes(),
+                             "many": _low(many), "about": about.tobytes() if r == 0 else None})
             yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
-                ("range", pa.int32()), ("block", pa.int64()), ("one", pa.binary()), ("counts", pa.binary()),
-                ("many", pa.binary()), ("about", pa.binary())]))
+                ("range", pa.int32()), ("block", pa.int64()), ("one", pa.binary()), ("docs", pa.binary()),
+                ("counts", pa.binary()), ("many", pa.binary()), ("about", pa.binary())]))
             block += 1
 
     def count(rows: pa.Table) -> pa.Table:
@@ -111,19 +115,19 @@ def _shared_counts(docs: DataFrame, width: int, range_size: int) -> DataFrame:
             hits = np.concatenate(([0], np.cumsum(times[own & _SLOTS] > 1)))
             ends = np.concatenate(([0], np.cumsum(np.frombuffer(counts, "<u4"), dtype=np.int64)))
             out.append(np.diff(hits[ends]).astype("<u4").tobytes())
-        return pa.table({"block": rows["block"], "shared": pa.array(out, pa.binary()), "about": rows["about"]})
+        return pa.table({"block": rows["block"], "docs": rows["docs"], "shared": pa.array(out, pa.binary()), "about": rows["about"]})
 
     def add(rows: pa.Table) -> pa.Table:
         about = np.frombuffer(next(x for x in rows["about"].to_pylist() if x is not None), _DOC).copy()
-        for shared in rows["shared"].to_pylist():
-            about["shared"] += np.frombuffer(shared, "<u4")
+        for held, shared in zip(rows["docs"].to_pylist(), rows["shared"].to_pylist()):
+            about["shared"][np.frombuffer(held, "<u4")] += np.frombuffer(shared, "<u4")
         ids = about["doc_id"].copy()
         return pa.table({"key": about["key"].copy(), "doc_id": pa.array(ids, mask=ids == np.iinfo(np.int64).min),
                          "size": about["size"].copy(), "same": pa.array(about["same"].tolist(), pa.binary()),
                          "shared": about["shared"].copy()})
 
-    packed = docs.mapInArrow(pack, "range int, block long, one binary, counts binary, many binary, about binary")
-    counted = packed.groupBy("range").applyInArrow(count, "block long, shared binary, about binary")
+    packed = docs.mapInArrow(pack, "range int, block long, one binary, docs binary, counts binary, many binary, about binary")
+    counted = packed.groupBy("range").applyInArrow(count, "block long, docs binary, shared binary, about binary")
     return counted.groupBy("block").applyInArrow(add, "key long, doc_id long, size long, same binary, shared long")
 
 
@@ -169,7 +173,7 @@ def link_sets(ids: np.ndarray, hashes: np.ndarray, ends: np.ndarray, percent: in
     return np.array(left, np.int64), np.array(right, np.int64)
 
 
-def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5, range_size: int = 8_000_000,
+def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5, range_size: int = 4_000_000,
                       block: int = 1000) -> DataFrame:
     """``key``, ``doc_id``, ``n_shingles``, ``component_id`` and ``first_key`` of every document.
 
@@ -267,10 +271,8 @@ def keep_one_of_each(docs: DataFrame, **limits) -> DataFrame:
     """
     found = similar_documents(docs, **limits).where("n_shingles > 0")
     marked = stored(found.groupBy("key").agg(F.min("first_key").alias("first_key"), F.count("*").alias("n"))
-                    .where("key != first_key OR n > 1")
-                    .select(F.col("key").alias("_key"), F.expr("key = first_key").alias("repeated")))
-    key = row_key("doc_id", "text")
-    single = docs.join(small(marked.select("_key")), key == F.col("_key"), "left_anti")
-    repeated = docs.select(key.alias("key"), F.struct(*docs.columns).alias("row")).join(
-        small(marked.where("repeated").select("_key")), F.col("key") == F.col("_key"))
-    return single.union(repeated.groupBy("key").agg(F.first("row").alias("row")).select("row.*"))
+                    .where("key != first_key OR n > 1").select("key", F.expr("key = first_key").alias("repeated")))
+    rows = keyed(docs, "doc_id", "text")
+    single = rows.join(small(marked.select("key")), "key", "left_anti")
+    repeated = rows.join(small(marked.where("repeated").select("key")), "key")
+    return single.union(repeated.groupBy("key").agg(F.first("row").alias("row"))).select("row.*")

@@ -41,6 +41,11 @@ def row_key(*columns: str):
     return F.xxhash64(*[F.struct(F.col(c)) for c in columns])
 
 
+def keyed(docs: DataFrame, *columns: str) -> DataFrame:
+    """``key``, the :func:`row_key` of the named columns, and the whole ``row``, whatever its columns are called."""
+    return docs.select(row_key(*columns).alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+
+
 def small(df: DataFrame, rows: int = 500_000) -> DataFrame:
     """``df`` marked for broadcast if it is found to have at most ``rows`` rows.
 

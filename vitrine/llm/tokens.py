@@ -28,12 +28,12 @@ def tokenizer_file(path: str | None = None) -> str:
 
 
 class WordEncoder:
-    """Ids of whole texts by a word tokenizer; remembers at most ``room`` words."""
+    """Ids of whole texts by a word tokenizer; remembers words in about ``room`` bytes."""
 
-    def __init__(self, path: str, room: int = 1_000_000):
+    def __init__(self, path: str, room: int = 128 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         self._tokenizer = Tokenizer.from_file(path)
-        self._room = room
+        self._room, self._used = room, 0
         self._known: dict[str, bytes] = {"": b""}
         one, two, both = self._encode(["ab.", "cd", "ab.\n cd"])
         if one + two != both or self._encode(["ab"]) + self._encode(["."]) != [one[:-4], one[-4:]]:
@@ -51,11 +51,13 @@ class WordEncoder:
             return np.empty(0, "<u4"), np.zeros(len(texts) + 1, np.int64)
         parts = [m.groups() if (m := _LETTERS_SIGNS.fullmatch(w)) else (w, "")
                  for w in words.dictionary.to_pylist()]
-        if len(self._known) > self._room:
-            self._known = {"": b""}
+        if self._used > self._room:
+            self._known, self._used = {"": b""}, 0
         known = self._known
         new = list({p for pair in parts for p in pair if p not in known})
-        known.update(zip(new, self._encode(new)))
+        codes = self._encode(new)
+        known.update(zip(new, codes))
+        self._used += sum(map(len, codes)) + sum(map(len, new)) + 180 * len(new)  # objects and their places
         coded = [known[a] + known[b] for a, b in parts]
         lengths = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
         ids = np.frombuffer(b"".join(coded), "<u4")

@@ -9,14 +9,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACES = b"\t\n\v\f\r"
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str,
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that the texts of each hold about ``limit`` bytes.
 
-    A single longer text stays whole.
+    A single longer text stays whole. Memory that Arrow no longer needs goes back after
+    each batch, since idle Python workers would keep it.
     """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)
@@ -25,6 +26,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def spaced(texts: pa.Array, lower: bool, spaces: bytes = SPACES) -> pa.Array:
