@@ -78,6 +78,9 @@ def test_intake_counts_each_line_once_over_restarts(setup, spark, scratch):
     late = F.coalesce(F.col("timeArrived") > F.lit(dt.datetime(2027, 1, 10)), F.lit(True))
     feed.where(late).repartition(2).write.parquet(source)
     intake.take_order_lines(spark, source, taken, progress, files_per_batch=1)
+    cat.receipt.write.parquet(f"{scratch}/receipt.parquet")
+    cat.detailreceipt.write.parquet(f"{scratch}/detailreceipt.parquet")
+    intake.store_taken_orders(spark, scratch, taken)
     feed.where(~late).union(feed.limit(20)).repartition(2).write.mode("append").parquet(source)
     lines = intake.take_order_lines(spark, source, taken, progress, files_per_batch=1)
     assert_matches_sql(lines, con, "order_intake_stream", "vitrine.streaming")
@@ -86,6 +89,10 @@ def test_intake_counts_each_line_once_over_restarts(setup, spark, scratch):
     new = lines.where("receiptId is not null").select("receiptId").distinct().join(
         cat.receipt, F.col("receiptId") == F.col("id"), "left_anti").count()
     assert both.receipt.count() == cat.receipt.count() + new
+    for _ in range(2):  # the tables hold each line once, also after another run
+        intake.store_taken_orders(spark, scratch, taken)
+    for name in ("receipt", "detailreceipt"):
+        assert_same_rows(spark_rows(read_table(spark, scratch, name)), spark_rows(both.table(name)))
 
 
 def test_logged_filter_requests_equal_single_requests(setup, spark):

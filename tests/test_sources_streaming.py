@@ -13,7 +13,7 @@ from tests.compare import assert_matches_sql, assert_same_rows, duck_rows, rende
 from tests.conftest import data_dir
 from vitrine import load_catalog
 from vitrine.operators import history, listings
-from vitrine.sources import load, order_lines, records
+from vitrine.sources import batches, load, order_lines, records
 from vitrine.sources.catalog import read_table
 from vitrine.sources.schemas import TABLES
 from vitrine.streaming import jobs as streams
@@ -82,7 +82,7 @@ def test_append_with_ids(setup, spark, scratch):
     assert len(out) == batch.count()
     ids = [r["id"] for r in out]
     assert len(set(ids)) == len(ids) and min(ids) > top
-    after = spark.read.schema(read_table(spark, data_dir(name), "product").schema).parquet(table)
+    after = batches.read_batches(spark, table, cat.product.schema)
     assert after.count() == n_before + len(out)
     stored = after.where(F.col("id") > top).collect()
     assert sorted(map(str, stored)) == sorted(map(str, out))
@@ -96,11 +96,41 @@ def test_bulk_append(setup, spark, scratch):
     batch = batch.unionByName(batch)
     returned = records.bulk_append(table, batch.select("quantity", "productId", "receiptId"))
     assert_same_rows(spark_rows(returned), spark_rows(batch))
-    after = spark.read.parquet(table)
+    after = batches.read_batches(spark, table, cat.detailreceipt.schema)
     assert_same_rows(spark_rows(after),
                      spark_rows(cat.detailreceipt) + spark_rows(batch))
 
 
+def test_stopped_appends_leave_the_tables_unchanged(setup, spark, scratch, monkeypatch):
+    _, cat, _ = setup
+    tables = {"product": cat.product.limit(50), "detailreceipt": cat.detailreceipt.limit(50)}
+    for name, rows in tables.items():
+        rows.write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    now = lambda name: spark_rows(read_table(spark, scratch, name))
+    before = {name: now(name) for name in tables}
+    products, lines = cat.product.limit(5).drop("id"), cat.detailreceipt.limit(7)
+    appends = {"product": lambda: records.append_with_ids(spark, os.path.join(scratch, "product.parquet"), products, os.path.join(scratch, "stage")),
+               "detailreceipt": lambda: records.bulk_append(os.path.join(scratch, "detailreceipt.parquet"), lines, name="monday")}
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:  # all is written, but not yet shown
+        patch.setattr(batches, "show", stop)
+        for append in appends.values():
+            with pytest.raises(KeyboardInterrupt):
+                append()
+    assert {name: now(name) for name in tables} == before
+    broken = lines.withColumn("quantity", F.when(F.col("quantity") > 0, F.raise_error("stopped")).otherwise(1).cast("long"))
+    with pytest.raises(Exception, match="stopped"):  # some tasks fail
+        records.bulk_append(os.path.join(scratch, "detailreceipt.parquet"), broken)
+    assert now("detailreceipt") == before["detailreceipt"]
+    for append in appends.values():
+        append()
+    appends["detailreceipt"]()  # sent again under its name
+    assert [len(now(name)) for name in tables] == [55, 57]
+
+
 def test_order_lines_by_day_write(setup, spark, scratch):
     _, cat, con = setup
     out = os.path.join(scratch, "by_day")

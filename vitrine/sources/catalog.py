@@ -9,6 +9,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.sources.batches import read_batches
 from vitrine.sources.schemas import LOG_SCHEMAS, SCHEMAS, TABLES
 
 
@@ -69,8 +70,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored table or log with its declared schema (no inference pass)."""
-    return spark.read.schema((SCHEMAS | LOG_SCHEMAS)[name]).parquet(table_path(root, name))
+    """Read one stored table or log, appended batches included, with its declared schema (no inference pass)."""
+    return read_batches(spark, table_path(root, name), (SCHEMAS | LOG_SCHEMAS)[name])
 
 
 def load_catalog(spark: SparkSession, root: str, timed_lines_dir: str | None = None,

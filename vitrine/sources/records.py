@@ -1,9 +1,7 @@
 """Record lookups and appends to stored tables.
 
-Appends go through Spark's file commit protocol: task output is written
-under the table's ``_temporary`` folder, which readers ignore, and becomes
-visible only when the job commits, so a stopped job leaves the table as it
-was. (A JDBC sink commits per partition instead and gives no such
+Appends show a whole batch in one step (see ``sources.batches``), so a stopped run leaves
+the table as it was. (A JDBC sink commits per partition instead and gives no such
 guarantee.)
 """
 
@@ -16,6 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrine.sources.batches import publish, read_batches
 from vitrine.sources.schemas import SCHEMAS
 
 
@@ -60,32 +59,27 @@ def append_with_ids(spark: SparkSession, table_dir: str, batch: DataFrame,
     at ``table_dir``, each row with a new id above every existing id.
 
     The batch is first written to a staging folder and numbered from that
-    stored copy, and the numbered rows are staged again before the append,
-    so the returned rows carry exactly the stored ids. Assumes a single
-    writer.
+    stored copy. The table gains all rows in one step or none, and they are
+    returned as stored. Assumes a single writer.
     """
     schema = SCHEMAS["product"]
     run = os.path.join(staging_dir, f"append-{uuid.uuid4().hex}")
     values = [f.name for f in schema.fields if f.name != "id"]
     batch.select(*[F.col(c).cast(schema[c].dataType) for c in values]) \
         .write.parquet(os.path.join(run, "batch"))
-    existing = spark.read.schema(schema).parquet(table_dir)
+    existing = read_batches(spark, table_dir, schema)
     top = existing.agg(F.max("id").alias("m")).first()["m"] or 0
     staged = spark.read.parquet(os.path.join(run, "batch"))
-    keyed = _dense_ids(staged, top).select("id", *values)
-    keyed.write.parquet(os.path.join(run, "keyed"))
-    stored = spark.read.schema(schema).parquet(os.path.join(run, "keyed"))
-    stored.write.mode("append").parquet(table_dir)
-    return stored
+    return publish(_dense_ids(staged, top).select("id", *values), table_dir)
 
 
-def bulk_append(table_dir: str, batch: DataFrame, table: str = "detailreceipt") -> DataFrame:
-    """Append ``batch`` to the table at ``table_dir`` in one job commit.
+def bulk_append(table_dir: str, batch: DataFrame, table: str = "detailreceipt",
+                name: str | None = None) -> DataFrame:
+    """Append ``batch`` to the table at ``table_dir``, all of it or nothing.
 
     Columns are matched by name; nothing is deduplicated or checked.
-    Returns the batch.
+    Returns the rows as stored. A batch sent again under the same ``name`` counts once.
     """
     schema = SCHEMAS[table]
     rows = batch.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    rows.write.mode("append").parquet(table_dir)
-    return rows
+    return publish(rows, table_dir, name)

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.sources.catalog import Catalog
+from vitrine.sources.batches import exists, publish
+from vitrine.sources.catalog import Catalog, read_table, table_path
 from vitrine.sources.schemas import LOG_SCHEMAS
 
 FEED = LOG_SCHEMAS["orderline_feed"]
@@ -42,17 +43,36 @@ def take_order_lines(spark: SparkSession, feed_dir: str, taken_dir: str, checkpo
 
 def taken_lines(spark: SparkSession, taken_dir: str) -> DataFrame:
     """Every line taken, once. Before the first batch there is no folder, and no lines."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(taken_dir)
-    exists = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-    taken = spark.read.schema(FEED).parquet(taken_dir) if exists else spark.createDataFrame([], FEED)
+    taken = (spark.read.schema(FEED).parquet(taken_dir) if exists(spark, taken_dir)
+             else spark.createDataFrame([], FEED))
     return earliest_deliveries(taken).drop("timeArrived").select(
         "lineId", "receiptId", "timeOrder", "productId", "quantity")
 
 
+def missing_orders(taken: DataFrame, receipt: DataFrame) -> DataFrame:
+    """The orders of the lines taken that ``receipt`` lacks, one row each."""
+    return (taken.where(F.col("receiptId").isNotNull()).groupBy(F.col("receiptId").alias("id"))
+            .agg(F.min("timeOrder").alias("timeOrder")).join(receipt, "id", "left_anti"))
+
+
 def with_taken_orders(cat: Catalog, taken: DataFrame) -> Catalog:
     """``cat`` whose order tables hold the lines taken and the orders that they lacked."""
-    orders = (taken.where(F.col("receiptId").isNotNull()).groupBy(F.col("receiptId").alias("id"))
-              .agg(F.min("timeOrder").alias("timeOrder")).join(cat.receipt, "id", "left_anti"))
     lines = taken.select("receiptId", "productId", "quantity")
-    return cat.replace(receipt=cat.receipt.unionByName(orders),
+    return cat.replace(receipt=cat.receipt.unionByName(missing_orders(taken, cat.receipt)),
                        detailreceipt=cat.detailreceipt.unionByName(lines), timed_lines=None)
+
+
+def store_taken_orders(spark: SparkSession, root: str, taken_dir: str, name: str = "taken") -> DataFrame:
+    """Bring the order tables under ``root`` up to date with all lines taken so far; returns these.
+
+    Each table holds them as one batch called ``name``, put in place in one step. A later call replaces
+    it, since an earlier delivery of a known line may have come meanwhile. A run that stops between
+    the tables is completed by the next one: orders come first, so that no line lacks its order.
+    """
+    taken = taken_lines(spark, taken_dir)
+    paths = {t: table_path(root, t) for t in ("receipt", "detailreceipt")}
+    own = f"/batch-{name}/"
+    exported = read_table(spark, root, "receipt").where(~F.col("_metadata.file_path").contains(own)).select("id")
+    publish(missing_orders(taken, exported), paths["receipt"], name, replace=True)
+    publish(taken.select("receiptId", "productId", "quantity"), paths["detailreceipt"], name, replace=True)
+    return taken
