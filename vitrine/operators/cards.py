@@ -119,11 +119,15 @@ def price_cards(listed: DataFrame, offers: DataFrame, *, weighted: bool,
     With ``weighted`` the offers carry ``links`` and multiply ``qty``; a
     product without offers keeps one unpromoted card.
     """
-    joined = listed.join(offers, "id", "left")
     qty = F.col("qty")
     if weighted:
         qty = qty * F.coalesce(F.col("links"), F.lit(1))
-    return joined.select(
+    return priced(listed.join(offers, "id", "left"), qty, keep)
+
+
+def priced(listed: DataFrame, qty: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """Card columns of rows that carry their offered discount ``d`` (NULL: none)."""
+    return listed.select(
         "id", "name", "price", "img_url", qty.cast("bigint").alias("qty"),
         F.col("color").cast("bigint").alias("color"),
         F.col("d").isNotNull().alias("promoted"),

@@ -34,7 +34,7 @@ REQUEST_SALTS = 16
 CARD_ARRAY = T.ArrayType(CARD_TYPE)
 
 
-def _check_paging(start: int | None, limit: int | None = None):
+def check_paging(start: int | None, limit: int | None = None):
     if start is not None and start < 0:
         raise ValueError("start must be >= 0")
     if limit is not None and limit < 0:
@@ -56,7 +56,7 @@ def _ordered_cards(position: str = "position") -> Column:
     return F.transform(items, lambda x: x.getField("_c"))
 
 
-def _price_bounded(products: DataFrame, price_min, price_max) -> DataFrame:
+def price_bounded(products: DataFrame, price_min, price_max) -> DataFrame:
     if price_min is not None:
         products = products.where(F.col("price") >= F.lit(price_min))
     if price_max is not None:
@@ -76,11 +76,16 @@ def filter_products(cat: Catalog, as_of, cateId: int, colors: Sequence[int] = ()
     rows (at least 1), as the shop's filter page does; with ``corrected`` it
     keeps only listed size rows and gives one card per product.
     """
-    _check_paging(start, limit)
+    check_paging(start, limit)
     products = in_scope(card_products(cat, "categoryId"), cat.category, cateId)
-    products = _price_bounded(products, price_min, price_max).drop("categoryId")
+    products = price_bounded(products, price_min, price_max).drop("categoryId")
     listed = cards(cat, as_of, corrected=corrected, products=products, colors=list(colors),
                    sizes=list(sizes))
+    return page_with_total(listed, sort, start, limit)
+
+
+def page_with_total(listed: DataFrame, sort: str | None, start: int, limit: int) -> DataFrame:
+    """One row: the number of cards and the ``limit`` cards from ``start`` on, by price."""
     total = listed.agg(F.count(F.lit(1)).cast("bigint").alias("total"))
     page = top_n(listed, price_order(sort), limit, offset=start)
     products_col = page.agg(_ordered_cards().alias("products"))
@@ -128,7 +133,7 @@ def search_products(cat: Catalog, as_of, pattern: str, n: int = 10, *,
     The shop caps the list at ``n`` only for an empty pattern; ``corrected``
     always caps it.
     """
-    _check_paging(None, n)
+    check_paging(None, n)
     products = card_products(cat).where(contains_pattern(F.col("name"), pattern))
     matched = cards(cat, as_of, corrected=corrected, products=products)
     if corrected or pattern == "":
@@ -144,7 +149,7 @@ def search_products_corrected(cat: Catalog, as_of, pattern: str, n: int = 10) ->
 
 def search_products_batch(cat: Catalog, as_of, patterns: DataFrame, n: int = 10) -> DataFrame:
     """Every search of ``patterns`` (column ``pattern``) answered in one job."""
-    _check_paging(None, n)
+    check_paging(None, n)
     matches = match_names(cat.product.select("id", "name"), patterns).select("pattern", "id")
     products = card_products(cat).join(matches.select("id").distinct(), "id", "left_semi")
     priced = cards(cat, as_of, products=products).join(matches, "id", "inner")
@@ -200,7 +205,7 @@ def _page(rows: DataFrame, key: str, start: int | None, order: Sequence[Column])
 
 def collection_page(cat: Catalog, as_of, start: int = 0) -> DataFrame:
     """Per collection: header when visible, one page of 8 cards and the total."""
-    _check_paging(start)
+    check_paging(start)
     ids = (cat.collections.select(F.col("id").alias("collection_id"))
            .unionByName(cat.productcollection.where(F.col("collectionId").isNotNull())
                         .select(F.col("collectionId").alias("collection_id")))
@@ -250,7 +255,7 @@ def promotion_page(cat: Catalog, as_of, size: int | None = None, cateId: int | N
                    start: int | None = None) -> DataFrame:
     """Per promotion: the unpaged total and its cards (a page of 8 from ``start``,
     or all of them when ``start`` is None)."""
-    _check_paging(start)
+    check_paging(start)
     ids = (cat.salespromotion.select(F.col("id").alias("sales_id"))
            .unionByName(cat.productsales.where(F.col("salesId").isNotNull())
                         .select(F.col("salesId").alias("sales_id")))
@@ -366,7 +371,7 @@ def category_pages(cat: Catalog, as_of, start: int = 0, sort: str | None = "asc"
     The page is what the filter page shows for the scope before any filter is
     set; scope 0 has no header.
     """
-    _check_paging(start)
+    check_paging(start)
     pages = _page(scoped_cards(cat, as_of), "scope_id", start, price_order(sort))
     header = cat.category.select(F.col("id").alias("scope_id"), "name", "text")
     return (scope_ids(cat.category).join(header, "scope_id", "left")
