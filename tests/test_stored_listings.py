@@ -53,3 +53,16 @@ def test_requests_read_only_their_category(spark, scratch):
     folder = os.path.join(scratch, "shelves", f"categoryId={leaf}")
     held = len([f for f in os.listdir(folder) if f.endswith(".parquet")])
     assert set(files_read(shelves.filter_shelves(cat, stored, AS_OF, leaf))) == {held} and len(stored.inputFiles()) > 10 * held
+
+
+def test_searches_through_the_index_equal_plain_ones(cat, spark, scratch):
+    stored = shelves.write_shelves(cat, os.path.join(scratch, "shelves"))
+    index = os.path.join(scratch, "names")
+    shelves.write_name_index(stored, index)
+    name = stored.where("length(name) > 8").first()["name"]
+    for pattern in ("boot", name, name[1:5].upper() + "%" + name[-3:], "oo", "", "%", "no name has this", name[:3] + "_" + name[4:]):
+        for corrected in (False, True):
+            found = shelves.search_shelves(cat, stored, index, AS_OF, pattern, 10, corrected=corrected)
+            assert_same_rows(spark_rows(found), spark_rows(listings.search_products(cat, AS_OF, pattern, 10, corrected=corrected)))
+    every = len(spark.read.parquet(f"{index}/names").inputFiles())
+    assert sum(files_read(shelves.matching_names(cat, index, name))) < every / 10

@@ -135,7 +135,11 @@ def search_products(cat: Catalog, as_of, pattern: str, n: int = 10, *,
     """
     check_paging(None, n)
     products = card_products(cat).where(contains_pattern(F.col("name"), pattern))
-    matched = cards(cat, as_of, corrected=corrected, products=products)
+    return found_cards(cards(cat, as_of, corrected=corrected, products=products), pattern, n, corrected)
+
+
+def found_cards(matched: DataFrame, pattern: str, n: int, corrected: bool) -> DataFrame:
+    """Cards of one search with their positions, capped where the search box caps them."""
     if corrected or pattern == "":
         ranked = top_n(matched, newest_first(), n)
     else:

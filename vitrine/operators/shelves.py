@@ -4,9 +4,10 @@ A filter request sums the stock of one category's products. From the catalogue's
 tables that takes a pass over all variants, stock rows and promotion links. Here each
 listable product is stored once with its variants, their stock and its links in the row,
 in a folder per category whose files follow each other in price. A request then reads
-the files of its category that hold its prices, and joins nothing.
+the files of its category that hold its prices, and joins nothing. An index of name
+fragments finds the products that a search matches.
 
-Write the shelves again when products, variants, stock or links change. Promotions and
+Write both again when products, variants, stock or links change. Promotions and
 categories are read at request time.
 """
 
@@ -19,10 +20,13 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.pricing import running_promotions
 from vitrine.functions.scope import node_members
+from vitrine.functions.text import GRAM, contains_pattern, name_grams
 from vitrine.operators.cards import card_products, priced
-from vitrine.operators.listings import check_paging, page_with_total, price_bounded
+from vitrine.operators.listings import check_paging, found_cards, page_with_total, price_bounded
 from vitrine.sources.catalog import Catalog
 
+#: Folders that the fragments of names are spread over.
+_FOLDERS = 64
 _STOCK = "array<struct<size:int,quantity:bigint>>"
 
 
@@ -68,6 +72,22 @@ def _stock_of(variants: Column, colors: Sequence[int], sizes: Sequence[int], cor
     return counted, _sum(F.transform(counted, lambda v: _sum(own(v)["quantity"]) * weight(v)))
 
 
+def shelf_cards(cat: Catalog, products: DataFrame, as_of, colors: Sequence[int] = (), sizes: Sequence[int] = (), *,
+                corrected: bool = False) -> DataFrame:
+    """Priced cards of rows of the shelves, as ``cards.cards`` gives them for the same products."""
+    running = running_promotions(cat.salespromotion, as_of).select("salesId", "discount").collect()
+    counted, qty = _stock_of(F.col("variants"), colors, sizes, corrected)
+    listed = products.where(F.size(counted) > 0).withColumn("qty", qty).withColumn("color", F.size("variants"))
+    none = F.lit(None).cast("int")
+    discount = F.create_map(*[F.lit(x) for r in running for x in (r.salesId, r.discount)]).cast("map<bigint,int>") if running else None
+    offers = F.transform(F.coalesce("links", F.array(F.struct(F.lit(None).cast("bigint").alias("salesId")))),
+                         lambda x: none if discount is None else F.try_element_at(discount, x.salesId))
+    if corrected:
+        return priced(listed.withColumn("d", F.array_max(offers)), F.col("qty"))
+    each = listed.withColumn("offers", offers).withColumn("d", F.explode(F.array_distinct("offers")))
+    return priced(each, F.col("qty") * F.size(F.filter("offers", lambda x: x.eqNullSafe(F.col("d")))))
+
+
 def filter_shelves(cat: Catalog, stored: DataFrame, as_of, cateId: int, colors: Sequence[int] = (), sizes: Sequence[int] = (),
                    sort: str | None = None, price_min=None, price_max=None, start: int = 0, limit: int = 8, *,
                    corrected: bool = False) -> DataFrame:
@@ -78,16 +98,59 @@ def filter_shelves(cat: Catalog, stored: DataFrame, as_of, cateId: int, colors:
     """
     check_paging(start, limit)
     members = [r[0] for r in node_members(cat.category).where(F.col("scope_id") == F.lit(cateId)).select("categoryId").collect()]
-    running = running_promotions(cat.salespromotion, as_of).select("salesId", "discount").collect()
     products = price_bounded(stored.where(F.col("categoryId").isin(members)), price_min, price_max)
-    counted, qty = _stock_of(F.col("variants"), colors, sizes, corrected)
-    listed = products.where(F.size(counted) > 0).withColumn("qty", qty).withColumn("color", F.size("variants"))
-    none = F.lit(None).cast("int")
-    discount = F.create_map(*[F.lit(x) for r in running for x in (r.salesId, r.discount)]).cast("map<bigint,int>") if running else None
-    offers = F.transform(F.coalesce("links", F.array(F.struct(F.lit(None).cast("bigint").alias("salesId")))),
-                         lambda x: none if discount is None else F.try_element_at(discount, x.salesId))
-    if corrected:
-        return page_with_total(priced(listed.withColumn("d", F.array_max(offers)), F.col("qty")), sort, start, limit)
-    each = listed.withColumn("offers", offers).withColumn("d", F.explode(F.array_distinct("offers")))
-    links = F.size(F.filter("offers", lambda x: x.eqNullSafe(F.col("d"))))
-    return page_with_total(priced(each, F.col("qty") * links), sort, start, limit)
+    return page_with_total(shelf_cards(cat, products, as_of, colors, sizes, corrected=corrected), sort, start, limit)
+
+
+def _folder(fragment: Column) -> Column:
+    return F.pmod(F.xxhash64(fragment), F.lit(_FOLDERS)).cast("int")
+
+
+def write_name_index(stored: DataFrame, path: str) -> None:
+    """Index the names of ``stored`` shelves by their fragments of three characters.
+
+    A name is stored with each of its fragments, sorted by fragment in folders, along with
+    the number of names that each fragment has. ``path`` must be new.
+    """
+    names = stored.where(F.col("name").isNotNull()).select("id", "categoryId", "name", F.explode(
+        name_grams(F.lower("name"), GRAM)).alias("fragment")).withColumn("folder", _folder(F.col("fragment")))
+    (names.repartitionByRange("folder", "fragment", "id").sortWithinPartitions("folder", "fragment")
+     .write.partitionBy("folder").parquet(f"{path}/names"))
+    (names.groupBy("folder", "fragment").agg(F.count("*").alias("names")).repartitionByRange("folder", "fragment")
+     .sortWithinPartitions("folder", "fragment").write.parquet(f"{path}/counts"))
+
+
+def matching_names(cat: Catalog, index_dir: str, pattern: str) -> DataFrame | None:
+    """``id`` and ``categoryId`` of the indexed names that contain ``pattern``; None without a fragment to look up.
+
+    Whatever the pattern has between wildcards must occur in a matching name, so only the
+    names of its rarest fragment are read.
+    """
+    runs = F.split(F.lower(F.lit(pattern)), "[%_]")
+    fragments = [r[0] for r in cat.spark.range(1).select(F.explode(F.array_distinct(F.flatten(
+        F.transform(runs, lambda r: name_grams(r, GRAM)))))).collect()]
+    if not fragments:
+        return None
+    counts = cat.spark.read.parquet(f"{index_dir}/counts").where(F.col("fragment").isin(fragments))
+    known = {r.fragment: (r.names, r.fragment, r.folder) for r in counts.collect()}
+    _, rarest, folder = min((known.get(f, (0, f, -1)) for f in fragments))  # a fragment no name has: no folder
+    names = cat.spark.read.schema("id bigint, categoryId bigint, name string, fragment string, folder int").parquet(f"{index_dir}/names")
+    return (names.where((F.col("folder") == folder) & (F.col("fragment") == rarest))
+            .where(contains_pattern(F.col("name"), pattern)).select("id", "categoryId"))
+
+
+def search_shelves(cat: Catalog, stored: DataFrame, index_dir: str, as_of, pattern: str, n: int = 10, *,
+                   corrected: bool = False) -> DataFrame:
+    """The result of ``listings.search_products`` for the same search, by way of the name index.
+
+    A pattern without three characters in a row is compared with all names on the shelves.
+    """
+    check_paging(None, n)
+    matches = matching_names(cat, index_dir, pattern)
+    if matches is None:
+        products = stored.where(contains_pattern(F.col("name"), pattern))
+    else:
+        own = matches.select(F.col("id").alias("i"), F.col("categoryId").alias("c"))
+        # the category lets Spark skip the folders without a match
+        products = stored.join(own, F.col("categoryId").eqNullSafe(F.col("c")) & (F.col("id") == F.col("i")), "left_semi")
+    return found_cards(shelf_cards(cat, products, as_of, corrected=corrected), pattern, n, corrected)
