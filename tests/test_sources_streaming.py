@@ -254,7 +254,7 @@ def test_compacted_totals_equal_full_replay(setup, spark, scratch):
     src, sink, ck = (os.path.join(scratch, x) for x in ("src", "sink", "ck"))
     _deliver(files[:3], src)
     streams.daily_units_stream(spark, src, cat.receipt, sink, ck, files_per_batch=1)
-    upto = streams.compact_totals(spark, sink, ["order_day", "productId"])
+    upto = streams.compact_totals(spark, sink)
     assert upto is not None
     _deliver(files[3:], src)
     final = streams.daily_units_stream(spark, src, cat.receipt, sink, ck, files_per_batch=2)
@@ -272,19 +272,16 @@ def test_free_form_queries_over_views(setup, spark):
     assert_same_rows(spark_rows(got), duck_rows(con, sql))
 
 
-def test_daily_units_stream_on_rocksdb_state(setup, spark, scratch):
+def test_lines_before_their_receipt_count_once_it_has_come(setup, spark, scratch):
     _, cat, con = setup
-    key = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        files = _arriving_files(spark, cat, scratch)
-        src, sink, ck = (os.path.join(scratch, x) for x in ("src", "sink", "ck"))
-        _deliver(files, src)
-        final = streams.daily_units_stream(spark, src, cat.receipt, sink, ck)
-        assert_matches_sql(final, con, "daily_units_stream", package="vitrine.streaming")
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+    files = _arriving_files(spark, cat, scratch)
+    src, sink, ck = (os.path.join(scratch, x) for x in ("src", "sink", "ck"))
+    _deliver(files, src)
+    some = cat.receipt.where("id % 3 != 0")
+    first = streams.daily_units_stream(spark, src, some, sink, ck, files_per_batch=2)
+    assert_same_rows(spark_rows(first), spark_rows(history.daily_units_by_product(cat.replace(receipt=some)).drop("orders")))
+    assert_matches_sql(streams.daily_units_stream(spark, src, cat.receipt, sink, ck), con, "daily_units_stream", package="vitrine.streaming")
+    streams.compact_totals(spark, sink)
+    assert_same_rows(spark_rows(streams.daily_totals(spark, sink, some)), spark_rows(first))
+    assert_matches_sql(streams.weekly_best_stream(spark, src, cat.receipt, sink, ck, n=4), con, "weekly_best_stream",
+                       package="vitrine.streaming", n=4)

@@ -1,31 +1,30 @@
 """Streaming jobs over order-line files as they arrive.
 
 Each job reads a folder of Parquet order-line files as a stream with the
-declared schema and keeps its progress (and aggregation state) in a
+declared schema and keeps its progress in a
 checkpoint folder, so a stopped job restarted on the same folders resumes
 where it left off without losing or repeating lines. Runs use the
 ``availableNow`` trigger: everything that has arrived is processed, in as
 many micro-batches as needed, and the query stops.
 
-Aggregating jobs run in update mode and append each micro-batch's updated
-totals, tagged with the batch id, to their sink; a replayed batch overwrites
-its own folder, so the sink is idempotent. The current totals are the latest
-version of each key (:func:`latest_totals`).
+The rollups write each micro-batch's own totals to a folder of its own; a replayed batch
+overwrites it, so nothing counts twice. A line whose receipt is not there yet is kept
+beside them under its receipt and counts once the receipt has come. Current totals
+are the sum of all batches (:func:`daily_totals`).
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from vitrine.functions.ranking import top_n_per_group
 from vitrine.sources.schemas import SCHEMAS
-from vitrine.streaming.eventtime import event_time, wall_clock
 
 LINE_SCHEMA = SCHEMAS["detailreceipt"]
+_TOTALS = "order_day date, productId bigint, receiptId bigint, lines bigint, units bigint"
 
 
 def read_lines(spark: SparkSession, source_dir: str, files_per_batch: int | None = None):
@@ -51,25 +50,31 @@ def ingest_order_lines(spark: SparkSession, source_dir: str, sink_dir: str,
     return spark.read.schema(LINE_SCHEMA).parquet(sink_dir)
 
 
-def _timed_lines(lines: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Stream-static join: lines with a product and a receipt with a known time."""
-    times = (receipts.where(F.col("timeOrder").isNotNull())
-             .select(F.col("id").alias("receiptId"), event_time(F.col("timeOrder")).alias("_t")))
-    return lines.where(F.col("productId").isNotNull()).join(times, "receiptId", "inner")
+def _totals(rows: DataFrame, lines: Column, units: Column) -> DataFrame:
+    """Lines and units per day and product; lines without a known day stay apart by receipt."""
+    return rows.groupBy("order_day", "productId", "receiptId").agg(
+        F.sum(lines).cast("bigint").alias("lines"), F.coalesce(F.sum(units), F.lit(0)).cast("bigint").alias("units"))
 
 
-def _versioned_sink(sink_dir: str):
-    def write(batch: DataFrame, batch_id: int):
-        (batch.write.mode("overwrite")
-         .parquet(os.path.join(sink_dir, f"batch_id={batch_id}")))
-    return write
+def _days(receipts: DataFrame) -> DataFrame:
+    return receipts.where(F.col("timeOrder").isNotNull()).select(
+        F.col("id").alias("receiptId"), F.to_date("timeOrder").alias("order_day"))
 
 
-def _run_update(agg: DataFrame, sink_dir: str, checkpoint_dir: str):
-    query = (agg.writeStream.outputMode("update")
-             .foreachBatch(_versioned_sink(sink_dir))
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
+def take_totals(spark: SparkSession, source_dir: str, receipts: DataFrame, sink_dir: str, checkpoint_dir: str,
+                files_per_batch: int | None = None) -> None:
+    """Add the lines that have arrived to the totals in ``sink_dir``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.where(F.col("productId").isNotNull() & F.col("receiptId").isNotNull())
+        low, high = lines.agg(F.min("receiptId"), F.max("receiptId")).first()
+        # lines come about in order of their receipts, so few files of receipts hold these
+        known = _days(receipts.where(F.col("id").between(low, high)))
+        dated = lines.join(known, "receiptId", "left").select(
+            "order_day", "productId", F.when(F.col("order_day").isNull(), F.col("receiptId")).alias("receiptId"), "quantity")
+        _totals(dated, F.lit(1), F.col("quantity")).write.mode("overwrite").parquet(os.path.join(sink_dir, f"batch_id={batch_id}"))
+
+    query = (read_lines(spark, source_dir, files_per_batch).writeStream.foreachBatch(write)
+             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
@@ -95,68 +100,55 @@ def _latest_base(spark: SparkSession, sink_dir: str) -> int | None:
     return max(ups) if ups else None
 
 
-def latest_totals(spark: SparkSession, sink_dir: str, keys: list[str],
-                  schema: StructType | None = None) -> DataFrame:
-    """Current totals: for each key, the row of the latest batch that updated it.
-
-    Reads the newest compacted base (see :func:`compact_totals`) and only the
-    batch versions written after it. Before the first batch there is no sink,
-    and with a ``schema`` the totals are empty.
-    """
+def _taken_totals(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Rows of the newest base (see :func:`compact_totals`) and of the batches after it."""
     hpath, fs = _hadoop_path(spark, sink_dir)
-    if schema is not None and not fs.exists(hpath):
-        return spark.createDataFrame([], schema)
-    versions = spark.read.parquet(sink_dir)
-    base_upto = _latest_base(spark, sink_dir)
-    if base_upto is not None:
-        base = (spark.read.parquet(os.path.join(sink_dir, COMPACTED, f"upto={base_upto}"))
-                .withColumn("batch_id", F.lit(base_upto)))
-        versions = versions.where(F.col("batch_id") > F.lit(base_upto)).unionByName(
-            base.select(*versions.columns))
-    values = [c for c in versions.columns if c not in keys and c != "batch_id"]
-    latest = F.max_by(F.struct(*values), "batch_id")
-    return versions.groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*")
-
-
-def compact_totals(spark: SparkSession, sink_dir: str, keys: list[str]) -> int | None:
-    """Fold every batch version so far into one base of current totals.
+    if not fs.exists(hpath):
+        return spark.createDataFrame([], _TOTALS)
+    batches = spark.read.schema(f"{_TOTALS}, batch_id bigint").parquet(sink_dir)
+    upto = _latest_base(spark, sink_dir)
+    if upto is None:
+        return batches.drop("batch_id")
+    base = spark.read.schema(_TOTALS).parquet(os.path.join(sink_dir, COMPACTED, f"upto={upto}"))
+    return batches.where(F.col("batch_id") > F.lit(upto)).drop("batch_id").unionByName(base)
+
+
+def daily_totals(spark: SparkSession, sink_dir: str, receipts: DataFrame) -> DataFrame:
+    """``order_day``, ``productId``, ``lines`` and ``units`` of all lines taken whose receipt has come."""
+    taken = _taken_totals(spark, sink_dir)
+    early = (taken.where(F.col("order_day").isNull()).drop("order_day").join(_days(receipts), "receiptId")
+             .select("order_day", "productId", F.lit(None).cast("bigint").alias("receiptId"), "lines", "units"))
+    dated = taken.where(F.col("order_day").isNotNull()).unionByName(early)
+    return _totals(dated, F.col("lines"), F.col("units")).drop("receiptId")
+
+
+def compact_totals(spark: SparkSession, sink_dir: str) -> int | None:
+    """Sum every batch so far into one base.
 
     The base is written to ``<sink>/_compacted/upto=<last batch id>`` (Spark
     skips folders starting with ``_`` when reading the sink), and later reads
-    prune the versions it covers. Nothing is deleted. Returns the last batch
+    prune the batches it covers. Nothing is deleted. Returns the last batch
     id covered, or None for an empty sink. Run it while the stream is stopped
     or between triggers.
     """
-    versions = spark.read.parquet(sink_dir)
-    row = versions.agg(F.max("batch_id").alias("m")).first()
+    row = spark.read.parquet(sink_dir).agg(F.max("batch_id").alias("m")).first()
     if row is None or row["m"] is None:
         return None
     upto = int(row["m"])
-    totals = latest_totals(spark, sink_dir, keys)
-    totals.write.mode("overwrite").parquet(os.path.join(sink_dir, COMPACTED, f"upto={upto}"))
+    base = _totals(_taken_totals(spark, sink_dir), F.col("lines"), F.col("units"))
+    base.write.mode("overwrite").parquet(os.path.join(sink_dir, COMPACTED, f"upto={upto}"))
     return upto
 
 
-def daily_units_stream(spark: SparkSession, source_dir: str, receipts: DataFrame,
-                       sink_dir: str, checkpoint_dir: str, lateness: str = "31 days",
+def daily_units_stream(spark: SparkSession, source_dir: str, receipts: DataFrame, sink_dir: str, checkpoint_dir: str,
                        files_per_batch: int | None = None) -> DataFrame:
     """Keep lines and units per product per order day up to date as lines arrive.
 
-    Lines of orders up to ``lateness`` older than the latest order seen still
-    count; older state is dropped by the watermark. Files are taken in order
-    of modification time, so they must arrive in order of their order times
-    (give or take ``lateness``): a file read after one holding much later
-    orders has its lines dropped as late. Returns the current totals.
+    Lines count however late they arrive, and also if they come before their
+    receipt. Returns the current totals.
     """
-    lines = _timed_lines(read_lines(spark, source_dir, files_per_batch), receipts)
-    agg = (lines.withWatermark("_t", lateness)
-           .groupBy(F.window("_t", "1 day").alias("_day"), "productId")
-           .agg(F.count(F.lit(1)).alias("lines"),
-                F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"))
-           .select(F.to_date(wall_clock(F.col("_day.start"))).alias("order_day"), "productId",
-                   F.col("lines").cast("bigint"), F.col("units").cast("bigint")))
-    _run_update(agg, sink_dir, checkpoint_dir)
-    return latest_totals(spark, sink_dir, ["order_day", "productId"], agg.schema)
+    take_totals(spark, source_dir, receipts, sink_dir, checkpoint_dir, files_per_batch)
+    return daily_totals(spark, sink_dir, receipts)
 
 
 def weekly_best_stream(spark: SparkSession, source_dir: str, receipts: DataFrame,
@@ -164,20 +156,11 @@ def weekly_best_stream(spark: SparkSession, source_dir: str, receipts: DataFrame
                        files_per_batch: int | None = None) -> DataFrame:
     """Seven-day best sellers, windows sliding by one day, kept up to date as lines arrive.
 
-    Every counted line counts however late it arrives, so no watermark drops
-    state. The stream keeps one state row per order day and product; the
-    sliding windows ``[D, D + 7 days)`` are assembled from those daily totals
-    when read (each day feeds the seven windows starting on it and the six
-    midnights before), which holds seven times less state than keeping every
-    window. Returns the top ``n`` of every window from the current totals.
+    The windows ``[D, D + 7 days)`` are assembled from the daily totals when read: each day
+    feeds the seven windows starting on it and the six midnights before. Returns the
+    top ``n`` of every window from the current totals.
     """
-    lines = _timed_lines(read_lines(spark, source_dir, files_per_batch), receipts)
-    agg = (lines.groupBy(F.window("_t", "1 day").alias("_day"), "productId")
-           .agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"))
-           .select(F.to_date(wall_clock(F.col("_day.start"))).alias("order_day"), "productId",
-                   F.col("units").cast("bigint")))
-    _run_update(agg, sink_dir, checkpoint_dir)
-    daily = latest_totals(spark, sink_dir, ["order_day", "productId"], agg.schema)
+    daily = daily_units_stream(spark, source_dir, receipts, sink_dir, checkpoint_dir, files_per_batch)
     windows = (daily.select(F.explode(F.sequence(F.date_sub("order_day", 6), F.col("order_day")))
                             .alias("_start"), "productId", "units")
                .groupBy("_start", "productId").agg(F.sum("units").cast("bigint").alias("units"))
