@@ -371,6 +371,18 @@ def test_surrogates_link_short_and_full_forms(spark):
     assert not re.search("(?i)smith|john|jones|lee|miller|010-9999", got[1]) and got[2] == "Smith alone"
 
 
+def test_surrogates_leave_dates_and_book_numbers(spark):
+    same = ["2024-01-01 12:00:00", "1990-1995 2000-2005", "01.02.2024 10:00, 3/4/2021", "ISBN 978-3-16-148410-0", "ISBN: 0306406152", "in 1999 2000 2001 2002"]
+    other = ["Mr J. Smith", "555-010-9999", "+49 30 1234567", "4111 1111 1111 1111", "a.b@c.d.test"]
+    long = ["x" * 1_000_000, "a@b" + ".c" * 20_000, "1-" * 200_000, "A" * 500_000 + "@"]
+    rows = list(enumerate([*same, *other, *long]))
+    got = {r.doc_id: r for r in surrogates.replace_entities(spark.createDataFrame(rows, "doc_id bigint, text string"), "k").collect()}
+    assert [got[i].text for i in range(len(same))] == same
+    for i, text in enumerate(other, len(same)):
+        assert got[i].n_replaced == 1 and got[i].text != text and len(got[i].text) > 5, text
+    assert re.fullmatch(r"Mr J\. [A-Z][a-z]+", got[len(same)].text) and got[len(same) + len(other)].text == long[0]
+
+
 def test_surrogates_never_collide(spark):
     entities = spark.range(3000).select(F.lit("latin male").alias("kind"), F.col("id").cast("string").alias("plain"))
     few = entities.union(spark.range(80).select(F.lit("email"), F.concat(F.char(97 + F.col("id") % 26), F.floor(F.col("id") / 26).cast("string"), F.lit("@a.test"))))

@@ -27,13 +27,21 @@ TITLES = f"{MALE}|{FEMALE}|{NEUTRAL}"
 COMMON = ("a an and as at but by for from he her his i if in is it my no not of on or our she so that the their "
           "they this to was we what when who with you your der die das und la le les el los et и в на не").split()
 
-EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+# Possessive and of limited length, so that a long unbroken run is read once.
+EMAIL = (r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@"
+         r"[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,20}+")
 ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)"
-NUMBER = r"(?<![\w.])\+?\(?\d(?:[ ().-]{0,2}\d){8,18}(?!\w)"
+# Digits that are no phone, card or account number: dates, years in a row, book numbers.
+_YEAR = r"(?:1[5-9]|20)\d\d"
+_PLAIN_DIGITS = (rf"\d{{4}}([-./])\d\d?\1\d\d?(?!\d)|\d\d?([-./])\d\d?\2{_YEAR}(?!\d)|{_YEAR}[ -]{{1,3}}{_YEAR}(?!\d)"
+                 r"|97[89](?:[- ]?\d){10}(?!\w)")
+NUMBER = (rf"(?<![\w.]|\d[-/]|ISBN[ :]{{1,2}})(?!{_PLAIN_DIGITS})"
+          r"\+?\(?\d(?:[ ().-]{0,2}\d){8,18}(?!\w)")
 _WORD = rf"(?!(?:{TITLES})\b)\p{{Lu}}[\p{{L}}'-]*\p{{L}}(?<!'s)"
-NAME = rf"\b(?:(?:{TITLES})\b\.? )+{_WORD}(?: {_WORD}){{0,2}}"
+_INITIALS = r"(?:\p{Lu}\. ?){0,3}"  # stay as they are
+NAME = rf"\b(?:(?:{TITLES})\b\.? )+{_INITIALS}{_WORD}(?: {_WORD}){{0,2}}"
 ENTITY = f"(?U)(?:{EMAIL}|{ADDRESS}|{NUMBER}|{NAME})"
-_TITLE = rf"(?U)^(?:(?:{TITLES})\b\.? )+"
+_TITLE = rf"(?U)^(?:(?:{TITLES})\b\.? )+{_INITIALS}"
 
 _HEX = "0123456789abcdef"
 _LATIN, _CYRILLIC = "abdefghijklmnoprstuvz", "абдефгхийклмнопрстувз"
