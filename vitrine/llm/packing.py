@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.tables import stored
-from vitrine.llm.tokens import encoder, tokenizer_file
+from vitrine.llm.tokens import ENCODED_BYTES, encoder, tokenizer_file
 from vitrine.llm.words import slices
 
 _RANKS = 1 << 40  # more documents than any length has
@@ -34,7 +34,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         end = np.array([end_id], "<u4")
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", ENCODED_BYTES):
             ids, bounds = encoder(tokenizer).encode(batch.column("text"))
             rows = []
             for i, (a, b) in enumerate(zip(bounds.tolist(), bounds[1:].tolist())):

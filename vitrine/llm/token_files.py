@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.files import open_store
 from vitrine.llm.tables import stored
-from vitrine.llm.tokens import encoder, tokenizer_file
+from vitrine.llm.tokens import ENCODED_BYTES, encoder, tokenizer_file
 from vitrine.llm.words import slices
 
 _SHIFTS = np.array([0, 2, 4, 6])
@@ -88,7 +88,7 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int = 2,
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target = f"{folder}/{uuid.uuid4().hex}.ids"
         first, n_docs, n_ids, sink = None, 0, 0, None
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", ENCODED_BYTES):
             if sink is None:
                 store, inner = open_store(target)
                 store.create_dir(inner.rsplit("/", 1)[0], recursive=True)

@@ -22,6 +22,10 @@ from vitrine.llm.words import gather, split_words
 _LETTERS_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
+#: Bytes of text encoded at once: fewer mean less memory, more mean fewer repeated look-ups.
+ENCODED_BYTES = 4 << 20
+
+
 def tokenizer_file(path: str | None = None) -> str:
     """``path``, or the word tokenizer in the folder that TOKENIZER_DIR names."""
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
