@@ -66,3 +66,31 @@ def test_searches_through_the_index_equal_plain_ones(cat, spark, scratch):
             assert_same_rows(spark_rows(found), spark_rows(listings.search_products(cat, AS_OF, pattern, 10, corrected=corrected)))
     every = len(spark.read.parquet(f"{index}/names").inputFiles())
     assert sum(files_read(shelves.matching_names(cat, index, name))) < every / 10
+
+
+def test_pages_follow_the_last_card(cat, scratch):
+    stored = shelves.write_shelves(cat, os.path.join(scratch, "shelves"))
+    busiest = (cat.product.join(cat.category.select(F.col("id").alias("categoryId")), "categoryId")
+               .groupBy("categoryId").count().orderBy(F.desc("count")).first()["categoryId"])
+    for sort, corrected in (("asc", False), ("desc", True)):
+        whole = listings.filter_products(cat, AS_OF, busiest, sort=sort, limit=10**6, corrected=corrected).first()["products"]
+        size, paged, last = len(whole) // 4 + 1, [], None
+        while page := shelves.next_cards(cat, stored, AS_OF, busiest, last, sort=sort, limit=size, corrected=corrected).collect():
+            paged, last = paged + [r[:-1] for r in page], page[-1]
+        assert len(paged) > size and paged == [tuple(r) for r in whole]
+
+
+def test_equal_prices_and_missing_ones_are_paged_whole(spark, cat, scratch):
+    """Ties at every step: one price or none, and a running promotion of 0 % beside another."""
+    few = cat.product.orderBy("id").limit(12).withColumn("price", F.when(F.col("id") % 2 == 0, F.lit("9.50").cast("decimal(12,2)")))
+    ids = few.select(F.col("id").alias("productId"), F.explode(F.expr("array(1L, 2L, 3L)")).alias("salesId"))
+    offers = spark.createDataFrame([(1, 0), (2, 30), (3, None)], "id bigint, discount int").select(
+        "id", "discount", F.lit("2026-01-01").cast("timestamp_ntz").alias("timeStart"), F.lit("2027-01-01").cast("timestamp_ntz").alias("timeEnd"))
+    shop = cat.replace(product=few.withColumn("categoryId", F.lit(5).cast("bigint")), productsales=ids, salespromotion=offers,
+                       category=spark.createDataFrame([(5, 0)], "id bigint, parentsId bigint"))
+    stored = shelves.write_shelves(shop, os.path.join(scratch, "shelves"))
+    whole = listings.filter_products(shop, AS_OF, 5, limit=1000).first()["products"]
+    paged, last = [], None
+    while page := shelves.next_cards(shop, stored, AS_OF, 5, last, limit=1).collect():
+        paged, last = paged + [page[0][:-1]], page[0]
+    assert len(paged) > 12 and paged == [tuple(r) for r in whole]

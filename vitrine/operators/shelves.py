@@ -15,18 +15,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from vitrine.functions.pricing import running_promotions
+from vitrine.functions.pricing import SALE_PRICE_TYPE, running_promotions
+from vitrine.functions.ranking import price_order
 from vitrine.functions.scope import node_members
 from vitrine.functions.text import GRAM, contains_pattern, name_grams
 from vitrine.operators.cards import card_products, priced
 from vitrine.operators.listings import check_paging, found_cards, page_with_total, price_bounded
 from vitrine.sources.catalog import Catalog
+from vitrine.sources.schemas import CARD_COLUMNS
 
 #: Folders that the fragments of names are spread over.
 _FOLDERS = 64
+#: What orders cards of one price, each descending.
+_CARD_ORDER = {"id": "bigint", "discount": "int", "salePrice": SALE_PRICE_TYPE, "promoted": "boolean"}
 _STOCK = "array<struct<size:int,quantity:bigint>>"
 
 
@@ -88,6 +92,12 @@ def shelf_cards(cat: Catalog, products: DataFrame, as_of, colors: Sequence[int]
     return priced(each, F.col("qty") * F.size(F.filter("offers", lambda x: x.eqNullSafe(F.col("d")))))
 
 
+def _listed_under(cat: Catalog, stored: DataFrame, cateId: int) -> DataFrame:
+    """Stored products that list under a node, read from the folders of its categories alone."""
+    members = node_members(cat.category).where(F.col("scope_id") == F.lit(cateId)).select("categoryId").collect()
+    return stored.where(F.col("categoryId").isin([r[0] for r in members]))
+
+
 def filter_shelves(cat: Catalog, stored: DataFrame, as_of, cateId: int, colors: Sequence[int] = (), sizes: Sequence[int] = (),
                    sort: str | None = None, price_min=None, price_max=None, start: int = 0, limit: int = 8, *,
                    corrected: bool = False) -> DataFrame:
@@ -97,8 +107,7 @@ def filter_shelves(cat: Catalog, stored: DataFrame, as_of, cateId: int, colors:
     are looked up first, so that Spark can skip the folders of all other categories.
     """
     check_paging(start, limit)
-    members = [r[0] for r in node_members(cat.category).where(F.col("scope_id") == F.lit(cateId)).select("categoryId").collect()]
-    products = price_bounded(stored.where(F.col("categoryId").isin(members)), price_min, price_max)
+    products = price_bounded(_listed_under(cat, stored, cateId), price_min, price_max)
     return page_with_total(shelf_cards(cat, products, as_of, colors, sizes, corrected=corrected), sort, start, limit)
 
 
@@ -154,3 +163,29 @@ def search_shelves(cat: Catalog, stored: DataFrame, index_dir: str, as_of, patte
         # the category lets Spark skip the folders without a match
         products = stored.join(own, F.col("categoryId").eqNullSafe(F.col("c")) & (F.col("id") == F.col("i")), "left_semi")
     return found_cards(shelf_cards(cat, products, as_of, corrected=corrected), pattern, n, corrected)
+
+
+def next_cards(cat: Catalog, stored: DataFrame, as_of, cateId: int, after: Row | None = None, colors: Sequence[int] = (),
+               sizes: Sequence[int] = (), sort: str | None = None, price_min=None, price_max=None, limit: int = 8, *,
+               corrected: bool = False) -> DataFrame:
+    """The ``limit`` cards that follow the card ``after`` in the filter page's order, the first ones without it.
+
+    Give the last row of one page as ``after`` of the next. Instead of sorting and skipping
+    all cards before it, a page starts at that card's price in files sorted by price, so the thousandth page
+    costs no more than the first. The rows hold the card and ``promoted``, the last part of their order.
+    """
+    check_paging(0, limit)
+    products = price_bounded(_listed_under(cat, stored, cateId), price_min, price_max)
+    if after is not None:
+        price = F.col("price")
+        if after["price"] is None:  # NULL prices come first
+            same, beyond = price.isNull(), price.isNotNull()
+        else:
+            same = price == F.lit(after["price"])
+            beyond = price < F.lit(after["price"]) if sort == "desc" else price > F.lit(after["price"])
+        products = products.where(beyond | (same & (F.col("id") <= F.lit(after["id"]))))
+    listed = shelf_cards(cat, products, as_of, colors, sizes, corrected=corrected)
+    if after is not None:  # a product's later cards have smaller values
+        last = F.struct(*[F.lit(after[c]).cast(kind).alias(c) for c, kind in _CARD_ORDER.items()])
+        listed = listed.where(beyond | (same & (F.struct(*_CARD_ORDER) < last)))
+    return listed.select(*CARD_COLUMNS, "promoted").orderBy(*price_order(sort)).limit(limit)

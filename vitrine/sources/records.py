@@ -83,3 +83,35 @@ def bulk_append(table_dir: str, batch: DataFrame, table: str = "detailreceipt",
     schema = SCHEMAS[table]
     rows = batch.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     return publish(rows, table_dir, name)
+
+
+#: Spark hands lists of up to this many values to the Parquet reader as they are, longer ones as a range.
+_LIST = 10
+
+
+def write_lookup_table(rows: DataFrame, path: str, *columns: str, values: int | None = None) -> None:
+    """Write ``rows`` to ``path`` with a Bloom filter on each of ``columns`` for every row group.
+
+    :func:`find_records` then skips the row groups that lack its keys, even though the table
+    is not sorted by that column. ``values`` is the number of distinct values to expect in
+    a row group; without it, each filter takes up to Parquet's limit of a megabyte.
+    """
+    writer = rows.write
+    for column in columns:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+        if values is not None:
+            writer = writer.option(f"parquet.bloom.filter.expected.ndv#{column}", str(values))
+    writer.parquet(path)
+
+
+def find_records(table: DataFrame, column: str, keys: Iterable) -> DataFrame:
+    """Rows of ``table`` whose ``column`` equals one of a few ``keys``, each row once.
+
+    The same rows as :func:`lookup_records`, by a filter that reaches the Parquet reader
+    in lists short enough to be held against its Bloom filters. NULL never matches.
+    """
+    wanted = sorted({k for k in keys if k is not None})
+    found = F.lit(False)
+    for i in range(0, len(wanted), _LIST):
+        found = found | F.col(column).isin(wanted[i:i + _LIST])
+    return table.where(found)
