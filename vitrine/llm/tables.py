@@ -8,6 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.llm.files import full_path
+
 _local_folder: list[str] = []
 
 
@@ -22,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not _local_folder:
             _local_folder.append(tempfile.mkdtemp(prefix="vitrine-llm-"))
         root = _local_folder[0]
-    return f"{root.rstrip('/')}/llm-{uuid.uuid4().hex}"
+    return full_path(spark, f"{root.rstrip('/')}/llm-{uuid.uuid4().hex}")
 
 
 def stored(df: DataFrame) -> DataFrame:

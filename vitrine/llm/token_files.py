@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.files import open_store
+from vitrine.llm.files import full_path, open_store
 from vitrine.llm.tables import stored
 from vitrine.llm.tokens import ENCODED_BYTES, encoder, tokenizer_file
 from vitrine.llm.words import slices
@@ -84,6 +84,7 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int = 2,
     that runs again writes another file, and only files in the result count.
     """
     path = tokenizer_file(tokenizer)
+    folder = full_path(docs.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target = f"{folder}/{uuid.uuid4().hex}.ids"

@@ -1,9 +1,13 @@
 """Web archive (WARC) files as a Spark data source named ``warc``.
 
-Each record is a gzip member of its own, whose header names the member's length
-(the "sl" field of the WARC standard). The reader decodes a record's headers
+Each record is written as a gzip member of its own, whose header names the member's
+length (the "sl" field of the WARC standard). The reader decodes a record's headers
 first; where the pushed filters rule the record out, or nobody asked for its
 payload, it goes on to the next record without decoding the rest.
+
+Archives of other crawlers are read too: plain files, members without a length
+(decoded to their end), digests with or without ``sha1:`` in front, and responses that were sent in
+chunks or without a length. A payload sent compressed stays so.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ import hashlib
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -25,7 +29,7 @@ from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourc
                                     In, InputPartition, StringStartsWith, WriterCommitMessage)
 from pyspark.sql.types import StructType
 
-from vitrine.llm.files import open_store
+from vitrine.llm.files import full_path, open_store
 
 #: Columns and the headers they hold.
 HEADERS = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "target_uri": "WARC-Target-URI",
@@ -61,6 +65,72 @@ def _record(row: dict) -> bytes:
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def _fields(head: bytes) -> dict[str, str]:
+    """Header fields by lower-cased name, without the first line."""
+    pairs = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in pairs}
+
+
+def _inflate(unpacker, source: pa.NativeFile) -> bytes:
+    """The next decoded bytes of a gzip member; none at its end."""
+    while not unpacker.eof and (data := source.read(_CHUNK)):
+        if text := unpacker.decompress(data):
+            return text
+    return b""
+
+
+def _unchunked(body: bytes) -> bytes:
+    """A body sent in chunks, put together. One stored without its chunk sizes stays as it is;
+    of one cut short, what is there counts from its first whole chunk on."""
+    parts, at = [], 0
+    while (end := body.find(b"\r\n", at)) >= 0:
+        try:
+            size = int(body[at:end].partition(b";")[0], 16)
+        except ValueError:
+            break
+        start, at = end + 2, end + 2 + size + 2
+        if size == 0:
+            return b"".join(parts)
+        if body[start + size:at] != b"\r\n":
+            return b"".join([*parts, body[start:start + size]]) if parts else body
+        parts.append(body[start:start + size])
+    return b"".join(parts) if parts else body
+
+
+class _Text:
+    """Decoded bytes that are read on only as far as asked for."""
+
+    def __init__(self, held: bytes, pull: Callable[[], bytes]):
+        self.held, self.pull = held, pull
+
+    def more(self) -> bool:
+        data = self.pull()
+        self.held += data
+        return bool(data)
+
+    def until(self, mark: bytes, limit: int | None = None) -> bytes:
+        """The bytes before ``mark``, which goes too; without it, the first ``limit`` or all that is left."""
+        while mark not in self.held and (limit is None or len(self.held) < limit) and self.more():
+            pass
+        end = self.held.find(mark, 0, limit)
+        if end < 0:
+            return self.take(len(self.held) if limit is None else limit)
+        found, self.held = self.held[:end], self.held[end + len(mark):]
+        return found
+
+    def take(self, size: int) -> bytes:
+        parts, missing = [], size
+        while missing > len(self.held):
+            parts.append(self.held)
+            missing -= len(self.held)
+            self.held = b""
+            if not self.more():
+                break
+        parts.append(self.held[:missing])
+        self.held = self.held[missing:]
+        return b"".join(parts)
+
+
 @dataclass
 class Written(WriterCommitMessage):
     paths: list[str]
@@ -155,41 +225,51 @@ class WarcReader(DataSourceReader):
         yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     def _rows(self, source: pa.NativeFile) -> Iterator[dict]:
-        """The wanted records of a file of gzip members."""
+        """The wanted records of a file, each a gzip member of its own or all of them plain."""
         at, size = 0, source.size()
         while at < size:
             source.seek(at)
             data = source.read(_CHUNK)
-            known = data[3:4] == b"\x04" and data[12:14] == b"sl"
-            length = _MEMBER.unpack_from(data)[7] if known else None
-            unpacker = zlib.decompressobj(31)
-            text = unpacker.decompress(data)
-            while b"\r\n\r\n" not in text and (more := source.read(_CHUNK)):
-                text += unpacker.decompress(more)
-            head, _, rest = text.partition(b"\r\n\r\n")
-            fields = {k.lower(): v for line in head.decode("utf-8", "replace").split("\r\n")[1:]
-                      for k, _, v in [line.partition(": ")]}
-            wanted = self._wanted(fields)
-            response = fields.get("warc-type") == "response"
-            decode = wanted and (self.verify or "payload" in self.names) and response
-            parts = [rest]
-            http_known = b"\r\n\r\n" in rest
-            if decode or length is None or not http_known:
-                while not unpacker.eof and (more := source.read(_CHUNK)):
-                    parts.append(unpacker.decompress(more))
-            at = at + length if length else source.tell() - len(unpacker.unused_data)
-            if not wanted:
-                continue
-            block = b"".join(parts)
-            http, _, payload = block[:int(fields["content-length"])].partition(b"\r\n\r\n")
-            row = {c: fields.get(h.lower()) for c, h in HEADERS.items()}
-            sizes = [line[15:] for line in http.lower().split(b"\r\n") if line.startswith(b"content-length:")]
-            row["payload_bytes"] = int(sizes[0]) if sizes else None
-            if decode:
-                if self.verify and digest(payload) != row["payload_digest"]:
-                    raise ValueError(f"{row['record_id']}: the payload does not match its digest")
-                row["payload"] = payload
-            yield row
+            packed, length = data[:2] == b"\x1f\x8b", None
+            if packed:
+                if data[3:4] == b"\x04" and data[12:14] == b"sl":
+                    length = _MEMBER.unpack_from(data)[7]
+                unpacker = zlib.decompressobj(31)
+                text = _Text(unpacker.decompress(data), lambda: _inflate(unpacker, source))
+            else:
+                text = _Text(data, lambda: source.read(_CHUNK))
+            head = text.until(b"\r\n\r\n")
+            fields = _fields(head)
+            if self._wanted(fields):
+                yield self._row(fields, text)
+            if not packed:
+                length = len(head) + 4 + int(fields["content-length"]) + 4
+            elif length is None:  # the member ends where its data does
+                while text.more():
+                    text.held = b""
+                length = source.tell() - len(unpacker.unused_data) - at
+            at += length
+
+    def _row(self, fields: dict[str, str], text: _Text) -> dict:
+        """A record's columns; its payload is decoded only where it, its digest or its length calls for that."""
+        row = {c: fields.get(h.lower()) for c, h in HEADERS.items()}
+        length, http, http_length = int(fields["content-length"]), {}, 0
+        if fields.get("content-type", "").lower().startswith("application/http"):
+            head = text.until(b"\r\n\r\n", length)
+            http, http_length = _fields(head), min(len(head) + 4, length)
+        chunked = http.get("transfer-encoding", "").lower().endswith("chunked")
+        row["payload_bytes"] = length - http_length
+        if row["record_type"] == "revisit":
+            row["payload_bytes"] = int(http["content-length"]) if http.get("content-length", "").isdigit() else None
+        elif row["record_type"] in ("response", "resource") and (self.verify or "payload" in self.names or (
+                chunked and "payload_bytes" in self.names)):
+            stored = text.take(length - http_length)
+            payload = _unchunked(stored) if chunked else stored
+            kind, _, own = (row["payload_digest"] or "").rpartition(":")
+            if self.verify and own and kind.lower() in ("", "sha1") and own.upper() not in (digest(payload), digest(stored)):
+                raise ValueError(f"{row['record_id']}: the payload does not match its digest")
+            row["payload"], row["payload_bytes"] = payload, len(payload)
+        return row
 
 
 class WarcDataSource(DataSource):
@@ -227,6 +307,7 @@ def write_pages(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z")
     smaller than any other. No pages make no files.
     """
     register(pages.sparkSession)
+    path = full_path(pages.sparkSession, path)
     own = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
                        F.coalesce(F.col("html"), F.lit("")).cast("binary").alias("payload"))
     own = own.withColumn("sha1", F.sha1("payload"))
