@@ -8,10 +8,12 @@ range of every column at once, so a filter on any of them skips most files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.tables import row_key, stored
+from vitrine.llm.tables import keyed, row_key, stored
 
 _GROUP_ROWS = 20_000  # rows that one window sorts
 
@@ -49,12 +51,41 @@ def hilbert_index(axes: Column, dims: int, bits: int) -> Column:
         curve, index, lambda n, x: n * 2 + F.when(x.bitwiseAND(q) != 0, 1).otherwise(0)))
 
 
-def _measure(df: DataFrame, column: str) -> Column:
-    """The column as a number in the same order; of texts, the first six bytes count."""
-    if df.schema[column].dataType.simpleString() == "string":
-        head = F.rpad(F.hex(F.substring(F.col(column).cast("binary"), 1, 6)), 12, "0")
-        return F.conv(head, 16, 10).cast("double")
-    return F.col(column).cast("double")
+def _text_edges(texts: DataFrame, ranges: int) -> list[str]:
+    """Values that cut a column of texts into ``ranges`` of about equal row counts, by whole values.
+
+    Distinct values are counted and put in order over many tasks; each task's values
+    follow the rows of the tasks before.
+    """
+    counts = texts.toDF("value").where(F.col("value").isNotNull()).groupBy("value").agg(F.count("*").alias("n"))
+    ordered = stored(counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row per task
+    parts = ordered.groupBy("part").agg(F.sum("n").alias("m")).select(
+        "part", F.coalesce(F.sum("m").over(earlier), F.lit(0)).alias("before"), F.sum("m").over(Window.partitionBy()).alias("total"))
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    placed = ordered.join(F.broadcast(parts), "part").select("value", (upto / F.col("total")).alias("upto"))
+    return list(placed.agg(*[F.min(F.when(F.col("upto") >= k / ranges, F.col("value"))).alias(f"e{k}")
+                             for k in range(1, ranges)]).first())
+
+
+def _cells(docs: DataFrame, columns: tuple[str, ...], bits: int) -> Column:
+    """The grid cell of a row: for each column, which of 2 ** ``bits`` ranges of about equal row counts holds it."""
+    ranges = 1 << bits
+    texts = [c for c in columns if docs.schema[c].dataType.simpleString() == "string"]
+    numbers = [c for c in columns if c not in texts]
+    steps = [k / ranges for k in range(1, ranges)]
+    edges = {c: _text_edges(docs.select(c), ranges) for c in texts}
+    if numbers:
+        found = docs.agg(*[F.percentile_approx(F.col(c).cast("double"), steps, 10_000) for c in numbers]).first()
+        edges |= {c: e or [] for c, e in zip(numbers, found)}
+
+    def bucket(column: str) -> Column:
+        value = F.col(column) if column in texts else F.col(column).cast("double")
+        # a value that fills several ranges leaves as many free, so that few values still span the axis
+        below = [F.when(value > F.lit(e), n).otherwise(0) for e, n in Counter(edges[column]).items() if e is not None]
+        return sum(below, F.lit(0)).cast("int")
+
+    return F.array(*[bucket(c) for c in columns])
 
 
 def hilbert_shards(docs: DataFrame, shards: int = 8, columns: tuple[str, ...] = ("lang", "source", "n_chars"),
@@ -67,20 +98,10 @@ def hilbert_shards(docs: DataFrame, shards: int = 8, columns: tuple[str, ...] =
     are ordered by a hash of key and text, so repeated rows lie side by side. No
     documents give no rows.
     """
-    points = docs.select(
+    rows = stored(docs.select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32"),
-        row_key("doc_id", "text").alias("_key"), *[_measure(docs, c).alias(f"_m{i}") for i, c in enumerate(columns)])
-    steps = [k / (1 << bits) for k in range(1, 1 << bits)]
-    edges = points.agg(*[F.percentile_approx(f"_m{i}", steps, 10_000).alias(f"e{i}")
-                         for i in range(len(columns))]).first()
-
-    def bucket(i: int) -> Column:
-        below = [F.when(F.col(f"_m{i}") > e, 1).otherwise(0) for e in sorted(set(edges[i] or []))]
-        return sum(below, F.lit(0)).cast("int")
-
-    rows = stored(points.select("doc_id", "size", "text_crc32", "_key",
-                                F.array(*[bucket(i) for i in range(len(columns))]).alias("_cell")))
+        row_key("doc_id", "text").alias("_key"), _cells(docs, columns, bits).alias("_cell")))
     total = Window.partitionBy()  # over at most 2 ** (bits * columns) cells
     along = Window.orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
     cells = (rows.groupBy("_cell").agg(F.count("*").alias("_n"), F.sum("size").alias("_bytes"))
@@ -107,3 +128,34 @@ def hilbert_shards(docs: DataFrame, shards: int = 8, columns: tuple[str, ...] =
     firsts = ranked.groupBy("shard").agg(F.min("_rank").alias("_first"))
     return ranked.join(F.broadcast(firsts), "shard").select(  # a row per shard
         "doc_id", "size", "text_crc32", "shard", (F.col("_rank") - F.col("_first")).alias("slot"))
+
+
+def write_along_curve(docs: DataFrame, path: str, columns: tuple[str, ...] = ("lang", "source", "n_chars"),
+                      files: int = 64, bits: int = 4) -> None:
+    """Write whole documents to ``path`` in about ``files`` Parquet files, each a run of the curve.
+
+    A list of the files with the least and greatest value of each column is written beside them, for
+    :func:`read_range`. Rows of one cell are spread by their key and text, so a common
+    value may fill several files.
+    """
+    at = hilbert_index(_cells(docs, columns, bits), len(columns), bits)
+    placed = keyed(docs, "doc_id", "text").select("row", "key", *[F.col(f"row.`{c}`") for c in columns]).withColumn("at", at)
+    (placed.repartitionByRange(files, "at", "key").sortWithinPartitions("at", "key").select("row.*").write.parquet(f"{path}/documents"))
+    written = docs.sparkSession.read.parquet(f"{path}/documents")
+    bounds = [f(c).alias(f"{name}_{i}") for i, c in enumerate(columns) for name, f in (("least", F.min), ("most", F.max))]
+    written.groupBy(F.col("_metadata.file_path").alias("file")).agg(*bounds).write.parquet(f"{path}/ranges")
+
+
+def read_range(spark: SparkSession, path: str, columns: tuple[str, ...] = ("lang", "source", "n_chars"), **bounds: tuple) -> DataFrame:
+    """Documents of :func:`write_along_curve` whose named columns lie between two values, both included.
+
+    ``columns`` are those they were written by. Only files whose values can meet all bounds are opened.
+    """
+    files, wanted = spark.read.parquet(f"{path}/ranges"), F.lit(True)
+    for column, (low, high) in bounds.items():
+        i = columns.index(column)
+        files = files.where((F.col(f"most_{i}") >= F.lit(low)) & (F.col(f"least_{i}") <= F.lit(high)))
+        wanted = wanted & F.col(column).between(low, high)
+    paths = [r["file"] for r in files.select("file").collect()]
+    whole = spark.read.parquet(f"{path}/documents")
+    return (spark.read.schema(whole.schema).parquet(*paths) if paths else whole.limit(0)).where(wanted)
