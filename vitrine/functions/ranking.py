@@ -103,7 +103,7 @@ def number_rows(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
 
 
 def materialize_small(df: DataFrame) -> DataFrame:
-    """Compute a small, bounded frame once (a top-n, say) for several uses.
+    """Compute a frame much smaller than the tables (a top-n, say) once for several uses.
 
     It is written to the session's checkpoint folder. Only a session on one machine
     can do without that setting and gets a temporary folder.

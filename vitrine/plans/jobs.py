@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import (cards, demand, documents, facets, hierarchy, history, listings,
-                               navigation, quality, revenue, sales, timeline)
+                               navigation, quality, revenue, sales, spelling, timeline)
 from vitrine.sources.catalog import Catalog, load_catalog, read_table
 
 # Search text of the search jobs when none is given.
@@ -339,6 +339,10 @@ def search_suggestions(spark: SparkSession, path: str, n: int = 8) -> DataFrame:
     return demand.search_suggestions(load_catalog(spark, path), read_table(spark, path, "search_log"), n)
 
 
+def search_corrections(spark: SparkSession, path: str) -> DataFrame:
+    return spelling.search_corrections(load_catalog(spark, path), read_table(spark, path, "search_log"))
+
+
 def revenue_report(spark: SparkSession, path: str) -> DataFrame:
     return revenue.revenue_report(load_catalog(spark, path))
 
