@@ -8,6 +8,8 @@ read. No state is kept, and a stopped run resumes from its checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,17 +29,23 @@ def earliest_deliveries(feed: DataFrame) -> DataFrame:
     return first.select("lineId", *[F.col(f"first.{c}").alias(c) for c in _ORDER])
 
 
+def take_batches(spark: SparkSession, feed_dir: str, checkpoint_dir: str, take: Callable[[DataFrame, int], None],
+                 files_per_batch: int | None = None) -> None:
+    """Give ``take`` all deliveries that have arrived in ``feed_dir``, a batch and its number at a time."""
+    reader = spark.readStream.schema(FEED)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    (reader.parquet(feed_dir).writeStream.foreachBatch(take)
+     .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start().awaitTermination())
+
+
 def take_order_lines(spark: SparkSession, feed_dir: str, taken_dir: str, checkpoint_dir: str,
                      files_per_batch: int | None = None) -> DataFrame:
     """Take all that has arrived in ``feed_dir``; returns the lines taken so far."""
     def write(batch: DataFrame, batch_id: int) -> None:
         earliest_deliveries(batch).write.mode("overwrite").parquet(f"{taken_dir}/batch_id={batch_id}")
 
-    reader = spark.readStream.schema(FEED)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    (reader.parquet(feed_dir).writeStream.foreachBatch(write)
-     .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start().awaitTermination())
+    take_batches(spark, feed_dir, checkpoint_dir, write, files_per_batch)
     return taken_lines(spark, taken_dir)
 
 
