@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import (cards, demand, documents, facets, hierarchy, history, listings,
-                               navigation, quality, revenue, sales, spelling, timeline)
+                               navigation, quality, revenue, sales, similar, spelling,
+                               timeline)
 from vitrine.sources.catalog import Catalog, load_catalog, read_table
 
 # Search text of the search jobs when none is given.
@@ -343,6 +344,10 @@ def search_corrections(spark: SparkSession, path: str) -> DataFrame:
     return spelling.search_corrections(load_catalog(spark, path), read_table(spark, path, "search_log"))
 
 
+def similar_products(spark: SparkSession, path: str, n: int = 8) -> DataFrame:
+    return similar.similar_products(load_catalog(spark, path).product, n)
+
+
 def revenue_report(spark: SparkSession, path: str) -> DataFrame:
     return revenue.revenue_report(load_catalog(spark, path))
 
