@@ -274,6 +274,19 @@ def test_changed_passages_are_found_by_proximity(spark):
     assert min(covered) >= 9 and len(covered) >= 55 and all(r.end - r.start < 33 for r in found)
 
 
+def test_one_index_serves_several_benchmarks(docs, none, spark, scratch):
+    index = decontaminate.write_index(docs, f"{scratch}/index")
+    assert index.distinct().count() == docs.distinct().select(F.explode(decontaminate.words_of(F.col("text")))).count()
+    texts = [r.text for r in docs.where("length(text) > 200").limit(4).collect()]
+    for part in (texts[:2], texts[2:]):
+        benchmark = spark.createDataFrame([(f"b{i}", t[20:180]) for i, t in enumerate(part)], "item_id string, text string")
+        fresh = decontaminate.contamination(docs, benchmark)
+        again = decontaminate.contamination(docs, benchmark, index=index)
+        assert fresh.where("n_hit > 0").count() > 0
+        assert sorted(map(str, again.collect())) == sorted(map(str, fresh.collect()))
+    assert decontaminate.write_index(none, f"{scratch}/no-words").count() == 0
+
+
 def test_contamination_equals_a_scan(docs, none, spark):
     items = [(1, PASSAGE), (1, PASSAGE), (2, "one, TWO"), (3, None), (4, "..."), (None, " ".join(BASE[50:70]))]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
