@@ -1,7 +1,7 @@
 """Passages of benchmark items in documents, by a stored positional inverted index.
 
-The index holds every word of the documents with its positions, each part of it sorted
-by word. It can be written once and asked for any number of benchmarks.
+The index holds every word of the documents with its positions; each part of it lists
+the postings of one word together. It can be written once and asked for any number of benchmarks.
 
 For every window of a benchmark item, the index is asked for the postings of the
 window's rarest word. Less an offset, a posting is the place where the item would begin
@@ -31,9 +31,13 @@ def words_of(text: Column) -> Column:
 
 
 def postings(docs: DataFrame) -> DataFrame:
-    """``key``, ``at`` and ``word`` of every word of ``docs`` (``key``, ``text``), sorted by word within each part."""
+    """``key``, ``at`` and ``word`` of every word of ``docs`` (``key``, ``text``).
+
+    Each part lists the postings of one word together. They are ordered by the word's hash, as
+    Spark sorts numbers in half the time of texts.
+    """
     return (docs.select("key", F.posexplode(words_of(F.col("text"))).alias("at", "word"))
-            .sortWithinPartitions("word", "key", "at"))
+            .sortWithinPartitions(F.xxhash64("word")))
 
 
 def write_index(docs: DataFrame, folder: str) -> DataFrame:
