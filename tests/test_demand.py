@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,3 +108,21 @@ def test_logged_filter_requests_equal_single_requests(setup, spark):
         assert_same_rows(spark_rows(one), [x for x in spark_rows(spark.createDataFrame(
             [(got[r["request_id"]]["total"], got[r["request_id"]]["products"])], one.schema))])
     assert all(got[r["request_id"]]["total"] == 0 for r in valid if r["cateId"] is None)
+
+
+def test_filter_lists_send_on_their_first_cards_only(setup, monkeypatch):
+    _, cat, _ = setup
+    cards = pa.table({"id": pa.array(range(1, 101)), "cents": pa.array([None, *[i % 7 * 100 for i in range(99)]], pa.int64()),
+                      "colors": pa.array([[i % 3] for i in range(100)], pa.list_(pa.int64())), "turn": pa.array([0] * 100),
+                      "d": pa.nulls(100, pa.int32()), "links": pa.nulls(100, pa.int64())})
+    filters = pa.table({"list": [b"a", b"b"], "falling": [False, True], "low": pa.array([None, 100], pa.int64()),
+                        "high": pa.array([None, 500], pa.int64()), "colors": pa.array([[], [2, None]], pa.list_(pa.int64())), "page_end": [3, 5]})
+    sent = listings._first_cards(cards, filters).select(["list", "id"]).to_pylist()
+    listed = [i for i in range(2, 101) if (i - 2) % 7 in range(1, 6) and (i - 1) % 3 == 2]
+    assert [r["id"] for r in sent if r["list"] == b"a"] == [1, 100, 93]
+    assert [r["id"] for r in sent if r["list"] == b"b"] == sorted(listed, key=lambda i: (-((i - 2) % 7), -i))[:5]
+    # a category cut into many blocks gives the same pages
+    log = read_table(cat.spark, setup[0], "filter_log").where("request_id <= 300")
+    whole = spark_rows(listings.filter_requests_batch(cat, AS_OF, log))
+    monkeypatch.setattr(listings, "CARD_BLOCK", 7)
+    assert_same_rows(spark_rows(listings.filter_requests_batch(cat, AS_OF, log)), whole)

@@ -12,25 +12,27 @@ from a bounded top-n per group.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.functions.dims import dimension
 from vitrine.functions.pricing import running_promotions, sale_price
-from vitrine.functions.ranking import (MAX_POSITION, newest_first, number_rows, price_order,
-                                       top_n, top_n_per_group)
+from vitrine.functions.ranking import (MAX_POSITION, materialize_small, newest_first, number_rows,
+                                       number_small_groups, price_order, top_n, top_n_per_group)
 from vitrine.functions.scope import in_scope, node_members, scope_ids, with_scopes
 from vitrine.functions.text import contains_pattern, match_names
-from vitrine.operators.cards import card_products, cards, link_offers, price_cards, product_stock
+from vitrine.operators.cards import card_products, cards, link_offers, priced, product_stock
 from vitrine.sources.catalog import Catalog
 from vitrine.sources.schemas import CARD_COLUMNS, CARD_TYPE
 
 PAGE_SIZE = 8
-# Buckets a category's products are spread over when joined to requests.
-REQUEST_SALTS = 16
+# Cards of one category that a task compares with the lists asked for.
+CARD_BLOCK = 200_000
 CARD_ARRAY = T.ArrayType(CARD_TYPE)
 
 
@@ -273,7 +275,7 @@ def promotion_page(cat: Catalog, as_of, size: int | None = None, cateId: int | N
 def _variant_profiles(cat: Catalog) -> DataFrame:
     """Per variant of an existing product row: product, colour, stock rows,
     stock and a histogram of its size labels (a handful of entries)."""
-    per_size = (cat.size_stock.where(F.col("variantId").isNotNull())
+    per_size = (cat.size_stock.where(F.col("variantId").isNotNull()).repartition("variantId")
                 .groupBy("variantId", "size")
                 .agg(F.count(F.lit(1)).alias("_n"), F.sum("quantity").alias("_q")))
     stock = per_size.groupBy("variantId").agg(
@@ -284,84 +286,140 @@ def _variant_profiles(cat: Catalog) -> DataFrame:
             .join(stock, "variantId", "left"))
 
 
+def _placed_cards(cat: Catalog, as_of) -> DataFrame:
+    """What decides where a card stands in a filter's list: category, price in cents, colours
+    in stock and, for the cards of one product, their ``turn``."""
+    stocked = cat.size_stock.where(F.col("variantId").isNotNull()).select("variantId").distinct()
+    colors = (cat.variation.where(F.col("productId").isNotNull())
+              .select(F.col("id").alias("variantId"), F.col("productId").alias("id"), "colorId")
+              .join(stocked, "variantId", "left_semi").groupBy("id").agg(F.collect_set("colorId").alias("colors")))
+    # as newest_first() has it: highest discount first, then the sale price, then promoted cards
+    turn = -2 * F.coalesce("d", F.lit(0)) + F.when(F.col("d").isNull(), 0).when(F.col("price") < 0, 1).otherwise(-1)
+    return (cat.product.where(F.col("categoryId").isNotNull()).select("id", "categoryId", "price")
+            .join(colors, "id").join(link_offers(cat, as_of), "id", "left")
+            .select("id", "categoryId", (F.col("price") * 100).cast("bigint").alias("cents"), "colors",
+                    turn.cast("bigint").alias("turn"), F.col("d").cast("int").alias("d"), "links"))
+
+
+def _matching(cards: pa.Table, filters: pa.Table) -> Iterator[np.ndarray]:
+    """For each filter, the numbers of the ``cards`` it lists, in its order."""
+    no_price = np.iinfo(np.int64).min
+    cents = cards["cents"].fill_null(no_price).to_numpy()
+    ids, turn = cards["id"].to_numpy(), cards["turn"].to_numpy()
+    colors = cards["colors"].combine_chunks()
+    color, holder = colors.flatten().to_numpy(), np.repeat(np.arange(len(cards)), colors.value_lengths())
+    orders = []
+    for falling in (False, True):
+        keys = np.where(cents == no_price, no_price, -cents) if falling else cents
+        order = np.lexsort((turn, -ids, keys))
+        orders.append((order, keys[order], {}))
+    columns = [filters[c].to_pylist() for c in ("falling", "low", "high", "colors")]
+    for falling, low, high, wanted in zip(*columns):
+        order, keys, having = orders[falling]
+        if falling:
+            low, high = None if high is None else -high, None if low is None else -low
+        # cards without a price come first, and meet no bound
+        start = 0 if low is None and high is None else np.searchsorted(keys, no_price + 1 if low is None else low)
+        end = len(keys) if high is None else np.searchsorted(keys, high, "right")
+        found = order[start:end]
+        if wanted:
+            any_color = np.zeros(len(found), bool)
+            for c in wanted:
+                if c is not None and c not in having:
+                    has = np.zeros(len(cards), bool)
+                    has[holder[color == c]] = True
+                    having[c] = has[order]
+                if c is not None:
+                    any_color |= having[c][start:end]
+            found = found[any_color]
+        yield found
+
+
+def _count_cards(cards: pa.Table, filters: pa.Table) -> pa.Table:
+    counts = [len(found) for found in _matching(cards, filters)] if len(cards) else [0] * len(filters)
+    return pa.table({"list": filters["list"], "n": pa.array(counts, pa.int64())})
+
+
+def _first_cards(cards: pa.Table, filters: pa.Table) -> pa.Table:
+    """The cards that can stand at a filter's positions up to ``page_end``."""
+    first = [np.empty(0, np.int64)]
+    if len(cards):
+        first = [found[:end] for found, end in zip(_matching(cards, filters), filters["page_end"].to_pylist())] or first
+    of = np.repeat(np.arange(len(first)), [len(f) for f in first])
+    rows = cards.select(["id", "cents", "turn", "d", "links"]).take(pa.array(np.concatenate(first)))
+    return rows.add_column(0, "list", filters["list"].take(pa.array(of)))
+
+
 def filter_requests_batch(cat: Catalog, as_of, requests: DataFrame) -> DataFrame:
     """Answer a table of filter-page requests in one job, as :func:`filter_products`
     would answer each.
 
-    Requests with the same filter and order share one list of cards, from which
-    each takes its page. ``requests`` holds request_id, cateId, colors, sizes,
-    sort, price_min, price_max, start and limit (NULL or empty lists mean no
-    list). Requests with a negative or NULL start or limit are rejected and get
-    no row.
-    Each request's stock weights are column expressions over a per-variant
-    size histogram, so the request lists never explode into joins, and pages
-    come from a top-n bounded by the largest requested page end.
+    ``requests`` holds request_id, cateId, colors, sizes, sort, price_min, price_max,
+    start and limit (NULL or empty lists mean no list). Requests with a negative or
+    NULL start or limit are rejected and get no row.
+
+    Requests that differ only in sizes and page share one list of cards. Lists and
+    cards meet by category, where a list sends on its count and no more cards than its
+    furthest page can show: all cards of all lists would grow with the requests times
+    the catalogue. Stock is summed for the cards on a page only.
     """
     listed = lambda c, kind: F.array_sort(F.array_distinct(F.coalesce(c, F.array().cast(kind))))
+    terms = ["cateId", "colors", "falling", "low", "high"]
     asked = requests.where((F.col("start") >= 0) & (F.col("limit") >= 0)).select(
         "request_id", "cateId", listed("colors", "array<bigint>").alias("colors"),
         listed("sizes", "array<int>").alias("sizes"),
         F.coalesce(F.col("sort") == F.lit("desc"), F.lit(False)).alias("falling"),
-        "price_min", "price_max",
+        F.ceil(F.col("price_min") * 100).cast("bigint").alias("low"), F.floor(F.col("price_max") * 100).cast("bigint").alias("high"),
         F.least(F.col("start"), F.lit(MAX_POSITION)).cast("bigint").alias("start"),
-        F.least(F.col("limit"), F.lit(MAX_POSITION)).cast("bigint").alias("limit"))
-    terms = ["cateId", "colors", "sizes", "falling", "price_min", "price_max"]
-    asked = asked.withColumn("filter", F.md5(F.to_json(F.struct(*terms)).cast("binary")))
-    req = asked.select("filter", *terms).distinct()
-    page_end = asked.agg(F.max(F.col("start") + F.col("limit")).alias("m")).first()["m"] or 0
-    page_end = min(page_end, MAX_POSITION)
-
-    # A few categories hold most products: salt the product side by id and
-    # replicate each (filter, category) row over the salts, so one hot
-    # category is joined by many tasks even when neither side is broadcast.
-    members = scope_members_for(cat, req).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.lit(REQUEST_SALTS - 1))))
-    placed = cat.product.select("id", "categoryId", "price",
-                                F.pmod(F.xxhash64("id"), F.lit(REQUEST_SALTS)).alias("_salt"))
-    wanted = (placed.join(members, ["categoryId", "_salt"], "inner")
-              .where((F.col("price_min").isNull() | (F.col("price") >= F.col("price_min")))
-                     & (F.col("price_max").isNull() | (F.col("price") <= F.col("price_max")))))
-    listed_sizes, listed_colors = F.col("sizes"), F.col("colors")
-    matches = F.aggregate(
-        F.filter(F.coalesce("hist", F.array().cast("array<struct<size:int,n:bigint>>")),
-                 lambda h: F.array_contains(listed_sizes, h.getField("size"))),
-        F.lit(0).cast("bigint"), lambda acc, h: acc + h.getField("n"))
-    weight = F.when(F.size(listed_sizes) > 0, F.greatest(F.lit(1).cast("bigint"), matches)) \
-        .otherwise(F.lit(1).cast("bigint"))
-    picked = (F.size(listed_colors) == 0) | F.coalesce(
-        F.array_contains(listed_colors, F.col("colorId")), F.lit(False))
-    counted = picked & F.coalesce(F.col("vrows") > 0, F.lit(False))
-    per_product = (wanted.select("filter", "id").join(_variant_profiles(cat), "id", "inner")
-                   .join(req.select("filter", "colors", "sizes"), "filter", "inner")
-                   .groupBy("filter", "id")
-                   .agg(F.count(F.lit(1)).alias("color"),
-                        F.sum(F.when(counted, F.lit(1)).otherwise(F.lit(0))).alias("_counted"),
-                        F.sum(F.when(counted, F.col("vqty") * weight)).alias("qty"))
-                   .where(F.col("_counted") > 0))
-    listed = (per_product.join(card_products(cat), "id", "inner")
-              .join(req.select("filter", "falling"), "filter", "inner"))
-    priced = price_cards(listed, link_offers(cat, as_of), weighted=True,
-                         keep=["filter", "falling"])
-    total = priced.groupBy("filter").agg(F.count(F.lit(1)).cast("bigint").alias("total"))
-    price_key = F.when(F.col("falling"), -F.col("price")).otherwise(F.col("price"))
-    order = [price_key.asc_nulls_first(), *newest_first()]
-    ranked = top_n_per_group(priced, ["filter"], order, int(page_end))
-    pages = (ranked.join(asked.select("request_id", "filter", "start", "limit"), "filter")
-             .where((F.col("position") > F.col("start"))
-                    & (F.col("position") <= F.col("start") + F.col("limit")))
+        F.least(F.col("limit"), F.lit(MAX_POSITION)).cast("bigint").alias("limit")).withColumn(
+        "list", F.unhex(F.md5(F.to_json(F.struct(*terms)).cast("binary"))))
+    placed = materialize_small(_placed_cards(cat, as_of))
+
+    # a category of many cards is cut into blocks, and its lists meet each of them
+    blocks = placed.groupBy("categoryId").agg(F.ceil(F.count(F.lit(1)) / CARD_BLOCK).cast("int").alias("blocks"))
+    block = placed.join(F.broadcast(blocks), "categoryId").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    members = node_members(cat.category).join(blocks, "categoryId").select(
+        F.col("scope_id").alias("cateId"), "categoryId", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+
+    def met(lists: DataFrame, answer, schema: str) -> DataFrame:
+        asks = lists.join(F.broadcast(members), "cateId")
+        return (block.groupBy("categoryId", "block").cogroup(asks.groupBy("categoryId", "block"))
+                .applyInArrow(answer, f"list binary, {schema}"))
+
+    total = materialize_small(met(asked.select("list", *terms).distinct(), _count_cards, "n bigint")
+                              .groupBy("list").agg(F.sum("n").alias("total")))
+    shown = asked.join(total, "list").where((F.col("start") < F.col("total")) & (F.col("limit") > 0))
+    lists = shown.groupBy("list", *terms).agg(F.max(F.col("start") + F.col("limit")).alias("page_end"))
+    first = met(lists, _first_cards, "id bigint, cents bigint, turn bigint, d int, links bigint")
+    price_key = F.when(F.col("falling"), -F.col("cents")).otherwise(F.col("cents"))
+    ranked = number_small_groups(first.join(lists.select("list", "falling"), "list"), ["list"],
+                                 [price_key.asc_nulls_first(), F.desc("id"), F.asc("turn")])
+    on_page = (ranked.select("list", "position", "id", "d", "links")
+               .join(shown.select("request_id", "list", "colors", "sizes", "start", "limit"), "list")
+               .where((F.col("position") > F.col("start")) & (F.col("position") <= F.col("start") + F.col("limit"))))
+    pages = (_with_stock(cat, on_page).join(card_products(cat), "id")
+             .transform(lambda rows: priced(rows, F.col("qty") * F.coalesce("links", F.lit(1)), ["request_id", "position"]))
              .groupBy("request_id").agg(_ordered_cards().alias("products")))
-    return (asked.select("request_id", "filter").join(total, "filter", "left")
+    return (asked.select("request_id", "list").join(total, "list", "left")
             .join(pages, "request_id", "left")
             .select("request_id", F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
                     F.coalesce("products", empty_cards()).alias("products")))
 
 
-def scope_members_for(cat: Catalog, requests: DataFrame) -> DataFrame:
-    """``(filter, categoryId, price bounds)`` for the categories each filter lists."""
-    members = node_members(cat.category)
-    return (requests.select("filter", "cateId", "price_min", "price_max")
-            .join(members, requests["cateId"] == members["scope_id"], "inner")
-            .select("filter", "categoryId", "price_min", "price_max"))
+def _with_stock(cat: Catalog, rows: DataFrame) -> DataFrame:
+    """``rows`` (``id``, ``colors``, ``sizes``) with ``color``, the product's variants, and ``qty``, the
+    stock of those in ``colors``, each multiplied by its number of rows in ``sizes``, at least 1."""
+    variants = _variant_profiles(cat).groupBy("id").agg(F.collect_list(F.struct("colorId", "vqty", "hist")).alias("variants"))
+
+    def stock(v: Column) -> Column:
+        matches = F.aggregate(F.filter(v["hist"], lambda h: F.array_contains("sizes", h["size"])),
+                              F.lit(0).cast("bigint"), lambda n, h: n + h["n"])
+        return v["vqty"] * F.greatest(F.lit(1).cast("bigint"), matches)
+
+    picked = F.filter("variants", lambda v: v["vqty"].isNotNull() & (
+        (F.size("colors") == 0) | F.coalesce(F.array_contains("colors", v["colorId"]), F.lit(False))))
+    qty = F.when(F.size(picked) > 0, F.aggregate(picked, F.lit(0).cast("bigint"), lambda n, v: n + stock(v)))
+    return rows.join(variants, "id").withColumn("color", F.size("variants")).withColumn("qty", qty).drop("variants", "colors", "sizes")
 
 
 def cards_per_group(rows: DataFrame, key: str = "scope_id") -> DataFrame:
