@@ -19,15 +19,22 @@ from pyspark.sql import functions as F
 from vitrine.functions.clock import instant
 from vitrine.functions.ranking import top_n, top_n_per_group
 from vitrine.functions.scope import with_scopes
+from vitrine.functions.spread import dealt, tasks_for
 from vitrine.operators.sales import week_units
 from vitrine.sources.catalog import Catalog
 
 
-def dated_lines(cat: Catalog, start=None, end=None) -> DataFrame:
+def order_tasks(cat: Catalog) -> int | None:
+    """Partitions for steps over all order lines, see :func:`~vitrine.functions.spread.tasks_for`."""
+    return tasks_for(*([cat.detailreceipt, cat.receipt] if cat.timed_lines is None else [cat.timed_lines]))
+
+
+def dated_lines(cat: Catalog, start=None, end=None, tasks: int | None = None) -> DataFrame:
     """Order lines with a product and a known order time, ``timeOrder``.
 
     ``start`` and ``end`` bound the order time, both inclusive; with day-partitioned
-    order lines in the catalogue they also prune whole days.
+    order lines in the catalogue they also prune whole days. Given ``tasks``, the lines lie
+    in so many partitions by receipt.
     """
     if cat.timed_lines is not None:
         lines = cat.timed_lines.where(F.col("timeOrder").isNotNull())
@@ -37,23 +44,25 @@ def dated_lines(cat: Catalog, start=None, end=None) -> DataFrame:
         if end is not None:
             lines = lines.where((F.col("order_day") <= F.to_date(end))
                                 & (F.col("timeOrder") <= end))
-        return lines.where(F.col("productId").isNotNull())
+        return dealt(lines.where(F.col("productId").isNotNull()), tasks, "receiptId")
     rc = cat.receipt.where(F.col("timeOrder").isNotNull())
     if start is not None:
         rc = rc.where(F.col("timeOrder") >= start)
     if end is not None:
         rc = rc.where(F.col("timeOrder") <= end)
     rc = rc.select(F.col("id").alias("receiptId"), "timeOrder")
-    lines = cat.detailreceipt.where(F.col("productId").isNotNull())
-    return lines.join(rc, "receiptId", "inner")
+    lines = cat.detailreceipt.where(F.col("productId").isNotNull() & F.col("receiptId").isNotNull())
+    if cat.bucketed:
+        return lines.join(rc, "receiptId", "inner")
+    return dealt(lines, tasks, "receiptId").join(dealt(rc, tasks, "receiptId"), "receiptId", "inner")
 
 
-def order_facts(cat: Catalog, start=None, end=None) -> DataFrame:
+def order_facts(cat: Catalog, start=None, end=None, tasks: int | None = None) -> DataFrame:
     """Per (receipt, product) of :func:`dated_lines`: ``timeOrder``, ``lines``, ``units``.
 
     ``units`` sums non-NULL quantities (0 if none).
     """
-    return (dated_lines(cat, start, end).groupBy("receiptId", "productId", "timeOrder")
+    return (dated_lines(cat, start, end, tasks).groupBy("receiptId", "productId", "timeOrder")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.coalesce(F.sum("quantity"), F.lit(0)).alias("units")))
 
@@ -76,9 +85,10 @@ def weekly_best_history(cat: Catalog, first_day: dt.date, last_day: dt.date,
     upper end of its window.
     """
     lo, hi = instant(first_day) - F.expr("INTERVAL 7 DAYS"), instant(last_day)
-    facts = order_facts(cat, lo, hi).withColumn("order_day", F.to_date("timeOrder"))
+    tasks = order_tasks(cat)
+    facts = order_facts(cat, lo, hi, tasks).withColumn("order_day", F.to_date("timeOrder"))
     midnight = F.col("timeOrder") == F.col("order_day").cast("timestamp_ntz")
-    per_day = facts.groupBy("order_day", "productId").agg(
+    per_day = dealt(facts, tasks, "order_day", "productId").groupBy("order_day", "productId").agg(
         F.sum("lines").alias("lines"), F.sum("units").alias("units"),
         F.sum(F.when(midnight, F.col("lines")).otherwise(0)).alias("mid_lines"),
         F.sum(F.when(midnight, F.col("units")).otherwise(0)).alias("mid_units"))
@@ -91,7 +101,8 @@ def weekly_best_history(cat: Catalog, first_day: dt.date, last_day: dt.date,
                                      F.col("mid_units").alias("units")))
     feeds = F.when(F.col("mid_lines") > 0, F.concat(following, same_midnight)) \
         .otherwise(following)
-    days = (per_day.select("productId", F.explode(feeds).alias("_f"))
+    # a product has a row a day by now, so its days can meet in one task
+    days = (dealt(per_day, tasks, "productId", times=7).select("productId", F.explode(feeds).alias("_f"))
             .select(F.col("_f.as_of_day").alias("as_of_day"), "productId",
                     F.col("_f.lines").alias("lines"), F.col("_f.units").alias("units"))
             .where(F.col("as_of_day").between(F.lit(first_day), F.lit(last_day)))

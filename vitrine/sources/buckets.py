@@ -57,4 +57,4 @@ def register_order_buckets(spark: SparkSession, stored: OrderBuckets) -> None:
 
 def with_order_buckets(cat: Catalog, stored: OrderBuckets) -> Catalog:
     """``cat`` whose order tables are the bucketed ones."""
-    return cat.replace(**{name: cat.spark.table(stored.table(name)) for name in RECEIPT_COLUMNS})
+    return cat.replace(**{name: cat.spark.table(stored.table(name)) for name in RECEIPT_COLUMNS}, bucketed=True)
