@@ -21,10 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.ranking import top_n_per_group
+from vitrine.functions.spread import dealt, tasks_for
 from vitrine.sources.schemas import SCHEMAS
 
 LINE_SCHEMA = SCHEMAS["detailreceipt"]
 _TOTALS = "order_day date, productId bigint, receiptId bigint, lines bigint, units bigint"
+_TOTAL_KEYS = ["order_day", "productId", "receiptId"]
 
 
 def read_lines(spark: SparkSession, source_dir: str, files_per_batch: int | None = None):
@@ -52,7 +54,7 @@ def ingest_order_lines(spark: SparkSession, source_dir: str, sink_dir: str,
 
 def _totals(rows: DataFrame, lines: Column, units: Column) -> DataFrame:
     """Lines and units per day and product; lines without a known day stay apart by receipt."""
-    return rows.groupBy("order_day", "productId", "receiptId").agg(
+    return rows.groupBy(*_TOTAL_KEYS).agg(
         F.sum(lines).cast("bigint").alias("lines"), F.coalesce(F.sum(units), F.lit(0)).cast("bigint").alias("units"))
 
 
@@ -69,9 +71,10 @@ def take_totals(spark: SparkSession, source_dir: str, receipts: DataFrame, sink_
         low, high = lines.agg(F.min("receiptId"), F.max("receiptId")).first()
         # lines come about in order of their receipts, so few files of receipts hold these
         known = _days(receipts.where(F.col("id").between(low, high)))
-        dated = lines.join(known, "receiptId", "left").select(
+        tasks = tasks_for(lines, known)
+        dated = dealt(lines, tasks, "receiptId").join(dealt(known, tasks, "receiptId"), "receiptId", "left").select(
             "order_day", "productId", F.when(F.col("order_day").isNull(), F.col("receiptId")).alias("receiptId"), "quantity")
-        _totals(dated, F.lit(1), F.col("quantity")).write.mode("overwrite").parquet(os.path.join(sink_dir, f"batch_id={batch_id}"))
+        _totals(dealt(dated, tasks, *_TOTAL_KEYS), F.lit(1), F.col("quantity")).write.mode("overwrite").parquet(os.path.join(sink_dir, f"batch_id={batch_id}"))
 
     query = (read_lines(spark, source_dir, files_per_batch).writeStream.foreachBatch(write)
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
@@ -119,7 +122,7 @@ def daily_totals(spark: SparkSession, sink_dir: str, receipts: DataFrame) -> Dat
     early = (taken.where(F.col("order_day").isNull()).drop("order_day").join(_days(receipts), "receiptId")
              .select("order_day", "productId", F.lit(None).cast("bigint").alias("receiptId"), "lines", "units"))
     dated = taken.where(F.col("order_day").isNotNull()).unionByName(early)
-    return _totals(dated, F.col("lines"), F.col("units")).drop("receiptId")
+    return _totals(dealt(dated, tasks_for(taken), *_TOTAL_KEYS), F.col("lines"), F.col("units")).drop("receiptId")
 
 
 def compact_totals(spark: SparkSession, sink_dir: str) -> int | None:
@@ -161,7 +164,8 @@ def weekly_best_stream(spark: SparkSession, source_dir: str, receipts: DataFrame
     top ``n`` of every window from the current totals.
     """
     daily = daily_units_stream(spark, source_dir, receipts, sink_dir, checkpoint_dir, files_per_batch)
-    windows = (daily.select(F.explode(F.sequence(F.date_sub("order_day", 6), F.col("order_day")))
+    # a product has a row a day, so its days can meet in one task
+    windows = (dealt(daily, tasks_for(_taken_totals(spark, sink_dir)), "productId", times=7).select(F.explode(F.sequence(F.date_sub("order_day", 6), F.col("order_day")))
                             .alias("_start"), "productId", "units")
                .groupBy("_start", "productId").agg(F.sum("units").cast("bigint").alias("units"))
                .select(F.col("_start").cast("timestamp_ntz").alias("window_start"),
