@@ -115,12 +115,14 @@ def weekly_best_history(cat: Catalog, first_day: dt.date, last_day: dt.date,
 
 def category_weekly_units(cat: Catalog) -> DataFrame:
     """Lines, units and distinct products per scope per week (weeks start on Monday)."""
-    facts = order_facts(cat).withColumn("week_start", F.to_date(F.date_trunc("week",
+    tasks = order_tasks(cat)
+    facts = order_facts(cat, tasks=tasks).withColumn("week_start", F.to_date(F.date_trunc("week",
                                                                              "timeOrder")))
-    per_product = (facts.groupBy("productId", "week_start")
+    per_product = (dealt(facts, tasks, "productId", "week_start").groupBy("productId", "week_start")
                    .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units")))
     placed = cat.product.select(F.col("id").alias("productId"), "categoryId")
-    scoped = with_scopes(per_product.join(placed, "productId", "inner"), cat.category)
+    scoped = with_scopes(dealt(per_product, tasks, "productId").join(dealt(placed, tasks, "productId"), "productId", "inner"),
+                         cat.category)
     return (scoped.groupBy("scope_id", "week_start")
             .agg(F.sum("lines").cast("bigint").alias("lines"),
                  F.sum("units").cast("bigint").alias("units"),
