@@ -69,8 +69,9 @@ def order_facts(cat: Catalog, start=None, end=None, tasks: int | None = None) ->
 
 def daily_units_by_product(cat: Catalog) -> DataFrame:
     """Units, lines and distinct orders per product per calendar day of order."""
-    facts = order_facts(cat).withColumn("order_day", F.to_date("timeOrder"))
-    return (facts.groupBy("order_day", "productId")
+    tasks = order_tasks(cat)
+    facts = order_facts(cat, tasks=tasks).withColumn("order_day", F.to_date("timeOrder"))
+    return (dealt(facts, tasks, "order_day", "productId").groupBy("order_day", "productId")
             .agg(F.sum("lines").cast("bigint").alias("lines"),
                  F.count(F.lit(1)).cast("bigint").alias("orders"),
                  F.sum("units").cast("bigint").alias("units")))
@@ -176,7 +177,7 @@ def top_sellers_approx(cat: Catalog, as_of, n: int = 8) -> DataFrame:
 
 def distinct_products_sold_approx(cat: Catalog, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct products ordered per day (HyperLogLog++, ``rsd`` error)."""
-    lines = dated_lines(cat).select("productId", F.to_date("timeOrder").alias("order_day"))
+    lines = dated_lines(cat, tasks=order_tasks(cat)).select("productId", F.to_date("timeOrder").alias("order_day"))
     return (lines.groupBy("order_day")
             .agg(F.approx_count_distinct("productId", rsd).cast("double")
                  .alias("products_estimate")))
