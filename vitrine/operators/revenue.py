@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.dims import dimension
 from vitrine.functions.pricing import sale_price_or_null
+from vitrine.functions.spread import dealt
+from vitrine.operators.history import order_tasks
 from vitrine.sources.catalog import Catalog
-from vitrine.sources.order_lines import timed_order_lines
 
 
 def _price_list(cat: Catalog) -> DataFrame:
@@ -33,8 +34,15 @@ def revenue_report(cat: Catalog) -> DataFrame:
     join with the products moves fewer rows, and a best seller's are split at run time.
     A receipt's lines of one category are summed next; orders are then plain row counts.
     """
-    lines = cat.timed_lines if cat.timed_lines is not None else timed_order_lines(cat)
-    bought = (lines.where(F.col("timeOrder").isNotNull()).groupBy("receiptId", "productId", "timeOrder")
+    tasks = order_tasks(cat)
+    if cat.timed_lines is not None:
+        lines = dealt(cat.timed_lines.where(F.col("timeOrder").isNotNull()), tasks, "receiptId")
+    else:
+        times = cat.receipt.where(F.col("timeOrder").isNotNull()).select(F.col("id").alias("receiptId"), "timeOrder")
+        at_once = None if cat.bucketed else tasks
+        lines = dealt(cat.detailreceipt.where(F.col("receiptId").isNotNull()), at_once, "receiptId").join(
+            dealt(times, at_once, "receiptId"), "receiptId")
+    bought = (lines.groupBy("receiptId", "productId", "timeOrder")
               .agg(F.count(F.lit(1)).alias("lines"), F.count("quantity").alias("counted"),
                    F.sum("quantity").alias("units")))
     running = F.filter("windows", lambda w: (w.timeStart <= F.col("timeOrder")) & (w.timeEnd >= F.col("timeOrder")))
@@ -46,7 +54,7 @@ def revenue_report(cat: Catalog) -> DataFrame:
         units.alias("units"), (units * F.col("price")).alias("list_value"),
         (units * sale_price_or_null(discount, F.col("price"))).alias("revenue"))
     sums = ["lines", "unvalued_lines", "units", "list_value", "revenue"]
-    orders = valued.groupBy("receiptId", "timeOrder", "categoryId").agg(*[F.sum(c).alias(c) for c in sums])
+    orders = dealt(valued, tasks, "receiptId").groupBy("receiptId", "timeOrder", "categoryId").agg(*[F.sum(c).alias(c) for c in sums])
     total = lambda c, kind: F.coalesce(F.sum(c), F.lit(0)).cast(kind).alias(c)
     return (orders.groupBy(F.to_date("timeOrder").alias("order_day"), "categoryId")
             .agg(total("lines", "bigint"), F.count(F.lit(1)).alias("orders"), total("unvalued_lines", "bigint"),
