@@ -146,16 +146,20 @@ def promotion_units(cat: Catalog) -> DataFrame:
                       & (F.col("timeStart") <= F.col("timeEnd")))
                .select(F.col("id").alias("salesId"), "timeStart", "timeEnd"))
     offers = links.join(windows, "salesId", "inner")
-    facts = order_facts(cat).join(offers.select("productId").distinct(), "productId",
-                                  "left_semi")
+    tasks = order_tasks(cat)
+    facts = order_facts(cat, tasks=tasks)
+    if tasks is None:
+        facts = facts.join(offers.select("productId").distinct(), "productId", "left_semi")
     # a product on a tenth of all lines meets its few offers in many tasks
     salted = offers.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(LINE_SALTS - 1))))
     facts = facts.withColumn("_salt", F.pmod(F.xxhash64("receiptId"), F.lit(LINE_SALTS)))
-    hits = (facts.join(salted, ["productId", "_salt"], "inner")
+    hits = (dealt(facts, tasks, "productId", "_salt").join(dealt(salted, tasks, "productId", "_salt"), ["productId", "_salt"], "inner")
             .where(F.col("timeOrder").between(F.col("timeStart"), F.col("timeEnd"))))
-    sold = hits.groupBy(F.col("salesId").alias("sales_id")).agg(
-        F.sum("lines").alias("lines"), F.countDistinct("receiptId").alias("orders"),
-        F.sum("units").alias("units"))
+    # an order is one row per promotion, then a plain count
+    per_order = (dealt(hits, tasks, "salesId", "receiptId").groupBy(F.col("salesId").alias("sales_id"), "receiptId")
+                 .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units")))
+    sold = per_order.groupBy("sales_id").agg(F.sum("lines").alias("lines"), F.count("receiptId").alias("orders"),
+                                             F.sum("units").alias("units"))
     return (cat.salespromotion.select(F.col("id").alias("sales_id"))
             .join(linked, "sales_id", "left").join(sold, "sales_id", "left")
             .select("sales_id",
