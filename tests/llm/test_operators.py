@@ -426,3 +426,11 @@ def test_forest_removes_false_findings(spark, none):
     assert len(held_out) == 200 and sum(r.secret == bool(r.doc_id % 2) for r in held_out) >= 196
     assert secret_scan.find_secrets(none, labelled).count() == 0
     assert all(r.secret for r in secret_scan.find_secrets(frame, labelled.limit(0)).collect())
+
+
+def test_surrogates_are_joined_without_a_broadcast_of_all_texts(spark):
+    """The text is made up for the test."""
+    from vitrine.llm.surrogates import replace_entities
+    docs = spark.createDataFrame([("a", "Write to jo@mail.test")], "doc_id string, text string")
+    plan = replace_entities(docs, "key")._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=merge)" in plan.split("\n")[1]

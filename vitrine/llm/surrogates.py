@@ -176,6 +176,7 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     text = F.array_join(F.transform(around, lambda s, i: F.concat(
         s, F.coalesce(F.col("written")[F.get(found, i)], F.lit("")))), "")
     some = F.col("written").isNotNull()
-    return keyed.join(written, "key", "left").select(
+    # a row per text with entities is too much for a broadcast, whatever its estimated size
+    return keyed.join(written.hint("merge"), "key", "left").select(
         *[F.when(some, text).otherwise(F.col("row.text")).alias(c) if c == "text" else F.col(f"row.`{c}`")
           for c in docs.columns], F.when(some, F.size(found)).otherwise(0).alias("n_replaced"))
